@@ -74,6 +74,7 @@ def gap_free_index(
     order_cols: Sequence[str | Column],
     index_col: str = "idx",
     num_partitions: int | None = None,
+    total_col: str | None = None,
 ) -> DataFrame:
     """Number every row 0..N-1 in the order of ``order_cols`` (ties in any order).
 
@@ -83,7 +84,8 @@ def gap_free_index(
     the upper bits, position in the lower 33).  The partitioned table is
     checkpointed so the counting pass and the numbering pass see the same
     partitions; the per-partition counts (one row per partition) are collected
-    and turned into offsets.
+    and turned into offsets.  With ``total_col`` the row count N is added to
+    every row as well, at no extra pass.
     """
     spark = df.sparkSession
     if num_partitions is None:
@@ -108,4 +110,7 @@ def gap_free_index(
         running += by_part.get(p, 0)
     offset_arr = F.array(*[F.lit(o).cast("bigint") for o in offsets])
     local = F.col(pos).bitwiseAND(F.lit((1 << 33) - 1))
-    return ranged.withColumn(index_col, F.element_at(offset_arr, (part + 1).cast("int")) + local).drop(tie, pos)
+    out = ranged.withColumn(index_col, F.element_at(offset_arr, (part + 1).cast("int")) + local).drop(tie, pos)
+    if total_col:
+        out = out.withColumn(total_col, F.lit(running).cast("bigint"))
+    return out
