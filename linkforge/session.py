@@ -65,3 +65,17 @@ def work_path(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/linkforge-work/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "state") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Used for the per-round state of iterative jobs.  Besides cutting lineage,
+    reading the files back gives the optimiser statistics from real file sizes;
+    a checkpointed plan would carry its estimated statistics into the next
+    round, and join estimates multiply from round to round.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
