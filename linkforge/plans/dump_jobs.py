@@ -179,3 +179,13 @@ def orphan_pages(spark: SparkSession, folder: str) -> DataFrame:
         .join(out_links, "title", "left")
         .select("title", "records", F.coalesce("out_links", F.lit(0)).cast("bigint").alias("out_links"))
     )
+
+
+def dump_link_graph_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the dump chunk files of ``folder`` into a stored graph and return the merged adjacency."""
+    from linkforge.session import work_path
+    from linkforge.streaming.dump_stream import run_incremental_link_graph, stored_link_graph
+
+    store, ckpt = work_path(spark, "graph-store"), work_path(spark, "graph-ckpt")
+    run_incremental_link_graph(spark, folder, store, ckpt, file_glob="dump_chunks*.parquet")
+    return stored_link_graph(spark, store)

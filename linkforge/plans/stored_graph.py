@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkforge.operators import approx as AP
 from linkforge.operators import graph as G
 from linkforge.operators.matrix import (
     assign_index,
@@ -203,3 +204,26 @@ def integer_edge_list(spark: SparkSession, folder: str, out_dir: str | None = No
         )
     )
 
+
+
+# Approximate summaries ------------------------------------------------------------------------
+
+
+def approx_distinct_targets(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_distinct_targets(adjacency_of(spark, folder))
+
+
+def approx_in_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_in_degree_quantiles(adjacency_of(spark, folder))
+
+
+def heavy_hitter_targets(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.heavy_hitter_targets(adjacency_of(spark, folder))
+
+
+def edge_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.edge_sample(adjacency_of(spark, folder), 0.01)
+
+
+def approx_similar_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_similar_pages(adjacency_of(spark, folder))

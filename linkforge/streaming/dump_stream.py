@@ -39,11 +39,14 @@ def run_incremental_link_graph(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    file_glob: str | None = None,
 ):
     """Merge arriving dump files into the stored edge log under ``store``."""
     reader = spark.readStream.schema(CHUNK_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     chunks = reader.parquet(arrivals)
     edges_table = f"{store.rstrip('/')}/edges"
     files_table = f"{store.rstrip('/')}/files"
