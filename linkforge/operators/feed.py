@@ -30,14 +30,21 @@ EVENT_COLS = ["event_id", "wiki", "page_id", "rev_id", "event_time", "payload"]
 def distinct_events(feed: DataFrame) -> DataFrame:
     """One row per ``event_id`` with its fields as first delivered, ``first_arrival`` and ``deliveries``.
 
-    ``min_by`` over the arrival time is a partial aggregate, so a redelivered
-    event costs one small row per task before the shuffle.
+    The first delivery is the one with the earliest arrival; should two
+    deliveries of one id disagree and arrive at the same instant, the smaller
+    field values win, so the choice never depends on row order.  A minimum
+    over a struct is a partial aggregate: a redelivered event costs one small
+    row per task before the shuffle.
     """
     return feed.groupBy("event_id").agg(
-        F.min_by(F.struct(*[c for c in EVENT_COLS if c != "event_id"]), F.col("arrival_time")).alias("e"),
-        F.min("arrival_time").alias("first_arrival"),
+        F.min(first_delivery_struct()).alias("e"),
         F.count("*").cast("bigint").alias("deliveries"),
-    ).select("event_id", "e.*", "first_arrival", "deliveries")
+    ).select("event_id", *[F.col(f"e.{c}") for c in EVENT_COLS if c != "event_id"], F.col("e.arrival_time").alias("first_arrival"), "deliveries")
+
+
+def first_delivery_struct() -> F.Column:
+    """Ordering key of deliveries: arrival time first, then the delivered fields."""
+    return F.struct("arrival_time", *[c for c in EVENT_COLS if c != "event_id"])
 
 
 def classify_events(events: DataFrame) -> DataFrame:

@@ -169,32 +169,37 @@ FROM occ JOIN nodes ns ON ns.node = occ.src JOIN nodes nd ON nd.node = occ.dst
 GROUP BY ns.id, nd.id
 """
 
-FEED_DEDUP_SQL = """
-SELECT event_id, arg_min(wiki, arrival_time) AS wiki, arg_min(page_id, arrival_time) AS page_id,
-       arg_min(rev_id, arrival_time) AS rev_id, arg_min(event_time, arrival_time) AS event_time,
-       arg_min(payload, arrival_time) AS payload, min(arrival_time) AS first_arrival, count(*)::BIGINT AS deliveries
-FROM revision_feed GROUP BY event_id
+# Distinct events: the first delivery of each event id (earliest arrival, then smallest fields).
+_EVENTS = """
+WITH firsts AS (
+  SELECT event_id,
+         min({'a': arrival_time, 'w': wiki, 'p': page_id, 'r': rev_id, 't': event_time, 'x': payload}) AS e,
+         count(*) AS deliveries
+  FROM revision_feed GROUP BY event_id
+), d AS (
+  SELECT event_id, e.w AS wiki, e.p AS page_id, e.r AS rev_id, e.t AS event_time, e.x AS payload,
+         e.a AS first_arrival, deliveries
+  FROM firsts
+)
+"""
+
+FEED_DEDUP_SQL = _EVENTS + """
+SELECT event_id, wiki, page_id, rev_id, event_time, payload, first_arrival, deliveries::BIGINT AS deliveries FROM d
 """
 
-FEED_LATE_EVENTS_SQL = """
-WITH d AS (SELECT event_id, any_value(wiki) AS wiki, any_value(page_id) AS page_id, any_value(event_time) AS event_time,
-                  min(arrival_time) AS first_arrival FROM revision_feed GROUP BY event_id)
+FEED_LATE_EVENTS_SQL = _EVENTS + """
 SELECT event_id, wiki, page_id, event_time, first_arrival,
        (epoch_us(first_arrival) - epoch_us(event_time)) / 1e6 AS delay_seconds
-FROM d WHERE epoch_us(first_arrival) - epoch_us(event_time) > 3600 * 1000000
+FROM d WHERE epoch_us(first_arrival) - epoch_us(event_time) > 3600000000::BIGINT
 """
 
-FEED_HOURLY_EDITS_SQL = """
-WITH d AS (SELECT event_id, any_value(wiki) AS wiki, any_value(page_id) AS page_id, any_value(event_time) AS event_time
-           FROM revision_feed GROUP BY event_id)
+FEED_HOURLY_EDITS_SQL = _EVENTS + """
 SELECT wiki, date_trunc('hour', event_time) AS window_start, count(*)::BIGINT AS edits, count(DISTINCT page_id)::BIGINT AS pages
 FROM d GROUP BY wiki, date_trunc('hour', event_time)
 """
 
-FEED_TOP_EDITED_DAILY_SQL = """
-WITH d AS (SELECT event_id, any_value(wiki) AS wiki, any_value(page_id) AS page_id, any_value(event_time) AS event_time
-           FROM revision_feed GROUP BY event_id),
-c AS (SELECT CAST(event_time AS DATE) AS day, wiki, page_id, count(*)::BIGINT AS edits FROM d GROUP BY ALL)
+FEED_TOP_EDITED_DAILY_SQL = _EVENTS + """
+, c AS (SELECT CAST(event_time AS DATE) AS day, wiki, page_id, count(*)::BIGINT AS edits FROM d GROUP BY ALL)
 SELECT * FROM (
   SELECT day, row_number() OVER (PARTITION BY day ORDER BY edits DESC, wiki, page_id)::INTEGER AS rank, wiki, page_id, edits FROM c
 ) WHERE rank <= 10

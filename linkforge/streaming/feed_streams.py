@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkforge.functions.links import distinct_link_targets
-from linkforge.operators.feed import EVENT_COLS, classify_events
+from linkforge.operators.feed import EVENT_COLS, classify_events, distinct_events
 from linkforge.functions.text import normalize_title
 from linkforge.streaming.log_table import append_batch, read_all, read_latest
 
@@ -63,11 +63,7 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 def run_dedup(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True, file_glob: str | None = None):
     """Deduplicate deliveries: per event, its fields, first arrival and delivery count (upserted)."""
-    agg = feed_stream(spark, source, max_files_per_trigger, file_glob).groupBy("event_id").agg(
-        F.min_by(F.struct(*[c for c in EVENT_COLS if c != "event_id"]), F.col("arrival_time")).alias("e"),
-        F.min("arrival_time").alias("first_arrival"),
-        F.count("*").cast("bigint").alias("deliveries"),
-    ).select("event_id", "e.*", "first_arrival", "deliveries")
+    agg = distinct_events(feed_stream(spark, source, max_files_per_trigger, file_glob))
     sink = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: append_batch(df, table, bid))
     return _run(sink, checkpoint, available_now)
 
