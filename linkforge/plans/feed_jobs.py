@@ -52,7 +52,7 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: invalid events with their reason (valid ones go to a clean table)."""
     clean, bad, ckpt = work_path(spark, "clean"), work_path(spark, "quarantine"), work_path(spark, "quarantine-ckpt")
     FS.run_quarantine(spark, folder, clean, bad, ckpt, file_glob=FEED_FILES)
-    return FS.read_quarantine(spark, bad)
+    return FS.read_quarantine(spark, clean, bad)
 
 
 def feed_current_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,8 +32,9 @@ DEDUP_SCHEMA = (
     "event_id bigint, wiki string, page_id bigint, rev_id bigint, event_time timestamp, payload string, "
     "first_arrival timestamp, deliveries bigint"
 )
-QUARANTINE_SCHEMA = "event_id bigint, wiki string, page_id bigint, rev_id bigint, event_time timestamp, reason string"
-CLEAN_SCHEMA = "event_id bigint, wiki string, page_id bigint, rev_id bigint, event_time timestamp, payload string"
+ROUTED_SCHEMA = (
+    "event_id bigint, wiki string, page_id bigint, rev_id bigint, event_time timestamp, payload string, reason string"
+)
 CURRENT_SCHEMA = "wiki string, page_id bigint, rev_id bigint, event_time timestamp, title string, links array<string>"
 HOURLY_SCHEMA = "wiki string, window_start timestamp, pages double"
 
@@ -73,27 +74,39 @@ def read_dedup(spark: SparkSession, table: str) -> DataFrame:
 
 
 def run_quarantine(spark: SparkSession, source: str, clean_table: str, quarantine_table: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True, file_glob: str | None = None):
-    """Pass valid events (once per event) to a clean table and quarantine the rest with their reason."""
-    events = feed_stream(spark, source, max_files_per_trigger, file_glob).dropDuplicates(["event_id"])
+    """Pass valid events (once per event) to a clean table and quarantine the rest with their reason.
+
+    Events are keyed by ``event_id`` in the stream's state; each batch routes
+    the events it touched, as first delivered, to one table or the other.  A
+    redelivery in a later batch re-writes the same row, which the readers fold
+    back to one row per event.
+    """
+    events = distinct_events(feed_stream(spark, source, max_files_per_trigger, file_glob))
 
     def route(df: DataFrame, batch_id: int) -> None:
-        c = classify_events(df.select(*EVENT_COLS))
-        append_batch(c.where(F.col("reason").isNull()).select(*EVENT_COLS), clean_table, batch_id)
-        append_batch(
-            c.where(F.col("reason").isNotNull()).select("event_id", "wiki", "page_id", "rev_id", "event_time", "reason"),
-            quarantine_table,
-            batch_id,
-        )
+        c = classify_events(df.select(*EVENT_COLS)).select(*EVENT_COLS, "reason")
+        append_batch(c.where(F.col("reason").isNull()), clean_table, batch_id)
+        append_batch(c.where(F.col("reason").isNotNull()), quarantine_table, batch_id)
 
-    return _run(events.writeStream.foreachBatch(route), checkpoint, available_now)
+    return _run(events.writeStream.outputMode("update").foreachBatch(route), checkpoint, available_now)
 
 
-def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    return read_all(spark, table, QUARANTINE_SCHEMA).drop("batch_id")
+def _routed(spark: SparkSession, clean_table: str, quarantine_table: str) -> DataFrame:
+    rows = read_all(spark, clean_table, ROUTED_SCHEMA).unionByName(read_all(spark, quarantine_table, ROUTED_SCHEMA))
+    latest = rows.groupBy("event_id").agg(F.max_by(F.struct(*[c for c in rows.columns if c not in ("event_id", "batch_id")]), "batch_id").alias("r"))
+    return latest.select("event_id", "r.*")
+
+
+def read_quarantine(spark: SparkSession, clean_table: str, quarantine_table: str) -> DataFrame:
+    """Invalid events with their reason, one row per event."""
+    return _routed(spark, clean_table, quarantine_table).where(F.col("reason").isNotNull()).select(
+        "event_id", "wiki", "page_id", "rev_id", "event_time", "reason"
+    )
 
 
-def read_clean(spark: SparkSession, table: str) -> DataFrame:
-    return read_all(spark, table, CLEAN_SCHEMA).drop("batch_id")
+def read_clean(spark: SparkSession, clean_table: str, quarantine_table: str) -> DataFrame:
+    """Valid events, one row per event."""
+    return _routed(spark, clean_table, quarantine_table).where(F.col("reason").isNull()).select(*EVENT_COLS)
 
 
 def run_current_links(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True, file_glob: str | None = None):
