@@ -52,40 +52,56 @@ def chunk_layout(chunks: DataFrame, start_tag: str = START_TAG, end_tag: str = E
 
     Columns: file, seq, body, ext (body plus the next few characters of the
     file), n_chars, n_bytes, char_off, byte_off, starts_before, ends_before,
-    starts_total, ends_total.  Repeated ``(file, seq)`` rows are copies and are
-    kept once.
+    starts_total, ends_total.  ``(file, seq)`` must identify a chunk.
+
+    Everything but the final join works on one narrow row per chunk: tags are
+    counted inside each body in the scan itself, and a tag straddling a
+    boundary is found in the body's last few characters plus the following
+    chunks' first few.  Bodies therefore cross the network once, in the join.
     """
     look = max(len(start_tag), len(end_tag)) - 1
     # Enough following chunks to gather `look` characters even past a few empty chunks.
     reach = look + 8
-    chunks = chunks.select("file", "seq", "body").dropDuplicates(["file", "seq"])
+    chunks = chunks.select("file", "seq", "body")
 
-    heads = chunks.select("file", "seq", F.substring("body", 1, look).alias("head"))
+    narrow = chunks.select(
+        "file",
+        "seq",
+        F.length("body").cast("bigint").alias("n_chars"),
+        F.octet_length("body").cast("bigint").alias("n_bytes"),
+        _occurrences(F.col("body"), start_tag).cast("bigint").alias("inner_starts"),
+        _occurrences(F.col("body"), end_tag).cast("bigint").alias("inner_ends"),
+        F.substring("body", 1, look).alias("head"),
+        F.substring("body", -look, look).alias("last"),
+    )
     tails = (
-        heads.select("file", "head", F.explode(F.sequence(F.lit(1), F.lit(reach))).alias("k"), "seq")
+        narrow.select("file", "head", F.explode(F.sequence(F.lit(1), F.lit(reach))).alias("k"), "seq")
         .select("file", (F.col("seq") - F.col("k")).alias("seq"), F.struct("k", "head").alias("h"))
         .where(F.col("seq") >= 0)
         .groupBy("file", "seq")
         .agg(F.array_sort(F.collect_list("h")).alias("hs"))
         .select("file", "seq", F.substring(F.array_join(F.col("hs.head"), ""), 1, look).alias("tail"))
     )
-    c = (
-        chunks.join(tails, ["file", "seq"], "left")
-        .withColumn("tail", F.coalesce("tail", F.lit("")))
-        .withColumn("ext", F.concat("body", "tail"))
-    )
-    counted = c.select(
+    joined = narrow.join(tails, ["file", "seq"], "left").withColumn("tail", F.coalesce("tail", F.lit("")))
+    edge = F.concat("last", "tail")
+
+    def straddling(tag: str):
+        return _occurrences(edge, tag) - _occurrences(F.col("last"), tag) - _occurrences(F.col("tail"), tag)
+
+    counted = joined.select(
         "file",
         "seq",
-        F.length("body").cast("bigint").alias("n_chars"),
-        F.octet_length("body").cast("bigint").alias("n_bytes"),
-        (_occurrences(F.col("ext"), start_tag) - _occurrences(F.col("tail"), start_tag)).cast("bigint").alias("starts"),
-        (_occurrences(F.col("ext"), end_tag) - _occurrences(F.col("tail"), end_tag)).cast("bigint").alias("ends"),
+        "tail",
+        "n_chars",
+        "n_bytes",
+        (F.col("inner_starts") + straddling(start_tag)).cast("bigint").alias("starts"),
+        (F.col("inner_ends") + straddling(end_tag)).cast("bigint").alias("ends"),
     )
     sums = exclusive_prefix_sums(counted, ["file"], "seq", ["n_chars", "n_bytes", "starts", "ends"], with_totals=True)
     sums = sums.select(
         "file",
         "seq",
+        "tail",
         "n_chars",
         "n_bytes",
         F.col("n_chars_before").alias("char_off"),
@@ -97,7 +113,7 @@ def chunk_layout(chunks: DataFrame, start_tag: str = START_TAG, end_tag: str = E
         "starts_total",
         "ends_total",
     )
-    return c.select("file", "seq", "body", "ext").join(sums, ["file", "seq"])
+    return chunks.join(sums, ["file", "seq"]).withColumn("ext", F.concat("body", "tail")).drop("tail")
 
 
 def record_pieces(layout: DataFrame, start_tag: str = START_TAG, end_tag: str = END_TAG) -> DataFrame:

@@ -62,7 +62,6 @@ def test_file_stats_flag_cut_off_files(spark):
         ("a", 0, "<mediawiki><page>A</pa"), ("a", 1, "ge><page>B"),
         ("b", 0, "<page>A</page>"),
         ("c", 0, "no records"),
-        ("c", 0, "no records"),
     ]
     df = spark.createDataFrame(rows, "file string, seq int, body string")
     stats = {r["file"]: r for r in scan_file_stats(df, scan_records(df)).collect()}
