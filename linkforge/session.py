@@ -31,8 +31,10 @@ def build_session(master: str | None = None, app_name: str = "linkforge", **conf
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The folder must be on storage every executor can reach (HDFS, S3, a shared
-    mount).  It is read from the session; nothing here invents one.
+    On a cluster the folder must be on storage every executor can reach (HDFS,
+    S3, a shared mount) and must be configured; the job stops otherwise.  A
+    local-mode session without the setting, where driver and executors share
+    one machine, gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,10 +42,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder so iterative "
-            "and numbering jobs can cut lineage reliably"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder so iterative "
+                "and numbering jobs can cut lineage reliably"
+            )
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="linkforge-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
