@@ -13,10 +13,9 @@ place:
    number of tags before it;
 3. each chunk is split just before every tag, so each piece starts with a tag;
    a window inside the chunk locates the pieces;
-4. a record whose end tag follows in the same chunk is finished right there -
-   the common case, with no further shuffle; the few records that run across a
-   chunk boundary (or contain another start tag) are assembled by grouping
-   their pieces on ``(file, number of end tags before them)``.
+4. a record whose end tag follows in the same chunk is a single piece; the
+   few records that run across a chunk boundary (or contain another start
+   tag) gather their pieces by ``(file, number of end tags before them)``.
 
 A record starts at every literal start tag and ends at the first end tag after
 it; a record with no end tag before the end of its file is dropped.  Results do
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkforge.operators.scan import exclusive_prefix_sums
+from linkforge.session import reliable_checkpoint
 
 START_TAG = "<page>"
 END_TAG = "</page>"
@@ -57,7 +57,9 @@ def chunk_layout(chunks: DataFrame, start_tag: str = START_TAG, end_tag: str = E
     Everything but the final join works on one narrow row per chunk: tags are
     counted inside each body in the scan itself, and a tag straddling a
     boundary is found in the body's last few characters plus the following
-    chunks' first few.  Bodies therefore cross the network once, in the join.
+    chunks' first few.  The narrow rows are checkpointed (a small table), so
+    the bodies are read twice in all - once for these facts and once for the
+    records - and cross the network once, in the join.
     """
     look = max(len(start_tag), len(end_tag)) - 1
     # Enough following chunks to gather `look` characters even past a few empty chunks.
@@ -74,6 +76,9 @@ def chunk_layout(chunks: DataFrame, start_tag: str = START_TAG, end_tag: str = E
         F.substring("body", 1, look).alias("head"),
         F.substring("body", -look, look).alias("last"),
     )
+    # The narrow rows (one small row per chunk) feed several branches below;
+    # checkpointing them means the bodies are read once for all of them.
+    narrow = reliable_checkpoint(narrow.repartition("file", "seq"))
     tails = (
         narrow.select("file", "head", F.explode(F.sequence(F.lit(1), F.lit(reach))).alias("k"), "seq")
         .select("file", (F.col("seq") - F.col("k")).alias("seq"), F.struct("k", "head").alias("h"))
@@ -175,41 +180,34 @@ def scan_records(chunks: DataFrame, start_tag: str = START_TAG, end_tag: str = E
     Columns: file, record_no (position among the file's records, from 0),
     record (start tag through end tag, unchanged), end_offset (UTF-8 bytes from
     the start of the file to just after the end tag).
+
+    One grouping assembles every record: a record that closes inside its
+    chunk forms a group of one piece; the pieces of a record that runs past
+    its chunk (or holds another start tag) meet in the group of the end tags
+    before them.  The pieces are computed once.
     """
     pieces = record_pieces(chunk_layout(chunks, start_tag, end_tag), start_tag, end_tag)
     is_start = F.col("kind") == "start"
-    closes_here = F.col("next_kind") == "end"
+    closes_here = F.coalesce(F.col("next_kind") == "end", F.lit(False))
+    after_end = F.coalesce(F.col("prev_kind") == "end", F.lit(False))
+    alone = is_start & closes_here
+    shipped = (is_start & (~closes_here | ~after_end)) | ((F.col("kind") == "text") & (F.col("seq") > 0))
 
-    local = pieces.where(is_start & closes_here).select(
-        "file",
-        "record_no",
-        F.concat("text", F.lit(end_tag)).alias("record"),
-        "byte_start",
-    )
+    def piece(done):
+        return F.struct("seq", "j", "kind", "text", "record_no", "byte_start", done.alias("done"))
 
-    shipped = pieces.where(
-        (is_start & (~closes_here | F.col("next_kind").isNull() | F.col("prev_kind").isNull() | (F.col("prev_kind") != "end")))
-        | ((F.col("kind") == "text") & (F.col("seq") > 0))
+    roles = F.array(
+        F.when(alone, F.struct(F.col("record_no").alias("slot"), piece(F.lit(False)).alias("p"))),
+        F.when(shipped, F.struct(F.lit(-1).cast("bigint").alias("slot"), piece(alone).alias("p"))),
     )
-    groups = shipped.groupBy("file", "grp").agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    "seq",
-                    "j",
-                    "kind",
-                    "text",
-                    "record_no",
-                    "byte_start",
-                    (is_start & F.coalesce(closes_here, F.lit(False))).alias("done"),
-                )
-            )
-        ).alias("ps"),
-        F.max("ends_total").alias("ends_total"),
+    routed = pieces.select("file", "grp", "ends_total", F.explode(F.filter(roles, lambda r: r.isNotNull())).alias("r"))
+    groups = (
+        routed.where(F.col("grp") < F.col("ends_total"))
+        .groupBy("file", "grp", F.col("r.slot").alias("slot"))
+        .agg(F.array_sort(F.collect_list("r.p")).alias("ps"))
     )
-    groups = groups.where(F.col("grp") < F.col("ends_total"))
     idx = F.sequence(F.lit(1), F.size("ps"))
-    spanning = groups.select(
+    records = groups.select(
         "file",
         F.explode(
             F.transform(
@@ -225,8 +223,7 @@ def scan_records(chunks: DataFrame, start_tag: str = START_TAG, end_tag: str = E
             )
         ).alias("r"),
     ).select("file", "r.*")
-
-    return local.unionByName(spanning).select(
+    return records.select(
         "file",
         F.col("record_no").cast("bigint").alias("record_no"),
         "record",
