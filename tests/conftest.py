@@ -51,11 +51,6 @@ def sf0001() -> str:
     return os.path.join(data_dir(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_dir().rstrip("/")), "odd") if not os.path.isdir(os.path.join(data_dir(), "odd")) else os.path.join(data_dir(), "odd")
-
-
 def norm(value):
     """Make Spark and DuckDB values comparable: lists to tuples, rows to tuples, rounded floats, UTC-naive times."""
     if isinstance(value, float):

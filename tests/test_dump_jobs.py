@@ -191,6 +191,7 @@ def test_small_dump_end_to_end(spark):
 
 
 def test_malformed_record_fails_and_empty_dump_is_empty(spark):
+    # Made-up record with a bare ampersand, which is not well-formed XML.
     bad = _dump_folder(spark, "<mediawiki><page><title>A & B</title><text>[[X]]</text></page></mediawiki>")
     with pytest.raises(Exception):
         D.dump_link_graph(spark, bad).collect()

@@ -58,6 +58,7 @@ def test_records_do_not_depend_on_chunk_cuts(spark, sf001):
 
 
 def test_file_stats_flag_cut_off_files(spark):
+    # Made-up files: one cut off inside its second record, one complete, one without records.
     rows = [
         ("a", 0, "<mediawiki><page>A</pa"), ("a", 1, "ge><page>B"),
         ("b", 0, "<page>A</page>"),
