@@ -21,12 +21,8 @@ def count_pages(adjacency: DataFrame) -> DataFrame:
 
 
 def attach_page_count(df: DataFrame, page_count: DataFrame) -> DataFrame:
-    """Add ``n_pages`` to every row.
-
-    The count is a one-row aggregate, so broadcasting it is size-safe whatever
-    the input size; the join needs no shuffle of ``df``.
-    """
-    return df.crossJoin(F.broadcast(page_count))
+    """Add ``n_pages`` to every row, as a scalar subquery over the one-row count."""
+    return df.withColumn("n_pages", page_count.select("n_pages").scalar())
 
 
 def assign_index(adjacency: DataFrame) -> DataFrame:

@@ -114,26 +114,19 @@ def index_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
         F.max("idx").alias("max_idx"),
     )
     nxt = ix.select((F.col("idx") - 1).alias("idx"), F.col("title").alias("next_title"))
-    disorder = (
-        ix.select("idx", "title")
-        .join(nxt, "idx")
-        .agg(F.count(F.when(F.col("title") > F.col("next_title"), 1)).alias("bad_pairs"))
+    bad_pairs = (
+        ix.select("idx", "title").join(nxt, "idx").agg(F.count(F.when(F.col("title") > F.col("next_title"), 1))).scalar()
     )
     titles = ix.select(F.col("title").alias("dst")).distinct()
-    missing = (
-        ix.select(F.explode("links").alias("dst"))
-        .distinct()
-        .join(titles, "dst", "left_anti")
-        .agg(F.count("*").alias("missing_titles"))
-    )
+    missing = ix.select(F.explode("links").alias("dst")).distinct().join(titles, "dst", "left_anti").agg(F.count("*")).scalar()
     lines = F.col("lines")
-    return stats.crossJoin(disorder).crossJoin(missing).select(
+    return stats.select(
         lines.cast("bigint").alias("lines"),
         F.col("distinct_n").cast("bigint").alias("distinct_n"),
         ((lines == 0) | ((F.col("min_n") == lines) & (F.col("max_n") == lines))).alias("n_matches"),
         ((lines == 0) | ((F.col("distinct_idx") == lines) & (F.col("min_idx") == 0) & (F.col("max_idx") == lines - 1))).alias("gap_free"),
-        (F.col("bad_pairs") == 0).alias("title_order"),
-        F.col("missing_titles").cast("bigint").alias("missing_titles"),
+        (bad_pairs == 0).alias("title_order"),
+        missing.cast("bigint").alias("missing_titles"),
     )
 
 
