@@ -95,8 +95,9 @@ def pagerank(
         .join(has_out, "id", "left")
         .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"), init.alias("rank"))
     )
-    dangling = state.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    for it in range(max_iter):
+        # Rank held by dangling nodes, as a scalar subquery over the stored state.
+        dangling = F.coalesce(state.where(~F.col("has_out")).agg(F.sum("rank")).scalar(), F.lit(0.0))
         contrib = (
             w_edges.join(state.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -104,20 +105,21 @@ def pagerank(
         )
         c = F.coalesce(F.col("c"), F.lit(0.0))
         if seed_id is None:
-            new_rank = F.lit((1 - damping) / m + damping * dangling / m) + F.lit(damping) * c
+            new_rank = F.lit((1 - damping) / m) + F.lit(damping / m) * dangling + F.lit(damping) * c
         else:
-            new_rank = F.when(F.col("id") == seed_id, F.lit((1 - damping) + damping * dangling)).otherwise(F.lit(0.0)) + F.lit(damping) * c
+            restart = F.lit(1 - damping) + F.lit(damping) * dangling
+            new_rank = F.when(F.col("id") == seed_id, restart).otherwise(F.lit(0.0)) + F.lit(damping) * c
         nxt = materialize(
             state.join(contrib, "id", "left").select("id", "has_out", new_rank.alias("rank"), F.col("rank").alias("prev"))
         )
-        stats = nxt.agg(
-            F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
-            F.max(F.abs(F.col("rank") - F.col("prev")) / F.greatest(F.col("rank"), F.lit(1e-300))).alias("change"),
-        ).first()
         state = nxt.select("id", "has_out", "rank")
-        dangling = stats["dangling"] or 0.0
-        if (stats["change"] or 0.0) < tol:
-            break
+        # The change is checked every third round, which saves a job in two rounds of three.
+        if it % 3 == 2:
+            change = nxt.agg(
+                F.max(F.abs(F.col("rank") - F.col("prev")) / F.greatest(F.col("rank"), F.lit(1e-300)))
+            ).first()[0]
+            if (change or 0.0) < tol:
+                break
     return state.select("id", "rank")
 
 
