@@ -17,6 +17,9 @@ from linkforge.plans.dump_jobs import edges_of
 from linkforge.plans.tables import table
 from linkforge.session import work_path
 from linkforge.streaming import feed_streams as FS
+from linkforge.streaming.log_table import append_batch, read_latest
+
+GRAPH_SCHEMA = "title string, out_degree bigint, links array<string>"
 
 
 FEED_FILES = "revision_feed*.parquet"
@@ -111,10 +114,26 @@ def feed_current_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return pagerank_by_node(index_graph(current))
 
 
-def dump_feed_merged_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """Dump link graph with every title updated by the feed replaced by its latest revision's links."""
+def dump_feed_merged_graph(spark: SparkSession, folder: str, store: str | None = None, version: int = 0) -> DataFrame:
+    """Dump link graph with every title updated by the feed replaced by its latest revision's links.
+
+    With ``store`` the merged adjacency is upserted into the stored graph
+    table there as ``version``: every merged row, plus an empty row for each
+    updated title left without links, which readers treat as a deletion.
+    """
     updates = current_links_of(spark, folder)
     updated_titles = updates.select(F.col("title").alias("src")).distinct()
     base = edges_of(spark, folder).select("src", "dst").join(updated_titles, "src", "left_anti")
     fresh = updates.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
-    return build_adjacency(base.unionByName(fresh))
+    merged = build_adjacency(base.unionByName(fresh))
+    if store:
+        emptied = updated_titles.select(F.col("src").alias("title")).join(merged.select("title"), "title", "left_anti")
+        tombstones = emptied.select("title", F.lit(0).cast("bigint").alias("out_degree"), F.array().cast("array<string>").alias("links"))
+        append_batch(merged.unionByName(tombstones), store, version)
+    return merged
+
+
+def stored_graph(spark: SparkSession, store: str) -> DataFrame:
+    """The stored graph table: per title, the row of its newest version; deleted titles left out."""
+    latest = read_latest(spark, store, GRAPH_SCHEMA, ["title"])
+    return latest.where(F.size("links") > 0).select("title", "out_degree", "links")

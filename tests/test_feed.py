@@ -118,3 +118,14 @@ def test_streams_survive_restarts_and_batching(spark, sf001):
     cur_table, cur_ckpt = f"{out}/current", f"{out}/current-ckpt"
     FS.run_current_links(spark, src_files, cur_table, cur_ckpt, max_files_per_trigger=3)
     assert rows_of(FS.read_current_links(spark, cur_table)) == rows_of(FD.latest_revisions(FD.valid_events(FD.distinct_events(feed))))
+
+
+def test_merged_graph_upserts_into_store(spark, sf001):
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/graph"
+    # Version 0: the dump's own graph; version 1: merged with the feed's latest revisions.
+    from linkforge.plans.dump_jobs import dump_link_graph
+    from linkforge.streaming.log_table import append_batch
+
+    append_batch(dump_link_graph(spark, sf001), store, 0)
+    merged = FJ.dump_feed_merged_graph(spark, sf001, store=store, version=1)
+    assert rows_of(FJ.stored_graph(spark, store)) == rows_of(merged)
