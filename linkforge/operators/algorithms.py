@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from linkforge.operators.graph import edge_occurrences, node_table
 from linkforge.operators.scan import gap_free_index
-from linkforge.session import materialize, reliable_checkpoint
+from linkforge.session import materialize, release, reliable_checkpoint
 
 
 @dataclass
@@ -95,6 +95,7 @@ def pagerank(
         .join(has_out, "id", "left")
         .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"), init.alias("rank"))
     )
+    stored = state
     for it in range(max_iter):
         # Rank held by dangling nodes, as a scalar subquery over the stored state.
         dangling = F.coalesce(state.where(~F.col("has_out")).agg(F.sum("rank")).scalar(), F.lit(0.0))
@@ -112,6 +113,8 @@ def pagerank(
         nxt = materialize(
             state.join(contrib, "id", "left").select("id", "has_out", new_rank.alias("rank"), F.col("rank").alias("prev"))
         )
+        release(stored)
+        stored = nxt
         state = nxt.select("id", "has_out", "rank")
         # The change is checked every third round, which saves a job in two rounds of three.
         if it % 3 == 2:
@@ -150,6 +153,7 @@ def connected_components(graph: IndexedGraph) -> DataFrame:
     """
     und = materialize(_undirected(graph))
     labels = materialize(graph.nodes.select("id", F.col("id").alias("label")))
+    stored = labels
     while True:
         nbr = und.join(labels.select(F.col("id").alias("v"), "label"), "v").groupBy(F.col("u").alias("id")).agg(
             F.min("label").alias("nl")
@@ -160,6 +164,8 @@ def connected_components(graph: IndexedGraph) -> DataFrame:
             step.join(jump, "l1", "left").select("id", F.least("l1", F.coalesce("l2", "l1")).alias("label"), "old")
         )
         changed = nxt.where(F.col("label") != F.col("old")).count()
+        release(stored)
+        stored = nxt
         labels = nxt.select("id", "label")
         if changed == 0:
             break
@@ -309,7 +315,10 @@ def hits(graph: IndexedGraph, rounds: int = 50) -> DataFrame:
         hub = ids.join(h_raw, "id", "left").select("id", F.coalesce("hub", F.lit(0.0)).alias("hub"))
         if scale_now:
             hub = scaled(materialize(hub, "hits-h"), "hub", "hits-h")
-        state = materialize(hub.join(auth, "id"), "hits")
+        nxt = materialize(hub.join(auth, "id"), "hits")
+        for done in (state, auth, hub):
+            release(done)
+        state = nxt
     return _with_text(state, graph).select("node", "hub", F.col("auth").alias("authority"))
 
 
@@ -325,6 +334,7 @@ def core_numbers(graph: IndexedGraph) -> DataFrame:
     und = materialize(_undirected(graph))
     deg = und.groupBy(F.col("u").alias("id")).agg(F.count("*").alias("degree"))
     est = materialize(deg.select("id", "degree", F.col("degree").alias("k")))
+    stored_est = est
     from pyspark.sql import Window
 
     while True:
@@ -342,6 +352,8 @@ def core_numbers(graph: IndexedGraph) -> DataFrame:
             est.join(h, "id", "left").select("id", "degree", F.least("k", F.coalesce("h", F.lit(0))).alias("k"), F.col("k").alias("old"))
         )
         changed = nxt.where(F.col("k") != F.col("old")).count()
+        release(stored_est)
+        stored_est = nxt
         est = nxt.select("id", "degree", "k")
         if changed == 0:
             break
@@ -364,10 +376,12 @@ def label_propagation(graph: IndexedGraph, rounds: int = 10) -> DataFrame:
             .agg(F.count("*").alias("cnt"))
         )
         best = counts.groupBy(F.col("u").alias("id")).agg(F.max(F.struct("cnt", (-F.col("label")).alias("neg"))).alias("b"))
-        labels = materialize(
+        nxt = materialize(
             labels.join(best, "id", "left").select(
                 "id", F.coalesce(-F.col("b.neg"), F.col("label")).alias("label")
             )
         )
+        release(labels)
+        labels = nxt
     names = graph.nodes.select(F.col("id").alias("label"), F.col("node").alias("community"))
     return _with_text(labels.join(names, "label"), graph).select("node", "community")

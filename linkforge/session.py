@@ -84,4 +84,22 @@ def materialize(df: DataFrame, name: str = "state") -> DataFrame:
     spark = df.sparkSession
     path = work_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.parquet(path)
+    out._linkforge_path = path
+    return out
+
+
+def release(df: DataFrame) -> None:
+    """Delete the folder behind a DataFrame made by :func:`materialize` in this run.
+
+    Iterative jobs call it on a round's state once the next round is stored,
+    so the checkpoint folder holds about two rounds at a time.  DataFrames not
+    made by :func:`materialize` are left alone.
+    """
+    path = getattr(df, "_linkforge_path", None)
+    if not path:
+        return
+    sc = df.sparkSession.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(jpath, True)
+    df._linkforge_path = None
