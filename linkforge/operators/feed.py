@@ -84,11 +84,26 @@ def valid_events(events: DataFrame) -> DataFrame:
 def latest_revisions(valid: DataFrame) -> DataFrame:
     """Per ``(wiki, page_id)``: the valid event with the greatest ``(event_time, rev_id)`` and its sorted distinct targets.
 
-    A max over a struct is a partial aggregate, so the busiest page reduces to
-    one row per task before the shuffle; links are extracted for the winners only.
+    Targets are extracted before the aggregation so only link arrays, not
+    revision texts, cross the shuffle (and sit in streaming state).  A max over
+    a struct is a partial aggregate, so the busiest page reduces to one row
+    per task before the shuffle.
     """
-    latest = valid.groupBy("wiki", "page_id").agg(
-        F.max(F.struct("event_time", "rev_id", "title", "text")).alias("m")
+    return latest_of(with_targets(valid))
+
+
+def with_targets(valid: DataFrame) -> DataFrame:
+    """Valid events with ``links``, the sorted distinct targets of their text, instead of the text."""
+    return valid.select(
+        "event_id", "wiki", "page_id", "rev_id", "event_time", "title",
+        F.array_sort(distinct_link_targets(F.col("text"))).alias("links"),
+    )
+
+
+def latest_of(revisions: DataFrame) -> DataFrame:
+    """Per ``(wiki, page_id)`` the revision with the greatest ``(event_time, rev_id)``."""
+    latest = revisions.groupBy("wiki", "page_id").agg(
+        F.max(F.struct("event_time", "rev_id", "title", "links")).alias("m")
     )
     return latest.select(
         "wiki",
@@ -96,7 +111,7 @@ def latest_revisions(valid: DataFrame) -> DataFrame:
         F.col("m.rev_id").alias("rev_id"),
         F.col("m.event_time").alias("event_time"),
         F.col("m.title").alias("title"),
-        F.array_sort(distinct_link_targets(F.col("m.text"))).alias("links"),
+        F.col("m.links").alias("links"),
     )
 
 
@@ -108,9 +123,8 @@ def link_changes(valid: DataFrame) -> DataFrame:
     A window per page would put the busiest page's whole history in one task;
     this equi-join on the number spreads it over all tasks.
     """
-    revs = valid.select(
-        "event_id", "wiki", "page_id", "rev_id", "event_time",
-        F.array_sort(distinct_link_targets(F.col("text"))).alias("targets"),
+    revs = with_targets(valid).select(
+        "event_id", "wiki", "page_id", "rev_id", "event_time", F.col("links").alias("targets")
     )
     numbered = gap_free_index(revs, ["wiki", "page_id", "event_time", "rev_id", "event_id"], "n")
     prev = numbered.select(

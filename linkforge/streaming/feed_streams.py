@@ -18,8 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.functions.links import distinct_link_targets
-from linkforge.operators.feed import EVENT_COLS, classify_events, distinct_events
+from linkforge.operators.feed import EVENT_COLS, classify_events, distinct_events, latest_of, with_targets
 from linkforge.functions.text import normalize_title
 from linkforge.streaming.log_table import append_batch, read_all, read_latest
 
@@ -110,23 +109,15 @@ def read_clean(spark: SparkSession, clean_table: str, quarantine_table: str) ->
 
 
 def run_current_links(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True, file_glob: str | None = None):
-    """Upsert, per page, the links of its latest valid revision; late revisions win only if they are later."""
+    """Upsert, per page, the links of its latest valid revision; late revisions win only if they are later.
+
+    The state holds one ``(event_time, rev_id, title, links)`` per page.
+    """
     events = classify_events(feed_stream(spark, source, max_files_per_trigger, file_glob).select(*EVENT_COLS))
     valid = events.where(F.col("reason").isNull()).withColumn("title", normalize_title(F.col("raw_title")))
-    latest = valid.groupBy("wiki", "page_id").agg(F.max(F.struct("event_time", "rev_id", "title", "text")).alias("m"))
-
-    def upsert(df: DataFrame, batch_id: int) -> None:
-        out = df.select(
-            "wiki",
-            "page_id",
-            F.col("m.rev_id").alias("rev_id"),
-            F.col("m.event_time").alias("event_time"),
-            F.col("m.title").alias("title"),
-            F.array_sort(distinct_link_targets(F.col("m.text"))).alias("links"),
-        )
-        append_batch(out, table, batch_id)
-
-    return _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    latest = latest_of(with_targets(valid))
+    sink = latest.writeStream.outputMode("update").foreachBatch(lambda df, bid: append_batch(df, table, bid))
+    return _run(sink, checkpoint, available_now)
 
 
 def read_current_links(spark: SparkSession, table: str) -> DataFrame:
