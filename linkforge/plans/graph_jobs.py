@@ -29,6 +29,20 @@ def dump_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return A.pagerank_by_node(A.index_graph(link_graph_of(spark, folder).select("title", "links")))
 
 
+def dump_top_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The ``k`` highest-ranked nodes of the dump's link graph: ``(rank, node, score)``, ties by node bytes.
+
+    A top-k report: the limit is the point of the job.  ``orderBy(...).limit``
+    plans as a per-task top-k and a merge of ``k`` rows per task.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    order = [F.col("score").desc(), F.col("node").asc()]
+    top = dump_pagerank(spark, folder).select("node", F.col("rank").alias("score")).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "node", "score")
+
+
 def personalized_pagerank(spark: SparkSession, folder: str, seed: str = SEED_PAGE) -> DataFrame:
     """PageRank restarting at one seed page."""
     return A.personalized_pagerank_by_node(_graph(spark, folder), seed)

@@ -71,3 +71,11 @@ def test_cores_and_communities(spark, folder):
     assert cores == R.core_numbers(adj)
     comms = {r["node"]: r["community"] for r in GJ.label_propagation_communities(spark, folder).collect()}
     assert comms == R.label_propagation(adj)
+
+
+def test_dump_top_pages_is_the_head_of_dump_pagerank(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    ranks = sorted(((-r["rank"], r["node"]) for r in GJ.dump_pagerank(spark, folder).collect()), key=lambda x: (x[0], x[1].encode()))
+    top = GJ.dump_top_pages(spark, folder).orderBy("rank").collect()
+    assert [r["rank"] for r in top] == list(range(1, 101))
+    assert [r["node"] for r in top] == [n for _, n in ranks[:100]]
