@@ -19,7 +19,6 @@ where it stopped without skipping or repeating any file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkforge.operators.graph import build_adjacency
 from linkforge.operators.links import page_link_targets
