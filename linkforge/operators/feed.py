@@ -26,6 +26,13 @@ from linkforge.operators.scan import gap_free_index
 
 EVENT_COLS = ["event_id", "wiki", "page_id", "rev_id", "event_time", "payload"]
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: str) -> F.Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
 
 def distinct_events(feed: DataFrame) -> DataFrame:
     """One row per ``event_id`` with its fields as first delivered, ``first_arrival`` and ``deliveries``.
@@ -145,7 +152,7 @@ def link_changes(valid: DataFrame) -> DataFrame:
 
 def daily_link_churn(changes: DataFrame) -> DataFrame:
     """Per wiki and UTC day of event time: revisions, distinct pages, links added and removed."""
-    return changes.groupBy("wiki", F.to_date("event_time").alias("day")).agg(
+    return changes.groupBy("wiki", utc_day("event_time").alias("day")).agg(
         F.count("*").cast("bigint").alias("revisions"),
         F.countDistinct("page_id").cast("bigint").alias("pages"),
         F.sum(F.size("added")).cast("bigint").alias("added"),
@@ -176,7 +183,7 @@ def top_edited_daily(events: DataFrame, k: int = 10, salt_buckets: int = 64) ->
     over the at most ``k * salt_buckets`` survivors of each day, so no task ever
     sorts a whole day.
     """
-    counts = events.groupBy(F.to_date("event_time").alias("day"), "wiki", "page_id").agg(
+    counts = events.groupBy(utc_day("event_time").alias("day"), "wiki", "page_id").agg(
         F.count("*").cast("bigint").alias("edits")
     )
     order = [F.col("edits").desc(), F.col("wiki").asc(), F.col("page_id").asc()]

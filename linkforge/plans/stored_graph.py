@@ -100,8 +100,9 @@ def vocabulary_link_join(spark: SparkSession, folder: str) -> DataFrame:
 def index_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check a stored index: N equals the line count, indexes are 0..N-1 once each, titles follow index order.
 
-    Title order is checked pairwise: each line is joined with the line holding
-    the next index, an equi-join rather than a window over the whole table.
+    Title order is checked pairwise: lines are numbered in (idx, title) order
+    by range partitions and each is joined with the next one, an equi-join
+    rather than a window over the whole table; ties in idx count as ordered.
     """
     ix = indexed_of(spark, folder).select("title", "n_pages", "idx", "links")
     stats = ix.agg(
@@ -113,10 +114,9 @@ def index_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
         F.min("idx").alias("min_idx"),
         F.max("idx").alias("max_idx"),
     )
-    nxt = ix.select((F.col("idx") - 1).alias("idx"), F.col("title").alias("next_title"))
-    bad_pairs = (
-        ix.select("idx", "title").join(nxt, "idx").agg(F.count(F.when(F.col("title") > F.col("next_title"), 1))).scalar()
-    )
+    ordered = gap_free_index(ix.select("idx", "title"), ["idx", "title"], "pos")
+    nxt = ordered.select((F.col("pos") - 1).alias("pos"), F.col("title").alias("next_title"))
+    bad_pairs = ordered.join(nxt, "pos").agg(F.count(F.when(F.col("title") > F.col("next_title"), 1))).scalar()
     titles = ix.select(F.col("title").alias("dst")).distinct()
     missing = ix.select(F.explode("links").alias("dst")).distinct().join(titles, "dst", "left_anti").agg(F.count("*")).scalar()
     lines = F.col("lines")

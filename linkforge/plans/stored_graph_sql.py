@@ -73,9 +73,11 @@ INDEX_CONSISTENCY_CHECK_SQL = _IDX + """
          coalesce(bool_and(n_pages = (SELECT count(*) FROM typed)), true) AS n_matches,
          count(DISTINCT idx) AS di, min(idx) AS mi, max(idx) AS ma
   FROM typed
+), ordered AS (
+  SELECT title, row_number() OVER (ORDER BY idx, title) AS pos FROM typed
 ), o AS (
   SELECT coalesce(bool_and(a.title <= b.title), true) AS title_order
-  FROM typed a JOIN typed b ON b.idx = a.idx + 1
+  FROM ordered a JOIN ordered b ON b.pos = a.pos + 1
 ), m AS (
   SELECT count(*) AS missing_titles FROM (SELECT DISTINCT unnest(links) AS t FROM typed) x
   WHERE t NOT IN (SELECT title FROM typed)

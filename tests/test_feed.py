@@ -129,3 +129,14 @@ def test_merged_graph_upserts_into_store(spark, sf001):
     append_batch(dump_link_graph(spark, sf001), store, 0)
     merged = FJ.dump_feed_merged_graph(spark, sf001, store=store, version=1)
     assert rows_of(FJ.stored_graph(spark, store)) == rows_of(merged)
+
+
+def test_days_and_hours_do_not_follow_the_session_time_zone(spark, sf001):
+    utc = rows_of(FJ.feed_top_edited_daily(spark, sf001)), rows_of(FJ.feed_hourly_edits(spark, sf001))
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = rows_of(FJ.feed_top_edited_daily(spark, sf001)), rows_of(FJ.feed_hourly_edits(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert other == utc
