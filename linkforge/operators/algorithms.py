@@ -191,28 +191,33 @@ def strongly_connected_components(graph: IndexedGraph) -> DataFrame:
     def add(found_df, part):
         return part if found_df is None else found_df.unionByName(part)
 
+    def swap(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        if old is not None:
+            release(old)
+        return new
+
+    def inside(e: DataFrame, nodes: DataFrame) -> DataFrame:
+        return e.join(nodes.select(F.col("id").alias("src")), "src", "left_semi").join(
+            nodes.select(F.col("id").alias("dst")), "dst", "left_semi"
+        )
+
     while active.limit(1).count() > 0:
         # Trimming.
         for _ in range(3):
-            live = edges.join(active.select(F.col("id").alias("src")), "src", "left_semi").join(
-                active.select(F.col("id").alias("dst")), "dst", "left_semi"
-            )
+            live = inside(edges, active)
             outs = live.select(F.col("src").alias("id")).distinct()
             ins = live.select(F.col("dst").alias("id")).distinct()
-            trivial = active.join(outs, "id", "left_anti").unionByName(active.join(ins, "id", "left_anti")).distinct()
-            trivial = materialize(trivial)
+            trivial = materialize(active.join(outs, "id", "left_anti").unionByName(active.join(ins, "id", "left_anti")).distinct())
             if trivial.limit(1).count() == 0:
+                release(trivial)
                 break
-            found = materialize(add(found, trivial.select("id", F.col("id").alias("comp"))))
-            active = materialize(active.join(trivial, "id", "left_anti"))
-            edges = materialize(live)
+            found = swap(found, materialize(add(found, trivial.select("id", F.col("id").alias("comp")))))
+            active = swap(active, materialize(active.join(trivial, "id", "left_anti")))
+            release(trivial)
+            edges = swap(edges, materialize(inside(edges, active)))
         if active.limit(1).count() == 0:
             break
-        edges = materialize(
-            edges.join(active.select(F.col("id").alias("src")), "src", "left_semi").join(
-                active.select(F.col("id").alias("dst")), "dst", "left_semi"
-            )
-        )
+        edges = swap(edges, materialize(inside(edges, active)))
         # Forward colouring.
         color = materialize(active.select("id", F.col("id").alias("c")))
         while True:
@@ -223,9 +228,10 @@ def strongly_connected_components(graph: IndexedGraph) -> DataFrame:
                 color.join(inc, "id", "left").select("id", F.least("c", F.coalesce("ic", "c")).alias("c"), F.col("c").alias("old"))
             )
             changed = nxt.where(F.col("c") != F.col("old")).count()
-            color = nxt.select("id", "c")
+            color = swap(color, nxt)
             if changed == 0:
                 break
+        color = color.select("id", "c")
         # Backward reachability inside each colour class.
         same = materialize(
             edges.join(color.select(F.col("id").alias("src"), F.col("c").alias("cs")), "src")
@@ -234,21 +240,21 @@ def strongly_connected_components(graph: IndexedGraph) -> DataFrame:
             .select("src", "dst")
         )
         reached = materialize(color.where(F.col("id") == F.col("c")).select("id"))
+        size = reached.count()
         while True:
             step = same.join(reached.select(F.col("id").alias("dst")), "dst", "left_semi").select(F.col("src").alias("id"))
             nxt = materialize(reached.unionByName(step).distinct())
-            grew = nxt.count() - reached.count()
-            reached = nxt
-            if grew == 0:
+            grown = nxt.count()
+            reached = swap(reached, nxt)
+            if grown == size:
                 break
+            size = grown
         comp = materialize(reached.join(color, "id").select("id", F.col("c").alias("comp")))
-        found = materialize(add(found, comp))
-        active = materialize(active.join(comp.select("id"), "id", "left_anti"))
-        edges = materialize(
-            edges.join(active.select(F.col("id").alias("src")), "src", "left_semi").join(
-                active.select(F.col("id").alias("dst")), "dst", "left_semi"
-            )
-        )
+        found = swap(found, materialize(add(found, comp)))
+        active = swap(active, materialize(active.join(comp.select("id"), "id", "left_anti")))
+        for done in (comp, reached, same):
+            release(done)
+        edges = swap(edges, materialize(inside(edges, active)))
     if found is None:
         return graph.nodes.select("node", F.col("node").alias("component"), F.lit(0).cast("bigint").alias("size")).limit(0)
     sizes = found.groupBy("comp").agg(F.count("*").cast("bigint").alias("size"))
