@@ -140,3 +140,11 @@ def test_days_and_hours_do_not_follow_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert other == utc
+
+
+def test_streamed_hourly_page_estimates_within_bounds(spark, folder):
+    exact = {(r["wiki"], r["window_start"]): r["pages"] for r in FJ.feed_hourly_edits(spark, folder).collect()}
+    est = {(r["wiki"], r["window_start"]): r["pages"] for r in FJ.approx_hourly_distinct_pages(spark, folder).collect()}
+    assert set(est) == set(exact)
+    for k, n in exact.items():
+        assert abs(est[k] - n) <= (1 if n < 20 else 0.05 * n), (k, n, est[k])
