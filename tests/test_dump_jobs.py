@@ -16,6 +16,11 @@ from tests import bruteforce as B
 from tests.conftest import rows_of
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
 def plain(sf001):
     files = B.files_of(os.path.join(sf001, "dump_chunks.parquet"))
