@@ -148,3 +148,25 @@ def test_streamed_hourly_page_estimates_within_bounds(spark, folder):
     assert set(est) == set(exact)
     for k, n in exact.items():
         assert abs(est[k] - n) <= (1 if n < 20 else 0.05 * n), (k, n, est[k])
+
+
+def test_jobs_built_on_current_links_and_changes(spark, folder):
+    from tests import graph_reference as R
+
+    current = FJ.current_links_of(spark, folder).collect()
+    indeg = collections.Counter(d for r in current for d in r["links"])
+    assert rows_of(FJ.feed_current_in_degree(spark, folder)) == sorted(indeg.items(), key=repr)
+    ranks = {r["node"]: r["rank"] for r in FJ.feed_current_pagerank(spark, folder).collect()}
+    want = R.pagerank([(r["title"], list(r["links"])) for r in current if r["links"]] + [(r["title"], []) for r in current if not r["links"]])
+    assert set(ranks) == set(want)
+    for n, v in want.items():
+        assert abs(ranks[n] - v) <= 1e-3 * v, n
+    churn = collections.defaultdict(lambda: [0, set(), 0, 0])
+    for r in FJ.feed_link_changes(spark, folder).collect():
+        c = churn[(r["wiki"], r["event_time"].date())]
+        c[0] += 1
+        c[1].add(r["page_id"])
+        c[2] += len(r["added"])
+        c[3] += len(r["removed"])
+    want_churn = sorted(((w, d, v[0], len(v[1]), v[2], v[3]) for (w, d), v in churn.items()), key=repr)
+    assert rows_of(FJ.feed_daily_link_churn(spark, folder)) == want_churn
