@@ -1,6 +1,6 @@
 """Matrix preparation: page count, gap-free index, transition cells, vocabulary join.
 
-The reference layout numbers the linking pages 0..N-1 and weighs each link of
+The matrix layout numbers the linking pages 0..N-1 and weighs each link of
 page ``s`` by ``1 / out_degree(s)``, giving the column-stochastic transition
 matrix used by PageRank.  Rows stay keyed by target text, because targets that
 are not linking pages have no index.
