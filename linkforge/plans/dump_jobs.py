@@ -189,3 +189,39 @@ def dump_link_graph_incremental(spark: SparkSession, folder: str) -> DataFrame:
     store, ckpt = work_path(spark, "graph-store"), work_path(spark, "graph-ckpt")
     run_incremental_link_graph(spark, folder, store, ckpt, file_glob="dump_chunks*.parquet")
     return stored_link_graph(spark, store)
+
+
+def graph_rebuild_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the stored link graph with a fresh stage-A build from the dump.
+
+    Per title present in either graph: ``added`` = targets the rebuilt graph
+    has and the stored one lacks, ``removed`` = the reverse, both sorted by
+    bytes; titles whose target sets agree are left out.  Sets are distinct
+    targets over all rows of a title, built with partial aggregation on
+    ``(title, target)`` before the per-title grouping.
+    """
+    from linkforge.sources.text_lines import parse_adjacency
+
+    stored = (
+        parse_adjacency(table(spark, folder, "adjacency_lines"))
+        .select("title", F.explode("links").alias("dst"))
+        .distinct()
+        .groupBy("title")
+        .agg(F.array_sort(F.collect_list("dst")).alias("old"))
+    )
+    rebuilt = (
+        edges_of(spark, folder)
+        .select(F.col("src").alias("title"), "dst")
+        .distinct()
+        .groupBy("title")
+        .agg(F.array_sort(F.collect_list("dst")).alias("new"))
+    )
+    empty = F.array().cast("array<string>")
+    both = stored.join(rebuilt, "title", "full_outer").select(
+        "title", F.coalesce("old", empty).alias("old"), F.coalesce("new", empty).alias("new")
+    )
+    return both.select(
+        "title",
+        F.array_sort(F.array_except("new", "old")).alias("added"),
+        F.array_sort(F.array_except("old", "new")).alias("removed"),
+    ).where((F.size("added") > 0) | (F.size("removed") > 0))

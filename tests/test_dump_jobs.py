@@ -203,3 +203,20 @@ def test_malformed_record_fails_and_empty_dump_is_empty(spark):
     empty = _dump_folder(spark, "")
     assert D.dump_link_graph(spark, empty).count() == 0
     assert D.dump_transition_matrix(spark, empty).count() == 0
+
+
+def test_graph_rebuild_diff(spark, sf001, plain):
+    from tests import graph_reference as R
+
+    stored = collections.defaultdict(set)
+    for t, links in R.load_adjacency(os.path.join(sf001, "adjacency_lines.parquet")):
+        stored[t].update(links)
+    rebuilt = {t: set(v) for t, v in B.link_graph(plain["pages"]).items()}
+    key = lambda s: s.encode()
+    want = []
+    for t in set(stored) | set(rebuilt):
+        added = sorted(rebuilt.get(t, set()) - stored.get(t, set()), key=key)
+        removed = sorted(stored.get(t, set()) - rebuilt.get(t, set()), key=key)
+        if added or removed:
+            want.append((t, tuple(added), tuple(removed)))
+    assert rows_of(D.graph_rebuild_diff(spark, sf001)) == sorted(want, key=repr)
