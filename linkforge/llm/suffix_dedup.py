@@ -26,13 +26,15 @@ from linkforge.llm.shingles import mix
 from linkforge.session import materialize
 
 LENGTH = 50
-HEAD = 12
+HEAD = 8
 #: Source text of one step of a task, and about that of one shard.
 STEP = 4 << 20
 SHARD = 8 << 20
 #: A head found in more than this share of sampled documents is frequent; its windows are dealt out one by one.
-FREQUENT = 0.01
+FREQUENT = 0.02
 SAMPLE = 5000
+#: Stands for the place of the head in a stretch that is one window of a frequent head.
+ALONE = 255
 SHARDS_SCHEMA = "shard int, kind int, data binary"
 
 
@@ -52,16 +54,26 @@ def window_hashes(eight: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
+def head_hashes(eight: np.ndarray) -> np.ndarray:
+    """Hashes of heads, which are eight bytes long."""
+    return mix(eight * np.uint64(0x9E3779B97F4A7C15))
+
+
+def joined(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions of stretches, one after another."""
+    return np.repeat(start - np.append(0, np.cumsum(size)[:-1])[: len(size)], size) + np.arange(int(size.sum()))
+
+
 def suffixes(x: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The suffixes of joined texts: head hash, and start of the first and of the last window they own.
+    """The suffixes of joined texts: where they begin, and start of the first and of the last window they own.
 
     ``ends`` are the ends of the texts; no window crosses one.  Also returns :func:`eights`.
     """
     eight = eights(x)
     none = np.zeros(0, np.int64)
     if len(x) < LENGTH:
-        return none.astype(np.uint64), none, none, eight
-    head = mix(eight[: len(x) - HEAD + 1] * np.uint64(0x9E3779B97F4A7C15) + eight[HEAD - 8 : len(x) - HEAD + 1 + HEAD - 8])
+        return none, none, none, eight
+    head = head_hashes(eight[: len(x) - HEAD + 1])
     low = np.uint64((1 << 24) - 1)
     least = head & ~low | np.arange(len(head), dtype=np.uint64)
     wide, heads = 1, LENGTH - HEAD + 1
@@ -76,15 +88,15 @@ def suffixes(x: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
         allowed[cut[(cut >= 0) & (cut < len(allowed))]] = False
     start = np.flatnonzero(allowed)
     if not len(start):
-        return none.astype(np.uint64), none, none, eight
+        return none, none, none, eight
     owner = (least[start] & low).astype(np.int64)
     new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(start, prepend=-9) != 1))
-    return head[owner[new]], start[new], start[np.append(new[1:], len(start)) - 1], eight
+    return owner[new], start[new], start[np.append(new[1:], len(start)) - 1], eight
 
 
 def pack(*columns: np.ndarray) -> bytes:
     sizes = np.array([len(c) * c.itemsize for c in columns], np.int64)
-    return zstandard.ZstdCompressor(level=1).compress(b"".join([sizes.tobytes(), *(c.tobytes() for c in columns)]))
+    return zstandard.ZstdCompressor(level=3).compress(b"".join([sizes.tobytes(), *(c.tobytes() for c in columns)]))
 
 
 def unpack(data: bytes, *kinds: type) -> list[np.ndarray]:
@@ -102,8 +114,7 @@ def split(owner: np.ndarray, kind: int, *columns: np.ndarray, text: tuple[np.nda
             more = []
             if text is not None:
                 x, start, size = text
-                place = np.repeat(start[part] - np.append(0, np.cumsum(size[part])[:-1]), size[part]) + np.arange(size[part].sum())
-                more = [x[place]]
+                more = [x[joined(start[part], size[part])]]
             yield int(owner[part[0]]), kind, pack(*(c[part] for c in columns), *more)
 
 
@@ -144,8 +155,8 @@ def frequent_heads(df: DataFrame, key: str = "doc_id", text: str = "text") -> np
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for x, ends, docs, _ in _steps(batch):
-                head, first, _, _ = suffixes(x, ends)
-                pairs = np.unique(np.stack([head, docs[np.searchsorted(ends, first, "right")].view(np.uint64)]), axis=1)
+                at, first, _, eight = suffixes(x, ends)
+                pairs = np.unique(np.stack([head_hashes(eight[at]), docs[np.searchsorted(ends, first, "right")].view(np.uint64)]), axis=1)
                 found, n = np.unique(pairs[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["head", "n"])
 
@@ -166,14 +177,15 @@ def suffix_arrays(df: DataFrame, shards: int, frequent: np.ndarray, key: str = "
         often = shared.value
         for batch in batches:
             for x, ends, docs, begins in _steps(batch):
-                head, first, last, eight = suffixes(x, ends)
-                hot = np.isin(head, often)
-                if hot.any():
-                    each = np.concatenate([np.arange(a, b + 1) for a, b in zip(first[hot], last[hot], strict=True)])
-                    head = np.concatenate([head[~hot], window_hashes(eight, each)])
-                    first, last = np.concatenate([first[~hot], each]), np.concatenate([last[~hot], each])
-                if not len(head):
+                at, first, last, eight = suffixes(x, ends)
+                if not len(at):
                     continue
+                head = head_hashes(eight[at])
+                hot = np.isin(head, often)
+                each = joined(first[hot], last[hot] - first[hot] + 1)
+                head = np.concatenate([head[~hot], window_hashes(eight, each)])
+                place = np.concatenate([(at - first)[~hot], np.full(len(each), ALONE)]).astype(np.uint8)
+                first, last = np.concatenate([first[~hot], each]), np.concatenate([last[~hot], each])
                 piece = np.searchsorted(ends, first, "right")
                 doc, begin = docs[piece], begins[piece] + first - np.where(piece > 0, ends[piece - 1], 0)
                 size = last - first + LENGTH
@@ -185,7 +197,7 @@ def suffix_arrays(df: DataFrame, shards: int, frequent: np.ndarray, key: str = "
                 smallest[order] = np.repeat(doc[order[start]], np.diff(np.append(start, len(order))))
                 send, known = np.flatnonzero(doc == smallest), np.flatnonzero(doc > smallest)
                 rows = [
-                    *split((head[send] % np.uint64(shards)).astype(np.int64), 0, head[send], doc[send], begin[send], size[send], text=(x, first[send], size[send])),
+                    *split((head[send] % np.uint64(shards)).astype(np.int64), 0, doc[send], begin[send], size[send].astype(np.uint8), place[send], text=(x, first[send], size[send])),
                     *split(doc[known] % shards, 1, doc[known], begin[known], begin[known] + size[known]),
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.binary()), strict=True)], names=["shard", "kind", "data"])
@@ -193,15 +205,28 @@ def suffix_arrays(df: DataFrame, shards: int, frequent: np.ndarray, key: str = "
     return _texts(df, key, text).mapInArrow(run, SHARDS_SCHEMA)
 
 
-def repeated_windows(head: np.ndarray, doc: np.ndarray, size: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def heads_of(x: np.ndarray, start: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Head hashes of packed stretches."""
+    alone = place == ALONE
+    at = start + np.where(alone, 0, place)
+    out = head_hashes(sum(x[at + k].astype(np.uint64) << np.uint64(8 * k) for k in range(HEAD)))
+    windows = eights(x[joined(start[alone], np.full(int(alone.sum()), LENGTH))])
+    out[alone] = window_hashes(windows, np.arange(int(alone.sum())) * LENGTH)
+    return out
+
+
+def repeated_windows(doc: np.ndarray, size: np.ndarray, place: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows that a smaller document also holds: suffix number, first and last window in its stretch."""
+    size = size.astype(np.int64)
+    start = np.append(0, np.cumsum(size)[:-1])
+    head = heads_of(x, start, place)
     order = np.lexsort((doc, head))
     group = np.cumsum(np.diff(head[order], prepend=~head[order[:1]]) != 0) - 1
     low = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(order))
     meets = doc[order[low[:-1]]] != doc[order[low[1:] - 1]]
     chosen = np.sort(order[meets[group]])
-    count = size[chosen] - LENGTH + 1
-    start = np.append(0, np.cumsum(size)[:-1])[chosen]
+    x, count = x[joined(start[chosen], size[chosen])], size[chosen] - LENGTH + 1
+    start = np.append(0, np.cumsum(size[chosen])[:-1])[: len(chosen)]
     owner = np.repeat(np.arange(len(chosen)), count)
     place = np.arange(len(owner)) - np.repeat(np.append(0, np.cumsum(count)[:-1])[: len(count)], count)
     window = window_hashes(eights(x), start[owner] + place)
@@ -226,11 +251,11 @@ def repeated_ranges(batch: DataFrame, levels: list[DataFrame], parts: int) -> Da
             if kind:
                 known.append(unpack(data.as_py(), np.int64, np.int64, np.int64))
             else:
-                columns = unpack(data.as_py(), np.uint64, np.int64, np.int64, np.int64, np.uint8)
+                columns = unpack(data.as_py(), np.int64, np.int64, np.uint8, np.uint8, np.uint8)
                 suffix.append((*columns, np.full(len(columns[0]), new)))
         if suffix:
-            head, doc, begin, size, x, new = map(np.concatenate, zip(*suffix, strict=True))
-            which, first, last = repeated_windows(head, doc, size, x)
+            doc, begin, size, place, x, new = map(np.concatenate, zip(*suffix, strict=True))
+            which, first, last = repeated_windows(doc, size, place, x)
             which, first, last = which[new[which]], first[new[which]], last[new[which]]
             known.append([doc[which], begin[which] + first, begin[which] + last + LENGTH])
         doc, low, high = map(np.concatenate, zip(*known, strict=True))
