@@ -30,9 +30,9 @@ HEAD = 8
 #: Source text of one step of a task, and about that of one shard.
 STEP = 4 << 20
 SHARD = 8 << 20
-#: A head found in more than this share of sampled documents is frequent; its windows are dealt out one by one.
-FREQUENT = 0.02
-SAMPLE = 5000
+#: Bytes that a suffix takes in a shard, on average; documents in the sample that hold a frequent head, at least.
+STRETCH = 75
+HITS = 25
 #: Stands for the place of the head in a stretch that is one window of a frequent head.
 ALONE = 255
 SHARDS_SCHEMA = "shard int, kind int, data binary"
@@ -144,13 +144,18 @@ def _texts(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def frequent_heads(df: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
-    """Heads that a noticeable share of documents hold, by a sample of about ``SAMPLE`` documents.
+    """Heads whose suffixes alone would fill a shard, by a sample of documents.
 
-    They only decide how work is dealt out, not what is found.
+    Their windows are dealt out one by one.  This decides how work is spread,
+    not what is found.  The sample grows with the table, and there is none
+    while no head can be that frequent.
     """
     texts = _texts(df, key, text)
     rows = texts.select("doc").count()
-    picked = texts.where(F.pmod(F.xxhash64("doc", F.lit(7)), F.lit(1_000_000)) < int(min(1.0, SAMPLE / max(1, rows)) * 1_000_000))
+    share = 3 * SHARD / (STRETCH * max(1, rows))
+    if share >= 1:
+        return np.zeros(0, np.uint64)
+    picked = texts.where(F.pmod(F.xxhash64("doc", F.lit(7)), F.lit(1 << 40)) < int(min(1.0, 2 * HITS / share / rows) * (1 << 40)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,8 +166,7 @@ def frequent_heads(df: DataFrame, key: str = "doc_id", text: str = "text") -> np
                 yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["head", "n"])
 
     counts = picked.mapInArrow(run, "head bigint, n bigint").groupBy("head").agg(F.sum("n").alias("n"))
-    least = max(20, int(min(rows, SAMPLE) * FREQUENT))
-    return np.sort(np.array([r["head"] for r in counts.where(F.col("n") >= least).collect()], np.int64).view(np.uint64))
+    return np.sort(np.array([r["head"] for r in counts.where(F.col("n") >= HITS).collect()], np.int64).view(np.uint64))
 
 
 def suffix_arrays(df: DataFrame, shards: int, frequent: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
