@@ -29,7 +29,7 @@ LENGTH = 50
 HEAD = 8
 #: Source text of one step of a task, and about that of one shard.
 STEP = 4 << 20
-SHARD = 8 << 20
+SHARD = 4 << 20
 #: Bytes that a suffix takes in a shard, on average; documents in the sample that hold a frequent head, at least.
 STRETCH = 75
 HITS = 25
