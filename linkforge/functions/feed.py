@@ -16,7 +16,9 @@ CHECKED_OPTIONS = {
 }
 
 # Name of the root element, after an optional XML declaration, comments or a doctype.
-ROOT_PATTERN = r"(?s)^(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*<([^\s/>!?]+)"
+ROOT_PATTERN = r"(?s)^(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+<([^\s/>!?]+)"
+# What may follow the root element.  Possessive, so that long runs of blanks need no stack.
+AFTER_ROOT = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
 
 REASON_MISSING = "missing"
 REASON_MALFORMED = "malformed"
@@ -28,7 +30,8 @@ def root_name(payload: Column) -> Column:
 
 
 def ends_with_root(payload: Column, root: Column) -> Column:
-    """The document ends with its root's end tag (or a self-closed root), followed only by blanks or comments."""
-    closing = F.concat(F.lit("</\\Q"), root, F.lit("\\E>(?:\\s|<!--.*?-->)*$"))
-    self_closed = payload.rlike("(?s)/>(?:\\s|<!--.*?-->)*$")
-    return self_closed | F.regexp_like(payload, F.concat(F.lit("(?s)"), closing))
+    """One root element, closed by its end tag or by itself, and after it only blanks, comments or instructions."""
+    end = F.concat(F.lit("(?s)</\\Q"), root, F.lit("\\E\\s*>" + AFTER_ROOT))
+    closed = F.regexp_like(payload, F.concat(end, F.lit("$"))) | payload.rlike("(?s)/>" + AFTER_ROOT + "$")
+    second = F.regexp_like(payload, F.concat(end, F.lit("<\\Q"), root, F.lit("\\E[\\s/>]")))
+    return closed & ~second

@@ -52,7 +52,7 @@ def _offset(cand: Column) -> Column:
 
 def cut_target(cand: Column) -> Column:
     """Cut the target out of a candidate and normalise its blanks (no acceptance checks)."""
-    rest = F.substring(cand, _offset(cand) + 1, 1 << 30)
+    rest = F.substr(cand, _offset(cand) + 1)
     hash_at = F.instr(rest, "#")
     pipe_at = F.instr(rest, "|")
     close_at = F.instr(rest, "]")

@@ -14,6 +14,7 @@ that partitioning, so each round shuffles the node state, never the edges.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -72,7 +73,6 @@ def pagerank(
     damping: float = 0.85,
     seed_id: int | None = None,
     tol: float = 1e-5,
-    max_iter: int = 300,
 ) -> DataFrame:
     """Power iteration of (personalised) PageRank over the weighted transition matrix.
 
@@ -96,7 +96,7 @@ def pagerank(
         .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"), init.alias("rank"))
     )
     stored = state
-    for it in range(max_iter):
+    for it in itertools.count():
         # Rank held by dangling nodes, as a scalar subquery over the stored state.
         dangling = F.coalesce(state.where(~F.col("has_out")).agg(F.sum("rank")).scalar(), F.lit(0.0))
         contrib = (

@@ -187,7 +187,7 @@ def dump_link_graph_incremental(spark: SparkSession, folder: str) -> DataFrame:
     from linkforge.streaming.dump_stream import run_incremental_link_graph, stored_link_graph
 
     store, ckpt = work_path(spark, "graph-store"), work_path(spark, "graph-ckpt")
-    run_incremental_link_graph(spark, folder, store, ckpt, file_glob="dump_chunks*.parquet")
+    run_incremental_link_graph(spark, f"{folder}/dump_chunks.parquet*", store, ckpt)
     return stored_link_graph(spark, store)
 
 

@@ -22,7 +22,8 @@ from linkforge.streaming.log_table import append_batch, read_latest
 GRAPH_SCHEMA = "title string, out_degree bigint, links array<string>"
 
 
-FEED_FILES = "revision_feed*.parquet"
+#: A table is one Parquet file or a folder of them; streams read both by this pattern.
+FEED_FILES = "revision_feed.parquet*"
 
 
 def feed_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,28 +48,28 @@ def current_links_of(spark: SparkSession, folder: str) -> DataFrame:
 def feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: one row per event with its first arrival and delivery count."""
     out, ckpt = work_path(spark, "dedup"), work_path(spark, "dedup-ckpt")
-    FS.run_dedup(spark, folder, out, ckpt, file_glob=FEED_FILES)
+    FS.run_dedup(spark, f"{folder}/{FEED_FILES}", out, ckpt)
     return FS.read_dedup(spark, out)
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: invalid events with their reason (valid ones go to a clean table)."""
     clean, bad, ckpt = work_path(spark, "clean"), work_path(spark, "quarantine"), work_path(spark, "quarantine-ckpt")
-    FS.run_quarantine(spark, folder, clean, bad, ckpt, file_glob=FEED_FILES)
+    FS.run_quarantine(spark, f"{folder}/{FEED_FILES}", clean, bad, ckpt)
     return FS.read_quarantine(spark, clean, bad)
 
 
 def feed_current_links(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: upserted per-page links of the latest valid revision."""
     out, ckpt = work_path(spark, "current"), work_path(spark, "current-ckpt")
-    FS.run_current_links(spark, folder, out, ckpt, file_glob=FEED_FILES)
+    FS.run_current_links(spark, f"{folder}/{FEED_FILES}", out, ckpt)
     return FS.read_current_links(spark, out)
 
 
 def approx_hourly_distinct_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: estimated distinct pages per wiki and event-time hour."""
     out, ckpt = work_path(spark, "hourly"), work_path(spark, "hourly-ckpt")
-    FS.run_hourly_distinct_pages(spark, folder, out, ckpt, file_glob=FEED_FILES)
+    FS.run_hourly_distinct_pages(spark, f"{folder}/{FEED_FILES}", out, ckpt)
     return FS.read_hourly_distinct_pages(spark, out)
 
 

@@ -21,7 +21,11 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
 
 def pages_of_files(files: DataFrame) -> DataFrame:
     """``(file, title, text)`` per file, parsed like dump records; a malformed file fails the job."""
-    return extract_pages(files.select(F.col("path").alias("file"), F.col("content").alias("record"))).select(
+    # The XPath parser reads the whole file, so a second root or text after the first one fails too.
+    page = F.when(F.xpath_boolean("content", F.lit("boolean(/page)")), F.col("content")).otherwise(
+        F.raise_error(F.concat(F.lit("not a page file: "), F.col("path")))
+    )
+    return extract_pages(files.select(F.col("path").alias("file"), page.alias("record"))).select(
         "file", "title", "text"
     )
 

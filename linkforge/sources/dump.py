@@ -62,9 +62,8 @@ def chunk_layout(chunks: DataFrame, start_tag: str = START_TAG, end_tag: str = E
     records - and cross the network once, in the join.
     """
     look = max(len(start_tag), len(end_tag)) - 1
-    # Enough following chunks to gather `look` characters even past a few empty chunks.
-    reach = look + 8
-    chunks = chunks.select("file", "seq", "body")
+    # Empty chunks add nothing; every other one has a character, so `look` of those always suffice.
+    chunks = chunks.where(F.length("body") > 0).select("file", "seq", "body")
 
     narrow = chunks.select(
         "file",
@@ -78,16 +77,17 @@ def chunk_layout(chunks: DataFrame, start_tag: str = START_TAG, end_tag: str = E
     )
     # The narrow rows (one small row per chunk) feed several branches below;
     # checkpointing them means the bodies are read once for all of them.
-    narrow = reliable_checkpoint(narrow.repartition("file", "seq"))
+    counted = exclusive_prefix_sums(narrow.withColumn("one", F.lit(1)), ["file"], "seq", ["one"])
+    narrow = reliable_checkpoint(counted.withColumnRenamed("one_before", "place").drop("one").repartition("file", "place"))
     tails = (
-        narrow.select("file", "head", F.explode(F.sequence(F.lit(1), F.lit(reach))).alias("k"), "seq")
-        .select("file", (F.col("seq") - F.col("k")).alias("seq"), F.struct("k", "head").alias("h"))
-        .where(F.col("seq") >= 0)
-        .groupBy("file", "seq")
+        narrow.select("file", "head", F.explode(F.sequence(F.lit(1), F.lit(look))).alias("k"), "place")
+        .select("file", (F.col("place") - F.col("k")).alias("place"), F.struct("k", "head").alias("h"))
+        .where(F.col("place") >= 0)
+        .groupBy("file", "place")
         .agg(F.array_sort(F.collect_list("h")).alias("hs"))
-        .select("file", "seq", F.substring(F.array_join(F.col("hs.head"), ""), 1, look).alias("tail"))
+        .select("file", "place", F.substring(F.array_join(F.col("hs.head"), ""), 1, look).alias("tail"))
     )
-    joined = narrow.join(tails, ["file", "seq"], "left").withColumn("tail", F.coalesce("tail", F.lit("")))
+    joined = narrow.join(tails, ["file", "place"], "left").withColumn("tail", F.coalesce("tail", F.lit("")))
     edge = F.concat("last", "tail")
 
     def straddling(tag: str):

@@ -31,7 +31,7 @@ def parse_adjacency(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.raise_error(F.concat(F.lit("adjacency line without a tab: "), F.substring(line, 1, 200)))
     )
     keep = [c for c in lines.columns if c != line_col]
-    rest = F.substring_index(F.substring(checked, F.instr(line, "\t") + 1, 1 << 30), "\t", 1)
+    rest = F.substring_index(F.substr(checked, F.instr(line, "\t") + 1), "\t", 1)
     return lines.select(
         *keep,
         F.substring_index(checked, "\t", 1).alias("title"),
@@ -43,7 +43,7 @@ def parse_indexed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``title``, ``n_pages``, ``idx`` and ``links`` of ``title<TAB>N;idx;a,b,c`` lines."""
     line = F.col(line_col)
     tab = F.instr(line, "\t")
-    rest = F.substring(line, tab + 1, 1 << 30)
+    rest = F.substr(line, tab + 1)
     parts = F.split(rest, ";", 3)
     n = F.element_at(parts, 1).try_cast("bigint")
     idx = F.element_at(parts, 2).try_cast("bigint")
@@ -60,10 +60,11 @@ def parse_indexed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     keep = [c for c in lines.columns if c != line_col]
     return lines.select(
         *keep,
+        # Each column carries the check, as a caller may use any of them alone.
         F.when(ok, F.substring_index(line, "\t", 1)).otherwise(fail).alias("title"),
-        n.alias("n_pages"),
-        idx.alias("idx"),
-        F.split(F.element_at(parts, 3), ",", -1).alias("links"),
+        F.when(ok, n).otherwise(fail).alias("n_pages"),
+        F.when(ok, idx).otherwise(fail).alias("idx"),
+        F.when(ok, F.split(F.element_at(parts, 3), ",", -1)).otherwise(fail).alias("links"),
     )
 
 
@@ -72,5 +73,5 @@ def parse_keyed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     return lines.select(
         F.substring_index(line, "\t", 1).alias("key"),
-        F.substring(line, F.instr(line, "\t") + 1, 1 << 30).alias("value"),
+        F.substr(line, F.instr(line, "\t") + 1).alias("value"),
     )

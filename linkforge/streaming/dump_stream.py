@@ -1,24 +1,24 @@
 """Incremental link graph: dump files arrive over time and are merged into a stored graph.
 
-The arrival folder receives Parquet files of chunk rows ``(file, seq, body)``;
-each arriving Parquet file carries complete dump files (all chunks of every
-dump file it mentions), and dump files may arrive in any order.  Each
+The arrival folder receives Parquet files of chunk rows ``(file, seq, body)``.
+The chunks of a dump file may come in any order and over several batches.  Each
 micro-batch:
 
-1. drops dump files already merged by an earlier batch (a file log records
-   every merged dump file, so a redelivered file is never counted twice);
-2. cuts the new files into records, pages and per-record distinct targets,
+1. stores the arriving chunks in a replay-safe log table;
+2. takes every dump file it touched whose stored chunks run from 0 without a
+   gap, and cuts it into records, pages and per-record distinct targets,
    exactly as the batch job does;
-3. appends the new edges and the new file names to replay-safe log tables.
+3. appends the edges of these files, which replace those of earlier batches.
 
-The stored adjacency is the edge log grouped by title.  The stream's own
-checkpoint records which arrival files were consumed, so a restart resumes
-where it stopped without skipping or repeating any file.
+The stored adjacency groups, by title, the newest edges of each file.  The
+stream's own checkpoint records which arrival files were consumed, so a restart
+resumes where it stopped without skipping or repeating any file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkforge.operators.graph import build_adjacency
 from linkforge.operators.links import page_link_targets
@@ -49,13 +49,16 @@ def run_incremental_link_graph(
     chunks = reader.parquet(arrivals)
     edges_table = f"{store.rstrip('/')}/edges"
     files_table = f"{store.rstrip('/')}/files"
+    chunks_table = f"{store.rstrip('/')}/chunks"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        done = read_all(batch.sparkSession, files_table, FILE_SCHEMA).select("file")
-        fresh = batch.join(done, "file", "left_anti")
-        edges = page_link_targets(extract_pages(scan_records(fresh)))
-        append_batch(edges, edges_table, batch_id)
-        append_batch(fresh.select("file").distinct(), files_table, batch_id)
+        append_batch(batch, chunks_table, batch_id)
+        stored = read_all(batch.sparkSession, chunks_table, CHUNK_SCHEMA).select("file", "seq", "body")
+        seen = stored.join(batch.select("file").distinct(), "file", "left_semi")
+        span = seen.groupBy("file").agg(F.max("seq").alias("last"), F.count_distinct("seq").alias("n"))
+        whole = seen.join(span.where(F.col("n") == F.col("last") + 1), "file", "left_semi").dropDuplicates(["file", "seq"])
+        append_batch(page_link_targets(extract_pages(scan_records(whole))), edges_table, batch_id)
+        append_batch(whole.select("file").distinct(), files_table, batch_id)
 
     writer = chunks.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -70,4 +73,6 @@ def run_incremental_link_graph(
 def stored_link_graph(spark: SparkSession, store: str) -> DataFrame:
     """The merged adjacency ``(title, out_degree, links)`` of every file processed so far."""
     edges = read_all(spark, f"{store.rstrip('/')}/edges", EDGE_SCHEMA)
-    return build_adjacency(edges.select("src", "dst"))
+    files = read_all(spark, f"{store.rstrip('/')}/files", FILE_SCHEMA)
+    newest = files.groupBy("file").agg(F.max("batch_id").alias("batch_id"))
+    return build_adjacency(edges.join(newest, ["file", "batch_id"], "left_semi").select("src", "dst"))
