@@ -106,7 +106,8 @@ class SpellingModel:
         text = (text or "").lower()
         tokens = set(text.split())
         if sum(len(t) == 1 for t in tokens) > 1 or any(len(t) < 12 and t[1:2] in "._*-" for t in tokens):
-            tokens |= {re.sub(r"[ ._*-]", "", m[0]) for m in SPACED.finditer(text)}
+            joined = {re.sub(r"[ ._*-]", "", m[0]) for m in SPACED.finditer(text)}
+            tokens |= joined | {j[1:] for j in joined}  # the first letter may be a word of its own
         if len(self.known) > CACHE_ENTRIES:
             self.known.clear()
         for token in tokens.difference(self.known):
