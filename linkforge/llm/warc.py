@@ -1,6 +1,7 @@
 """WARC archives of web pages, written and read as streams of chunks.
 
-A record is never held whole.  Payloads travel as rows of a chunk table: the
+Every record is a gzip member of its own, as in other .warc.gz files.  A record
+is never held whole.  Payloads travel as rows of a chunk table: the
 record's id, a chunk number and at most ``CHUNK`` bytes.  Writers append the
 chunks to archive files, one file for each task; readers turn archives back into
 chunk rows that carry the length and SHA-1 digest of the payload so far.
@@ -12,8 +13,10 @@ that was repeated after a lost executor leaves no double records.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
@@ -84,20 +87,23 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out, path, records = None, "", 0
+        out, path, records, member = None, "", 0, None
         for batch in batches:
             for row in map(dict, (zip(batch.schema.names, values, strict=True) for values in zip(*(c.to_pylist() for c in batch.columns), strict=True))):
                 if out is None:
                     files, base = FileSystem.from_uri(folder)
                     files.create_dir(base, recursive=True)
-                    name = f"{uuid.uuid4().hex}.warc"
+                    name = f"{uuid.uuid4().hex}.warc.gz"
                     out, path = files.open_output_stream(f"{base}/{name}"), f"{folder}/{name}"
                 if row["chunk"] == 0:
-                    out.write((b"\r\n\r\n" if records else b"") + record_head(row, date))
+                    if member is not None:
+                        out.write(member.compress(b"\r\n\r\n") + member.flush())
+                    member = zlib.compressobj(level=3, wbits=31)
+                    out.write(member.compress(record_head(row, date)))
                     records += 1
-                out.write(row["data"])
+                out.write(member.compress(row["data"]))
         if out is not None:
-            out.write(b"\r\n\r\n")
+            out.write(member.compress(b"\r\n\r\n") + member.flush())
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [records]})
 
@@ -165,8 +171,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             files, name = FileSystem.from_uri(path)
             rows, held = [], 0
-            with files.open_input_file(name) as raw, pa.BufferedInputStream(raw, CHUNK) as stream:
-                for row in parse_archive(LineReader(stream)):
+            with files.open_input_file(name) as raw, gzip.GzipFile(fileobj=raw) as stream:
+                for row in parse_archive(stream):
                     rows.append(row)
                     held += len(row[5])
                     if held >= 4 * CHUNK or len(rows) >= 5000:
@@ -179,32 +185,3 @@ def read_archives(archives: DataFrame) -> DataFrame:
     paths = archives.select("path")
     return paths.repartition(max(1, archives.count()), "path").mapInArrow(run, CHUNK_SCHEMA)
 
-
-class LineReader:
-    """Reads lines and blocks from a stream that has no ``readline``."""
-
-    def __init__(self, stream):
-        self.stream, self.held, self.at, self.passed = stream, b"", 0, 0
-
-    def _fill(self) -> bool:
-        new = self.stream.read(1 << 16)
-        self.passed += self.at
-        self.held, self.at = self.held[self.at :] + new, 0
-        return bool(new)
-
-    def tell(self) -> int:
-        return self.passed + self.at
-
-    def readline(self) -> bytes:
-        while (end := self.held.find(b"\n", self.at)) < 0:
-            if not self._fill():
-                end = len(self.held) - 1
-                break
-        line, self.at = self.held[self.at : end + 1], end + 1
-        return line
-
-    def read(self, n: int) -> bytes:
-        while len(self.held) - self.at < n and self._fill():
-            pass
-        data, self.at = self.held[self.at : self.at + n], min(len(self.held), self.at + n)
-        return data
