@@ -94,7 +94,7 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
                     files, base = FileSystem.from_uri(folder)
                     files.create_dir(base, recursive=True)
                     name = f"{uuid.uuid4().hex}.warc.gz"
-                    out, path = files.open_output_stream(f"{base}/{name}"), f"{folder}/{name}"
+                    out, path = files.open_output_stream(f"{base}/{name}", compression=None), f"{folder}/{name}"
                 if row["chunk"] == 0:
                     if member is not None:
                         out.write(member.compress(b"\r\n\r\n") + member.flush())
