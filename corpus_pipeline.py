@@ -41,10 +41,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Draw documents so that large sources, languages and topics weigh less."""
-    tokens = mixing.word_count(F.col("text"))
-    with_topic = docs.withColumn("__topic", mixing.text_form(F.col("text")))
-    targets = mixing.tempered_targets(with_topic, ["source", "lang", "__topic"], tokens)
-    return mixing.mix_to_targets(with_topic, targets, tokens).where("mix_kept").select(docs.columns)
+    described = docs.withColumn("__topic", mixing.text_form(F.col("text"))).withColumn("__tokens", mixing.word_count(F.col("text")))
+    counted = materialize(described.select("source", "lang", "__topic", "__tokens"), "attributes")
+    tokens = F.col("__tokens")
+    targets = mixing.tempered_targets(counted, ["source", "lang", "__topic"], tokens)
+    return mixing.mix_to_targets(described, targets, tokens, counted_on=counted).where("mix_kept").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkforge.llm import bpe, exact_dedup, language, line_dedup, mixing, near_dups, suffix_dedup, topk, toxicity, warc
-from linkforge.session import work_path
+from linkforge.session import materialize, work_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,7 +69,9 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The factor and probability that bring every document's source, language and topic to flatter shares, and whether it is drawn."""
-    docs = _table(spark, folder, "documents").select("doc_id", "source", "lang", mixing.text_form(F.col("text")).alias("topic"), mixing.word_count(F.col("text")).alias("tokens"))
+    texts = _table(spark, folder, "documents")
+    # Stored, so the texts are read and counted once and not for every attribute.
+    docs = materialize(texts.select("doc_id", "source", "lang", mixing.text_form(F.col("text")).alias("topic"), mixing.word_count(F.col("text")).alias("tokens")), "attributes")
     targets = mixing.tempered_targets(docs, ["source", "lang", "topic"], F.col("tokens"))
     return mixing.mix_to_targets(docs, targets, F.col("tokens")).drop("tokens")
 

@@ -78,7 +78,13 @@ def tempered_targets(df: DataFrame, columns: list[str], tokens: Column, power: f
 
 
 def mix_to_targets(
-    df: DataFrame, targets: dict[str, dict[str, float]], tokens: Column, key: str = "doc_id", share: float | None = None, seed: int = 0
+    df: DataFrame,
+    targets: dict[str, dict[str, float]],
+    tokens: Column,
+    key: str = "doc_id",
+    share: float | None = None,
+    seed: int = 0,
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
     """Give every row the probability that brings the token shares to ``targets``, and draw.
 
@@ -87,6 +93,8 @@ def mix_to_targets(
     cell for each combination of named values, whatever the size of the data.
     ``share`` is the part of all tokens to draw; by default as many as possible
     while no row is drawn twice.  If a probability would exceed 1 it is 1.
+    ``counted_on`` is a stored table with the attributes and tokens of the same
+    rows, which saves counting them on ``df`` where they are costly to compute.
 
     Adds ``mix_tokens``, ``mix_weight`` (the factor on the row's tokens),
     ``mix_probability`` and ``mix_kept``, replacing columns of these names.
@@ -99,7 +107,7 @@ def mix_to_targets(
         for i, (c, goal) in enumerate(targets.items())
     ]
     # array_position gives 0 for values without a target; they take the last place.
-    counted = df.select(*place, F.coalesce(tokens, F.lit(0)).alias("n")).groupBy(*[f"c{i}" for i in range(len(place))]).agg(F.sum("n").alias("n")).collect()
+    counted = (df if counted_on is None else counted_on).select(*place, F.coalesce(tokens, F.lit(0)).alias("n")).groupBy(*[f"c{i}" for i in range(len(place))]).agg(F.sum("n").alias("n")).collect()
     counts = np.zeros([len(v) for v in named.values()])
     for row in counted:
         counts[tuple(row[f"c{i}"] - 1 for i in range(len(place)))] = row["n"] or 0
