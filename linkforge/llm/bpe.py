@@ -80,7 +80,8 @@ class BytePairCodec:
         keys = np.array([i * size + j for i, j in self.merges], np.int64)
         order = np.argsort(keys)
         self.pair_keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self.pair_ranks = np.append(np.array([r for r, _ in self.merges.values()], np.int64)[order], NEVER)
+        ranks, made = np.array(list(self.merges.values()), np.int64).reshape(-1, 2).T
+        self.pair_ranks, self.pair_made = np.append(ranks[order], NEVER), np.append(made[order], 0)
         self.size = size
         # A token that merging would not produce from its own bytes, or that has
         # more than one derivation, is never proposed.
@@ -174,6 +175,30 @@ class BytePairCodec:
                 heapq.heappush(queue, (m[0], before[i], ids[before[i]], made, m[1]))
         return [i for i in ids if i >= 0]
 
+    def merge_all(self, words: list[bytes]) -> list[list[int]]:
+        """The same for many words at once: each round joins the first pair of every word that can still merge."""
+        ids = np.array(self.byte_id, np.int64)[np.frombuffer(b"".join(words), np.uint8)]
+        owner = np.repeat(np.arange(len(words)), list(map(len, words)))
+        done = [(owner[:0], ids[:0])]
+        while len(ids):
+            key = np.append(ids[:-1] * self.size + ids[1:], -1)
+            at = np.searchsorted(self.pair_keys, key)
+            inside = np.append(owner[1:] == owner[:-1], False)
+            rank = np.where(inside & (self.pair_keys[at] == key), self.pair_ranks[at], NEVER)
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(ids))))
+            live = lowest < NEVER
+            done.append((owner[~live], ids[~live]))
+            hit = np.flatnonzero(live & (rank == lowest))
+            hit = hit[np.diff(owner[hit], prepend=-1) > 0]
+            ids[hit] = self.pair_made[at[hit]]
+            live[hit + 1] = False
+            ids, owner = ids[live], owner[live]
+        owner, ids = (np.concatenate(d) for d in zip(*done, strict=True))
+        ids = ids[np.argsort(owner, kind="stable")].tolist()
+        ends = np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
     def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
         """Encode words of the split pattern: propose, test all pairs at once, merge what fails."""
         raw = [w.encode("utf-8", "surrogatepass") for w in words]
@@ -183,7 +208,11 @@ class BytePairCodec:
         owner = np.repeat(np.arange(len(cuts)), lengths)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         bad = inner[~self.compatible(flat[inner], flat[inner + 1])]
-        for i in np.unique(owner[bad]).tolist():
+        failing = np.unique(owner[bad]).tolist()
+        together = [i for i in failing if len(raw[i]) <= 100] if len(failing) > 20 else []
+        for i, ids in zip(together, self.merge_all([raw[i] for i in together]), strict=True):
+            cuts[i] = ids
+        for i in set(failing).difference(together):
             cuts[i] = self.merge(raw[i])
         return list(map(tuple, cuts))
 
@@ -198,6 +227,32 @@ class BytePairCodec:
         self.words.update(zip(new, self.encode_words(new), strict=True))
         return list(chain.from_iterable(map(self.words.__getitem__, words)))
 
+    def learn_pieces(self, new: set[str]) -> None:
+        """Encode what stands between two blanks, for reuse.
+
+        A piece that is empty or has white space at an end depends on its neighbours and gets None.
+        """
+        whole = {
+            p: [" " + p] if p.isascii() and p.isalpha() else WORD.findall(" " + p)
+            for p in new
+            if p and not p[0].isspace() and not p[-1].isspace()
+        }
+        words = list(dict.fromkeys(chain.from_iterable(whole.values())))
+        made = dict(zip(words, self.encode_words(words), strict=True)) if words else {}
+        for p in new:
+            self.pieces[p] = tuple(chain.from_iterable(map(made.__getitem__, whole[p]))) if p in whole else None
+
+    def learn_texts(self, texts: pa.Array) -> None:
+        """Encode the new pieces of many texts together; long texts bring their own along later."""
+        if len(self.pieces) > CACHE_ENTRIES:
+            self.pieces.clear()
+        found: set[str] = set()
+        for value in texts:
+            text = value.as_py()
+            if text and len(text) < SEGMENT_CHARS // 16:
+                found.update(text.split(" "))
+        self.learn_pieces(found.difference(self.pieces))
+
     def encode_segment(self, text: str) -> list[int]:
         """Encode one segment; blanks between words cut it into pieces that are kept for reuse."""
         if self.special_split and self.special_split.search(text):
@@ -210,12 +265,7 @@ class BytePairCodec:
             if len(pieces) > CACHE_ENTRIES:
                 pieces.clear()
                 new = set(rest)
-            # A piece that is empty or has white space at an end depends on its neighbours.
-            whole = {p: WORD.findall(" " + p) for p in new if p and not p[0].isspace() and not p[-1].isspace()}
-            made = dict.fromkeys(chain.from_iterable(whole.values()))
-            made = dict(zip(made, self.encode_words(list(made)), strict=True)) if made else {}
-            for p in new:
-                pieces[p] = tuple(chain.from_iterable(made[w] for w in whole[p])) if p in whole else None
+            self.learn_pieces(new)
         found = list(map(pieces.__getitem__, rest))
         if None in found or not first or first[-1].isspace():
             return self.encode_plain(text)
@@ -293,7 +343,12 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", ids: str =
     Null and empty texts give an empty array.  A column that already has the
     name ``ids`` is replaced; all other columns and repeated rows stay.
     """
-    return _with_columns(df, text, vocabulary, {ids: "array<int>"}, lambda c, col: [pa.array([c.encode(t.as_py()) for t in col], pa.list_(pa.int32()))])
+
+    def encode(c: BytePairCodec, col: pa.Array) -> list[pa.Array]:
+        c.learn_texts(col)
+        return [pa.array([c.encode(t.as_py()) for t in col], pa.list_(pa.int32()))]
+
+    return _with_columns(df, text, vocabulary, {ids: "array<int>"}, encode)
 
 
 def decode_ids(df: DataFrame, vocabulary: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -310,6 +365,7 @@ def round_trip_digests(df: DataFrame, vocabulary: str, text: str = "text") -> Da
     """
 
     def digest(c: BytePairCodec, col: pa.Array) -> list[pa.Array]:
+        c.learn_texts(col)
         rows = [c.digests(t.as_py()) for t in col]
         return [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
 

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 #: Letters that a character may stand for in disguised spelling.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l"}
 SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:[ ._*-]{1,2}(?:[^\W_]|[@$!|+])){2,}(?!\S)")
+#: Cheap to find, and in every match of SPACED.
+SPACED_START = re.compile(r"[ ._*-][^\W_][ ._*-]|[ ._*-][@$!|+][ ._*-]")
 INNER = re.compile("[a-zà-ÿ].*[" + re.escape("".join(LOOKALIKES)) + "]|[" + re.escape("".join(LOOKALIKES)) + "].*[a-zà-ÿ]|(.)\\1\\1")
 EDGES = ".,;:?\"'()[]{}<>«»“”!…-_*~"
 STEMS = (4, 5, 6)
@@ -101,18 +103,27 @@ class SpellingModel:
             best = now
         return min((cost + self.bits[a, b, 0], path) for (a, b), (cost, path) in best.items())[1]
 
-    def words(self, text: str | None) -> set[str]:
-        """The different words of a text, lower-cased and with disguises removed."""
+    def tokens(self, text: str | None) -> set[str]:
+        """The different words of a text as written, lower-cased; spelled-out words are added in one piece."""
         text = (text or "").lower()
         tokens = set(text.split())
-        if sum(len(t) == 1 for t in tokens) > 1 or any(len(t) < 12 and t[1:2] in "._*-" for t in tokens):
+        if SPACED_START.search(text):
             joined = {re.sub(r"[ ._*-]", "", m[0]) for m in SPACED.finditer(text)}
             tokens |= joined | {j[1:] for j in joined}  # the first letter may be a word of its own
+        return tokens
+
+    def read(self, token: str) -> str:
+        """A word with its disguise removed."""
+        bare = token.strip(EDGES)
+        return self.restore(bare).strip(EDGES) if len(bare) < 40 and INNER.search(token if len(token) < 40 else "") else bare
+
+    def words(self, text: str | None) -> set[str]:
+        """The different words of a text, lower-cased and with disguises removed."""
+        tokens = self.tokens(text)
         if len(self.known) > CACHE_ENTRIES:
             self.known.clear()
         for token in tokens.difference(self.known):
-            bare = token.strip(EDGES)
-            self.known[token] = self.restore(bare).strip(EDGES) if len(bare) < 40 and INNER.search(token if len(token) < 40 else "") else bare
+            self.known[token] = self.read(token)
         return set(map(self.known.__getitem__, tokens))
 
 
@@ -128,15 +139,21 @@ class ToxicityModel:
     spelling: SpellingModel
     weights: dict[str, float]
     bias: float
-    heavy: dict[str, frozenset[str]] = field(default_factory=dict)
+    seen: set[str] = field(default_factory=set)
+    telling: dict[str, frozenset[str]] = field(default_factory=dict)
 
     def features(self, text: str | None) -> set[str]:
-        words = self.spelling.words(text)
-        if len(self.heavy) > CACHE_ENTRIES:
-            self.heavy.clear()
-        for w in words.difference(self.heavy):
-            self.heavy[w] = frozenset(s for s in stems(w) if s in self.weights)
-        return set().union(*map(self.heavy.__getitem__, words))
+        """The stems with a weight among the restored words of a text."""
+        tokens = self.spelling.tokens(text)
+        if len(self.seen) > CACHE_ENTRIES:
+            self.seen.clear()
+            self.telling.clear()
+        new = tokens.difference(self.seen)
+        self.seen |= new
+        for token in new:
+            if found := stems(self.spelling.read(token)) & self.weights.keys():
+                self.telling[token] = frozenset(found)
+        return set().union(*map(self.telling.__getitem__, tokens & self.telling.keys()))
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic."""
