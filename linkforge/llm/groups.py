@@ -19,7 +19,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
 
     def smallest(edges: DataFrame) -> DataFrame:
-        return materialize(edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "smallest")
+        return edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
 
     def ordered(edges: DataFrame) -> DataFrame:
         return edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
@@ -28,15 +28,13 @@ def connected_groups(links: DataFrame) -> DataFrame:
     mark = None
     while True:
         both = edges.union(edges.select("v", "u"))
-        low = smallest(both)
         # Only nodes with a smaller neighbour pass links on; the centre of a star keeps its own.
-        moved = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        moved = both.where("v > u").join(smallest(both), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         large = materialize(ordered(moved), "links")
-        release(low)
         low = smallest(large)
         moved = large.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(low.select("u", F.col("m").alias("v")))
         small = materialize(ordered(moved), "links")
-        for done in (low, large, edges):
+        for done in (large, edges):
             release(done)
         edges = small
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
