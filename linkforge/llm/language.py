@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 ORDER = 3
 BLOCK = 1 << 20
+#: Contexts compiled at once.
+CONTEXTS = 1000
 
 
 @dataclass
@@ -79,52 +81,55 @@ def count_strings(labelled: DataFrame, text: str, lang: str) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def compile_model(counts: list[tuple[str, int, int]], max_cells: int = 1 << 24) -> ContextModel | None:
-    """Turn string counts into the frozen table; the rarest contexts go if it would exceed ``max_cells``."""
-    if not counts:
+def compile_model(counts: pa.Table, max_cells: int = 1 << 24) -> ContextModel | None:
+    """Turn string counts ``(lang, gram, n)`` into the frozen table; the rarest contexts go if it would exceed ``max_cells``."""
+    if not counts.num_rows:
         return None
-    languages = sorted({c[0] for c in counts})
-    number = {name: i for i, name in enumerate(languages)}
-    lang = np.array([number[c[0]] for c in counts])
-    gram = np.array([c[1] for c in counts], np.int64)
-    n = np.array([c[2] for c in counts], np.float64)
-    parts = np.stack([gram >> 24, gram >> 16 & 255, gram >> 8 & 255, gram & 255])
-    known = np.unique(parts)
+    names = counts["lang"].combine_chunks().dictionary_encode()
+    found = names.dictionary.to_pylist()
+    languages = sorted(found)
+    lang = np.array([languages.index(name) for name in found])[np.asarray(names.indices)]
+    gram, n = np.asarray(counts["gram"]), np.asarray(counts["n"])
+    parts = [(gram >> shift & 255).astype(np.int64) for shift in (24, 16, 8, 0)]
+    known = np.unique(np.concatenate([np.unique(p) for p in parts]))
     symbol = np.zeros(256, np.int64)
     symbol[known] = np.arange(1, len(known) + 1)
     size, width = len(known) + 1, len(languages)
-    a, b, c, s = symbol[parts]
+    a, b, c, s = (symbol[p] for p in parts)
+    bytes_of = np.ones((size, 1))  # how many bytes a symbol stands for
+    bytes_of[0] = 256 - len(known)
 
-    longest = np.zeros(size**ORDER, np.int64)
-    shape = (size, size, size)
     row_of = np.zeros(1, np.int64)  # context code of the order below -> row
-    chances = np.full((1, size, width), 1 / 256)
-    tables: list[np.ndarray] = []
+    most = max(1, max_cells // (size * width))
+    chances = np.empty((most, size, width), np.float32)
     first = 0
     for order, code in enumerate((np.zeros_like(a), c, b * size + c, (a * size + b) * size + c)):
         contexts, which = np.unique(code, return_inverse=True)
-        room = max(1, max_cells // (size * width)) - first
+        room = most - first
         if len(contexts) > room:
-            kept = np.sort(np.argsort(-np.bincount(which, n), kind="stable")[: max(room, 0)])
+            kept = np.sort(np.argsort(-np.bincount(which, n), kind="stable")[:room])
             place = np.full(len(contexts), -1)
             place[kept] = np.arange(len(kept))
             contexts, which = contexts[kept], place[which]
-        inside = which >= 0
-        seen = np.zeros((len(contexts), size, width))
-        np.add.at(seen, (which[inside], s[inside], lang[inside]), n[inside])
-        below = chances[row_of[contexts % size ** max(order - 1, 0)]] if order else np.full((1, size, width), 1 / 256)
-        total, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-        left = np.maximum(1 - (below * (seen > 0)).sum(axis=1, keepdims=True), 1e-9)
-        escaped = below * kinds / np.maximum(total + kinds, 1) / left
-        now = np.where(total == 0, below, np.where(seen > 0, seen / np.maximum(total + kinds, 1), escaped))
-        tables.append(now)
+        by_context = np.argsort(which, kind="stable")
+        for start in range(0, len(contexts), CONTEXTS):
+            part = contexts[start : start + CONTEXTS]
+            rows = by_context[slice(*np.searchsorted(which, [start, start + len(part)], sorter=by_context))]
+            seen = np.zeros((len(part), size, width))
+            np.add.at(seen, (which[rows] - start, s[rows], lang[rows]), n[rows])
+            below = chances[row_of[part % size ** (order - 1)]].astype(np.float64) if order else np.full((1, size, width), 1 / 256)
+            total, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
+            left = np.maximum((below * (seen == 0) * bytes_of).sum(axis=1, keepdims=True), 1e-30)
+            escaped = below * kinds / np.maximum(total + kinds, 1) / left
+            now = np.where(total == 0, below, np.where(seen > 0, seen / np.maximum(total + kinds, 1), escaped))
+            chances[first + start : first + start + len(part)] = now
         # Contexts that this order does not know keep the row of the order below.
-        rows = row_of[np.arange(size**order) % size ** max(order - 1, 0)]
-        rows[contexts] = first + np.arange(len(contexts))
-        row_of, first = rows, first + len(contexts)
-        chances = np.concatenate(tables)
-    longest = row_of.reshape(shape).ravel()
-    return ContextModel(languages, symbol, longest.astype(np.int32), (-np.log2(chances)).astype(np.float32).reshape(-1, width))
+        longest = row_of[np.arange(size**order) % size ** max(order - 1, 0)]
+        longest[contexts] = first + np.arange(len(contexts))
+        row_of, first = longest, first + len(contexts)
+    bits = chances[:first]
+    np.negative(np.log2(bits, out=bits), out=bits)
+    return ContextModel(languages, symbol, row_of.astype(np.int32), bits.reshape(-1, width))
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", rows_per_language: int = 5000) -> ContextModel | None:
@@ -140,7 +145,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
         return None
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, rows_per_language / n))])
     picked = rows.where(F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(1_000_000)) < share[F.col(f"`{lang}`")] * 1_000_000)
-    return compile_model([tuple(r) for r in count_strings(picked, text, lang).collect()])
+    return compile_model(count_strings(picked, text, lang).toArrow())
 
 
 def has_letter(text: Column) -> Column:
