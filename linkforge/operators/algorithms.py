@@ -46,15 +46,41 @@ def index_graph(adjacency: DataFrame) -> IndexedGraph:
         .join(nodes.select(F.col("node").alias("dst"), F.col("id").alias("d")), "dst")
         .select(F.col("s").alias("src"), F.col("d").alias("dst"), F.col("n").cast("bigint").alias("n"))
     )
-    parts = max(int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    edges = reliable_checkpoint(edges.repartition(parts, "src"))
-    return IndexedGraph(nodes, edges, num_nodes)
+    return IndexedGraph(nodes, kept_by(edges, "src"), num_nodes)
+
+
+def kept_by(edges: DataFrame, key: str) -> DataFrame:
+    """Store edges partitioned by the column that every round joins them on, so they are never shuffled again.
+
+    A checkpoint forgets its partitioning if adaptive execution made it, so that
+    is off while the finished edges are dealt out.
+    """
+    conf, stored = edges.sparkSession.conf, materialize(edges, "edges")
+    adaptive, parts = conf.get("spark.sql.adaptive.enabled"), max(int(conf.get("spark.sql.shuffle.partitions")), 1)
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        kept = reliable_checkpoint(stored.repartition(parts, key))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+    release(stored)
+    return kept
 
 
 def _with_text(state: DataFrame, graph: IndexedGraph, id_col: str = "id") -> DataFrame:
     return state.join(graph.nodes.withColumnRenamed("id", id_col), id_col)
 
 
+def _named_components(found: DataFrame, graph: IndexedGraph) -> DataFrame:
+    """``(node, component, size)`` from ``(id, label)``.
+
+    Sizes and names are stored first, one row per component, so the members of
+    a giant component meet them in a single join that adaptive execution can split.
+    """
+    sizes = found.groupBy("label").agg(F.count("*").cast("bigint").alias("size"))
+    names = graph.nodes.select(F.col("id").alias("label"), F.col("node").alias("component"))
+    return _with_text(found.join(materialize(sizes.join(names, "label"), "components"), "label"), graph).select("node", "component", "size")
+
+
 def _undirected(graph: IndexedGraph) -> DataFrame:
     """Both directions of every simple undirected edge: ``(u, v)`` with ``u != v``, distinct."""
     e = graph.edges.where(F.col("src") != F.col("dst"))
@@ -85,9 +111,7 @@ def pagerank(
     if m == 0:
         return graph.nodes.select("id", F.lit(0.0).alias("rank")).limit(0)
     out_w = graph.edges.groupBy("src").agg(F.sum("n").alias("L"))
-    w_edges = materialize(
-        graph.edges.join(out_w, "src").select("src", "dst", (F.col("n") / F.col("L")).alias("w"))
-    )
+    w_edges = kept_by(graph.edges.join(out_w, "src").select("src", "dst", (F.col("n") / F.col("L")).alias("w")), "src")
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     init = F.lit(1.0 / m) if seed_id is None else F.when(F.col("id") == seed_id, 1.0).otherwise(0.0)
     state = materialize(
@@ -151,7 +175,7 @@ def connected_components(graph: IndexedGraph) -> DataFrame:
     label's node, which halves label chains and keeps the number of rounds
     close to the logarithm of the component diameter.
     """
-    und = materialize(_undirected(graph))
+    und = kept_by(_undirected(graph), "v")
     labels = materialize(graph.nodes.select("id", F.col("id").alias("label")))
     stored = labels
     while True:
@@ -169,9 +193,7 @@ def connected_components(graph: IndexedGraph) -> DataFrame:
         labels = nxt.select("id", "label")
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count("*").cast("bigint").alias("size"))
-    names = graph.nodes.select(F.col("id").alias("label"), F.col("node").alias("component"))
-    return _with_text(labels.join(sizes, "label").join(names, "label"), graph).select("node", "component", "size")
+    return _named_components(labels, graph)
 
 
 def strongly_connected_components(graph: IndexedGraph) -> DataFrame:
@@ -257,9 +279,7 @@ def strongly_connected_components(graph: IndexedGraph) -> DataFrame:
         edges = swap(edges, materialize(inside(edges, active)))
     if found is None:
         return graph.nodes.select("node", F.col("node").alias("component"), F.lit(0).cast("bigint").alias("size")).limit(0)
-    sizes = found.groupBy("comp").agg(F.count("*").cast("bigint").alias("size"))
-    names = graph.nodes.select(F.col("id").alias("comp"), F.col("node").alias("component"))
-    return _with_text(found.join(sizes, "comp").join(names, "comp"), graph).select("node", "component", "size")
+    return _named_components(found.select("id", F.col("comp").alias("label")), graph)
 
 
 # Traversal and scores ---------------------------------------------------------------------------
@@ -299,6 +319,7 @@ def hits(graph: IndexedGraph, rounds: int = 50) -> DataFrame:
     exactly as in the round-by-round definition.
     """
     edges = graph.edges.select("src", "dst")
+    backward = kept_by(edges, "dst")
     ids = graph.nodes.select("id")
     state = materialize(ids.select("id", F.lit(1.0).alias("hub"), F.lit(0.0).alias("auth")))
     def scaled(df: DataFrame, col: str, name: str) -> DataFrame:
@@ -315,7 +336,7 @@ def hits(graph: IndexedGraph, rounds: int = 50) -> DataFrame:
         auth = materialize(ids.join(a_raw, "id", "left").select("id", F.coalesce("auth", F.lit(0.0)).alias("auth")), "hits-a")
         if scale_now:
             auth = scaled(auth, "auth", "hits-a")
-        h_raw = edges.join(auth.select(F.col("id").alias("dst"), "auth"), "dst").groupBy(F.col("src").alias("id")).agg(
+        h_raw = backward.join(auth.select(F.col("id").alias("dst"), "auth"), "dst").groupBy(F.col("src").alias("id")).agg(
             F.sum("auth").alias("hub")
         )
         hub = ids.join(h_raw, "id", "left").select("id", F.coalesce("hub", F.lit(0.0)).alias("hub"))
@@ -337,7 +358,7 @@ def core_numbers(graph: IndexedGraph) -> DataFrame:
     number.  Per node, neighbour estimates are counted per value, capped at the
     node's own estimate, so no neighbour list is ever gathered into one row.
     """
-    und = materialize(_undirected(graph))
+    und = kept_by(_undirected(graph), "v")
     deg = und.groupBy(F.col("u").alias("id")).agg(F.count("*").alias("degree"))
     est = materialize(deg.select("id", "degree", F.col("degree").alias("k")))
     stored_est = est
@@ -373,7 +394,7 @@ def label_propagation(graph: IndexedGraph, rounds: int = 10) -> DataFrame:
     ties to the smallest label; labels are node ids, so the smallest id is the
     smallest text.
     """
-    und = materialize(_undirected(graph))
+    und = kept_by(_undirected(graph), "v")
     labels = materialize(graph.nodes.select("id", F.col("id").alias("label")))
     for _ in range(rounds):
         counts = (

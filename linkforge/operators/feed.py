@@ -23,6 +23,7 @@ from linkforge.functions.links import distinct_link_targets
 from linkforge.functions.text import is_project_page, normalize_title, xml_trim
 from linkforge.functions.xml import page_text, raw_title
 from linkforge.operators.scan import gap_free_index
+from linkforge.session import materialize
 
 EVENT_COLS = ["event_id", "wiki", "page_id", "rev_id", "event_time", "payload"]
 
@@ -133,7 +134,8 @@ def link_changes(valid: DataFrame) -> DataFrame:
     revs = with_targets(valid).select(
         "event_id", "wiki", "page_id", "rev_id", "event_time", F.col("links").alias("targets")
     )
-    numbered = gap_free_index(revs, ["wiki", "page_id", "event_time", "rev_id", "event_id"], "n")
+    # Range partitioning samples its input first; stored targets keep that from parsing every payload twice.
+    numbered = gap_free_index(materialize(revs, "revisions"), ["wiki", "page_id", "event_time", "rev_id", "event_id"], "n")
     prev = numbered.select(
         (F.col("n") + 1).alias("n"),
         F.col("wiki").alias("p_wiki"),

@@ -24,6 +24,7 @@ from linkforge.operators.links import (
 from linkforge.operators.matrix import assign_index, transition_entries, transition_rows
 from linkforge.operators.pages import extract_pages, parse_records
 from linkforge.plans.tables import table
+from linkforge.session import materialize
 from linkforge.sinks.text import write_adjacency, write_indexed, write_matrix_rows, write_offsets
 from linkforge.sources.dump import scan_file_stats, scan_records
 
@@ -87,6 +88,8 @@ def dump_transition_matrix(spark: SparkSession, folder: str, out_dir: str | None
     grouped by target are written under it.
     """
     adjacency = link_graph_of(spark, folder)
+    if out_dir:
+        adjacency = materialize(adjacency, "adjacency")
     indexed = assign_index(adjacency.select("title", "links"))
     cells = indexed.select(
         F.explode("links").alias("dst"),
@@ -105,9 +108,10 @@ def dump_transition_matrix(spark: SparkSession, folder: str, out_dir: str | None
 def dump_scan_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per dump file: chunks, bytes, complete records, cut-off flag, pages kept by the title filter."""
     chunks = table(spark, folder, "dump_chunks")
-    records = scan_records(chunks)
-    stats = scan_file_stats(chunks, records)
-    kept = extract_pages(records).groupBy("file").agg(F.count("*").alias("kept_pages"))
+    # Titles only, stored, so the records are assembled and parsed once.
+    titles = materialize(parse_records(scan_records(chunks)).select("file", "raw_title"), "titles")
+    stats = scan_file_stats(chunks, titles)
+    kept = titles.where(~is_project_page(F.col("raw_title"))).groupBy("file").agg(F.count("*").alias("kept_pages"))
     return stats.join(kept, "file", "left").select(
         "file", "chunks", "bytes", "records", "cut_off", F.coalesce("kept_pages", F.lit(0)).cast("bigint").alias("kept_pages")
     )
@@ -154,11 +158,16 @@ def namespace_page_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def linked_pages_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page record with its distinct targets, stored without the text so that jobs can read it repeatedly."""
+    return materialize(record_link_lists(pages_of(spark, folder)).select("file", "record_no", "title", "targets"), "pages")
+
+
 def dump_dead_links(spark: SparkSession, folder: str) -> DataFrame:
     """Targets matching no page title of the dump, with their linking titles and edge rows."""
-    pages = pages_of(spark, folder)
+    pages = linked_pages_of(spark, folder)
     titles = pages.select(F.col("title").alias("dst")).distinct()
-    edges = page_link_targets(pages)
+    edges = pages.select(F.col("title").alias("src"), F.explode("targets").alias("dst"))
     per_src = edges.groupBy("dst", "src").agg(F.count("*").alias("n"))
     return (
         per_src.groupBy("dst")
@@ -169,8 +178,8 @@ def dump_dead_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages no other page links to, with their record count and distinct out-links."""
-    pages = pages_of(spark, folder)
-    edges = page_link_targets(pages).select("src", "dst").distinct()
+    pages = linked_pages_of(spark, folder)
+    edges = pages.select(F.col("title").alias("src"), F.explode("targets").alias("dst")).distinct()
     adopted = edges.where(F.col("dst") != F.col("src")).select(F.col("dst").alias("title")).distinct()
     out_links = edges.groupBy(F.col("src").alias("title")).agg(F.count("*").alias("out_links"))
     records = pages.groupBy("title").agg(F.count("*").cast("bigint").alias("records"))

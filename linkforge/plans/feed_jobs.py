@@ -15,7 +15,7 @@ from linkforge.operators.algorithms import index_graph, pagerank_by_node
 from linkforge.operators.graph import build_adjacency
 from linkforge.plans.dump_jobs import edges_of
 from linkforge.plans.tables import table
-from linkforge.session import work_path
+from linkforge.session import materialize, work_path
 from linkforge.streaming import feed_streams as FS
 from linkforge.streaming.log_table import append_batch, read_latest
 
@@ -111,7 +111,7 @@ def feed_current_in_degree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_current_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    current = current_links_of(spark, folder).select("title", "links")
+    current = materialize(current_links_of(spark, folder).select("title", "links"), "current")
     return pagerank_by_node(index_graph(current))
 
 

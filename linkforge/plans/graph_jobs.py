@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkforge.operators import algorithms as A
 from linkforge.plans.dump_jobs import link_graph_of
 from linkforge.plans.stored_graph import adjacency_of
+from linkforge.session import materialize
 
 SEED_PAGE = "Main_Page"
 
@@ -26,7 +27,7 @@ def pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank straight from the dump, over the transition matrix of its link graph."""
-    return A.pagerank_by_node(A.index_graph(link_graph_of(spark, folder).select("title", "links")))
+    return A.pagerank_by_node(A.index_graph(materialize(link_graph_of(spark, folder).select("title", "links"), "adjacency")))
 
 
 def dump_top_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

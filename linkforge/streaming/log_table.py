@@ -47,7 +47,8 @@ def _committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
 def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows, unless that batch already committed."""
     spark = df.sparkSession
-    if batch_id in _committed_attempts(spark, table):
+    fs, attempts = _fs(spark, f"{table.rstrip('/')}/batch_id={batch_id}/*/_SUCCESS")
+    if fs.globStatus(attempts):  # looks at this batch's folder only
         return
     df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 

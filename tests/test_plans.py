@@ -29,3 +29,21 @@ def test_stage_b_has_no_single_reducer(spark, sf001):
     plan = _plan(S.adjacency_matrix_index(spark, sf001))
     assert "SinglePartition" not in plan
     assert "EvalPython" not in plan
+
+
+def test_pagerank_edges_are_not_shuffled_again(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from linkforge.operators import algorithms as A
+
+    graph = A.index_graph(S.adjacency_read(spark, sf001))
+    edges = A.kept_by(graph.edges, "src")
+    ranks = graph.nodes.select(F.col("id").alias("src"), F.lit(1.0).alias("rank"))
+    joined = edges.hint("merge").join(ranks, "src")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_jobs_that_use_pages_twice_parse_them_once(spark, sf001):
+    for job in (D.dump_dead_links, D.orphan_pages, D.dump_scan_report):
+        assert "from_xml" not in _plan(job(spark, sf001))  # the stored table was parsed before
