@@ -15,7 +15,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     group is a star around its smallest id: first every larger neighbour of a
     node moves to the node's smallest neighbour, then every smaller one does.
     All state stays in tables of the shared checkpoint folder; only a row count
-    and a checksum reach the driver.  Ids without a link are not returned.
+    reaches the driver.  Ids without a link are not returned.
     """
 
     def smallest(edges: DataFrame) -> DataFrame:
@@ -24,9 +24,13 @@ def connected_groups(links: DataFrame) -> DataFrame:
     def ordered(edges: DataFrame) -> DataFrame:
         return edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
+    def settled(edges: DataFrame) -> bool:
+        """Whether every node hangs on one centre, and no centre on another node."""
+        ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("v", F.lit(0), F.lit(1)))
+        return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up + down > 1").count() == 0
+
     edges = materialize(ordered(links.select(F.col("a").alias("u"), F.col("b").alias("v"))), "links")
-    mark = None
-    while True:
+    while not settled(edges):
         both = edges.union(edges.select("v", "u"))
         # Only nodes with a smaller neighbour pass links on; the centre of a star keeps its own.
         moved = both.where("v > u").join(smallest(both), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -37,8 +41,4 @@ def connected_groups(links: DataFrame) -> DataFrame:
         for done in (large, edges):
             release(done)
         edges = small
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == mark:
-            break
-        mark = now
     return edges.select(F.col("u").alias("id"), F.col("v").alias("label")).union(edges.select("v", "v").distinct())
