@@ -60,6 +60,13 @@ def cut_target(cand: Column) -> Column:
     return F.regexp_replace(F.substring(rest, 1, end - 1), WHITESPACE_CLASS, "_")
 
 
+def link_wording(cand: Column) -> Column:
+    """The text a candidate shows: what follows its first pipe, or else its opening brackets, up to the closing one."""
+    pipe = F.instr(cand, "|")
+    start = F.when(pipe > 0, pipe).otherwise(_offset(cand)) + 1
+    return F.substr(cand, start, F.length(cand) - start)
+
+
 def rejection_reason(cand: Column) -> Column:
     """The first rule a candidate fails, or ``'accepted'``."""
     off = _offset(cand)

@@ -20,11 +20,6 @@ PARSE_OPTIONS = {
 }
 
 
-def parse_page(record: Column) -> Column:
-    """Struct ``(title, text, revision)`` of one ``<page>`` document."""
-    return F.from_xml(record, PAGE_SCHEMA, PARSE_OPTIONS)
-
-
 def page_text(parsed: Column) -> Column:
     """Text of the page's own text child and of each revision's, joined by a line break."""
     own = F.coalesce(parsed.getField("text"), F.array().cast("array<string>"))

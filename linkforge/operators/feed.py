@@ -131,9 +131,12 @@ def link_changes(valid: DataFrame) -> DataFrame:
     A window per page would put the busiest page's whole history in one task;
     this equi-join on the number spreads it over all tasks.
     """
-    revs = with_targets(valid).select(
-        "event_id", "wiki", "page_id", "rev_id", "event_time", F.col("links").alias("targets")
-    )
+    return changes_between(with_targets(valid))
+
+
+def changes_between(revisions: DataFrame) -> DataFrame:
+    """:func:`link_changes` for revisions whose targets are already in ``links``."""
+    revs = revisions.select("event_id", "wiki", "page_id", "rev_id", "event_time", F.col("links").alias("targets"))
     # Range partitioning samples its input first; stored targets keep that from parsing every payload twice.
     numbered = gap_free_index(materialize(revs, "revisions"), ["wiki", "page_id", "event_time", "rev_id", "event_id"], "n")
     prev = numbered.select(
@@ -152,6 +155,26 @@ def link_changes(valid: DataFrame) -> DataFrame:
     )
 
 
+def link_history(valid: DataFrame) -> DataFrame:
+    """The unbroken periods in which each page carried each target: ``wiki, page_id, dst, valid_from, valid_to``.
+
+    Of revisions saved at the same moment only the last one counts.  A target's
+    additions and removals alternate, so a period runs from an addition to the
+    next change.  That is found by number, as in :func:`link_changes`.
+    """
+    page = ["wiki", "page_id"]
+    last = with_targets(valid).groupBy(*page, "event_time").agg(F.max(F.struct("rev_id", "event_id", "links")).alias("m"))
+    changes = materialize(changes_between(last.select(*page, "event_time", "m.*")), "changes")
+    one = changes.select(*page, "event_time", F.explode("added").alias("dst"), F.lit(True).alias("starts")).union(
+        changes.select(*page, "event_time", F.explode("removed"), F.lit(False))
+    )
+    numbered = gap_free_index(one, [*page, "dst", "event_time"], "n")
+    after = numbered.where("not starts").select((F.col("n") - 1).alias("n"), F.struct(*page, "dst").alias("of"), F.col("event_time").alias("end"))
+    return numbered.where("starts").join(after, "n", "left").select(
+        *page, "dst", F.col("event_time").alias("valid_from"), F.when(F.col("of") == F.struct(*page, "dst"), F.col("end")).alias("valid_to")
+    )
+
+
 def daily_link_churn(changes: DataFrame) -> DataFrame:
     """Per wiki and UTC day of event time: revisions, distinct pages, links added and removed."""
     return changes.groupBy("wiki", utc_day("event_time").alias("day")).agg(

@@ -20,11 +20,6 @@ def count_pages(adjacency: DataFrame) -> DataFrame:
     return adjacency.agg(F.count("*").cast("bigint").alias("n_pages"))
 
 
-def attach_page_count(df: DataFrame, page_count: DataFrame) -> DataFrame:
-    """Add ``n_pages`` to every row, as a scalar subquery over the one-row count."""
-    return df.withColumn("n_pages", page_count.select("n_pages").scalar())
-
-
 def assign_index(adjacency: DataFrame) -> DataFrame:
     """Index the rows 0..N-1 by title bytes, then by the links text; add ``n_pages``.
 

@@ -2,8 +2,9 @@
 
 Stage A of the project turns dump files into the link graph; the other jobs
 here inspect the same records, pages and links from different angles.  Each
-job takes ``(spark, folder)`` where ``folder`` holds the input tables, and some
-take an output folder for their text output.
+job takes ``(spark, folder)`` where ``folder`` holds the input tables.  Jobs with
+text output take a folder for it; without one it goes to a fresh folder under
+the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -11,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkforge.functions.links import distinct_link_targets, is_redirect, link_targets
 from linkforge.functions.text import is_project_page, namespace_of, normalize_title
 from linkforge.operators.graph import build_adjacency
 from linkforge.operators.links import (
+    anchor_counts,
     candidate_table,
+    follow_redirects,
     page_link_targets,
     piped_link_table,
     record_link_lists,
@@ -24,7 +28,7 @@ from linkforge.operators.links import (
 from linkforge.operators.matrix import assign_index, transition_entries, transition_rows
 from linkforge.operators.pages import extract_pages, parse_records
 from linkforge.plans.tables import table
-from linkforge.session import materialize
+from linkforge.session import materialize, work_path
 from linkforge.sinks.text import write_adjacency, write_indexed, write_matrix_rows, write_offsets
 from linkforge.sources.dump import scan_file_stats, scan_records
 
@@ -51,10 +55,9 @@ def dump_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_offsets(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Records with the UTF-8 byte offset just after their end tag; optionally written as ``offset<TAB>record``."""
-    out = records_of(spark, folder).select("file", "end_offset", "record")
-    if out_dir:
-        write_offsets(out, out_dir)
+    """Records with the UTF-8 byte offset just after their end tag, also written as ``offset<TAB>record``."""
+    out = materialize(records_of(spark, folder).select("file", "end_offset", "record"), "records")
+    write_offsets(out, out_dir or work_path(spark, "offset-lines"))
     return out
 
 
@@ -74,22 +77,19 @@ def link_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dump_link_graph(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Stage A: the adjacency list of every page that has links; optionally written as text."""
-    adjacency = link_graph_of(spark, folder)
-    if out_dir:
-        write_adjacency(adjacency, out_dir)
+    """Stage A: the adjacency list of every page that has links, also written as text."""
+    adjacency = materialize(link_graph_of(spark, folder), "adjacency")
+    write_adjacency(adjacency, out_dir or work_path(spark, "adjacency-lines"))
     return adjacency
 
 
 def dump_transition_matrix(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Stages A to C end to end: link graph, gap-free title index, weighted matrix cells.
 
-    With ``out_dir`` the adjacency lines, the indexed lines and the matrix rows
-    grouped by target are written under it.
+    The adjacency lines, the indexed lines and the matrix rows grouped by target
+    are written as text.
     """
-    adjacency = link_graph_of(spark, folder)
-    if out_dir:
-        adjacency = materialize(adjacency, "adjacency")
+    adjacency = materialize(link_graph_of(spark, folder), "adjacency")
     indexed = assign_index(adjacency.select("title", "links"))
     cells = indexed.select(
         F.explode("links").alias("dst"),
@@ -97,11 +97,10 @@ def dump_transition_matrix(spark: SparkSession, folder: str, out_dir: str | None
         (F.lit(1.0) / F.size("links")).alias("weight"),
         "n_pages",
     )
-    if out_dir:
-        base = out_dir.rstrip("/")
-        write_adjacency(adjacency, f"{base}/adjacency")
-        write_indexed(indexed, f"{base}/indexed")
-        write_matrix_rows(transition_rows(transition_entries(indexed)), f"{base}/matrix")
+    base = (out_dir or work_path(spark, "matrix-lines")).rstrip("/")
+    write_adjacency(adjacency, f"{base}/adjacency")
+    write_indexed(indexed, f"{base}/indexed")
+    write_matrix_rows(transition_rows(transition_entries(indexed)), f"{base}/matrix")
     return cells.select("dst", "src_idx", "weight", "n_pages")
 
 
@@ -132,6 +131,34 @@ def redirect_map(spark: SparkSession, folder: str) -> DataFrame:
     return redirect_targets(pages_of(spark, folder))
 
 
+def resolved_link_graph(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The link graph a reader can walk: redirects followed to their article, links to missing pages dropped.
+
+    A title is a redirect if all its records are; it leads to the smallest of
+    their targets.  Links whose redirects run in a circle are dropped.  Also
+    written as adjacency lines.
+    """
+    text = F.col("text")
+    first_target = F.when(is_redirect(text), F.try_element_at(link_targets(text), F.lit(1)))
+    pages = pages_of(spark, folder).select("file", "record_no", "title", first_target.alias("to"), distinct_link_targets(text).alias("targets"))
+    pages = materialize(pages, "pages")
+    titles = materialize(pages.groupBy("title").agg(F.min("to").alias("to"), F.every(F.col("to").isNotNull()).alias("redirect")), "titles")
+    articles = titles.where("not redirect").select("title")
+    ends = follow_redirects(titles.where("redirect")).withColumnRenamed("title", "dst")
+    links = pages.join(articles, "title", "left_semi").select("file", "record_no", F.col("title").alias("src"), F.explode("targets").alias("dst"))
+    links = links.join(ends, "dst", "left").select("file", "record_no", "src", F.coalesce("to", "dst").alias("dst")).distinct()
+    adjacency = materialize(build_adjacency(links.join(articles.withColumnRenamed("title", "dst"), "dst", "left_semi")), "adjacency")
+    write_adjacency(adjacency, out_dir or work_path(spark, "adjacency-lines"))
+    return adjacency
+
+
+def anchor_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """For every text that links show, the targets it leads to, how often, on how many pages, and their share."""
+    counts = materialize(anchor_counts(pages_of(spark, folder)), "anchors")
+    totals = counts.groupBy("anchor").agg(F.sum("occurrences").alias("total"))
+    return counts.join(totals, "anchor").select("anchor", "dst", "occurrences", "pages", (F.col("occurrences") / F.col("total")).alias("share"))
+
+
 def title_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised titles shared by several records, with the raw titles behind them."""
     pages = pages_of(spark, folder)
@@ -192,7 +219,6 @@ def orphan_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_link_graph_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the dump chunk files of ``folder`` into a stored graph and return the merged adjacency."""
-    from linkforge.session import work_path
     from linkforge.streaming.dump_stream import run_incremental_link_graph, stored_link_graph
 
     store, ckpt = work_path(spark, "graph-store"), work_path(spark, "graph-ckpt")

@@ -14,6 +14,7 @@ from linkforge.operators import feed as FD
 from linkforge.operators.algorithms import index_graph, pagerank_by_node
 from linkforge.operators.graph import build_adjacency
 from linkforge.plans.dump_jobs import edges_of
+from linkforge.plans.graph_jobs import dump_pagerank
 from linkforge.plans.tables import table
 from linkforge.session import materialize, work_path
 from linkforge.streaming import feed_streams as FS
@@ -92,6 +93,11 @@ def feed_link_changes(spark: SparkSession, folder: str) -> DataFrame:
     return FD.link_changes(valid_of(spark, folder))
 
 
+def feed_link_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods during which each page carried each link, for graphs as of any moment."""
+    return FD.link_history(valid_of(spark, folder))
+
+
 def feed_daily_link_churn(spark: SparkSession, folder: str) -> DataFrame:
     return FD.daily_link_churn(FD.link_changes(valid_of(spark, folder)))
 
@@ -118,22 +124,29 @@ def feed_current_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 def dump_feed_merged_graph(spark: SparkSession, folder: str, store: str | None = None, version: int = 0) -> DataFrame:
     """Dump link graph with every title updated by the feed replaced by its latest revision's links.
 
-    With ``store`` the merged adjacency is upserted into the stored graph
-    table there as ``version``: every merged row, plus an empty row for each
-    updated title left without links, which readers treat as a deletion.
+    The merged adjacency is upserted as ``version`` into the stored graph table
+    ``store`` (by default a new one under the checkpoint folder): every merged
+    row, plus an empty row for each updated title left without links, which
+    readers treat as a deletion.
     """
-    updates = current_links_of(spark, folder)
+    updates = materialize(current_links_of(spark, folder), "current")
     updated_titles = updates.select(F.col("title").alias("src")).distinct()
     base = edges_of(spark, folder).select("src", "dst").join(updated_titles, "src", "left_anti")
     fresh = updates.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
-    merged = build_adjacency(base.unionByName(fresh))
-    if store:
-        emptied = updated_titles.select(F.col("src").alias("title")).join(merged.select("title"), "title", "left_anti")
-        tombstones = emptied.select("title", F.lit(0).cast("bigint").alias("out_degree"), F.array().cast("array<string>").alias("links"))
-        append_batch(merged.unionByName(tombstones), store, version)
+    merged = materialize(build_adjacency(base.unionByName(fresh)), "merged")
+    emptied = updated_titles.select(F.col("src").alias("title")).join(merged.select("title"), "title", "left_anti")
+    tombstones = emptied.select("title", F.lit(0).cast("bigint").alias("out_degree"), F.array().cast("array<string>").alias("links"))
+    append_batch(merged.unionByName(tombstones), store or work_path(spark, "graph-store"), version)
     return merged
 
 
+def feed_rank_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's PageRank in the dump's link graph before and after the feed is merged into it, and their ratio."""
+    before = dump_pagerank(spark, folder).withColumnRenamed("rank", "rank_before")
+    after = pagerank_by_node(index_graph(dump_feed_merged_graph(spark, folder).select("title", "links"))).withColumnRenamed("rank", "rank_after")
+    return before.join(after, "node", "full_outer").select("node", "rank_before", "rank_after", (F.col("rank_after") / F.col("rank_before")).alias("ratio"))
+
+
 def stored_graph(spark: SparkSession, store: str) -> DataFrame:
     """The stored graph table: per title, the row of its newest version; deleted titles left out."""
     latest = read_latest(spark, store, GRAPH_SCHEMA, ["title"])

@@ -9,6 +9,7 @@ from linkforge.operators.graph import build_adjacency
 from linkforge.operators.links import page_link_targets
 from linkforge.operators.pages import extract_pages
 from linkforge.plans.tables import table
+from linkforge.session import materialize, work_path
 from linkforge.sinks.text import write_adjacency
 
 
@@ -35,9 +36,8 @@ def page_files_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_files_link_graph(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Stage A over one-page files: one adjacency row per title with links; optionally written as text."""
+    """Stage A over one-page files: one adjacency row per title with links, also written as text."""
     edges = page_link_targets(pages_of_files(table(spark, folder, "page_files")), keys=("file",))
-    adjacency = build_adjacency(edges)
-    if out_dir:
-        write_adjacency(adjacency, out_dir)
+    adjacency = materialize(build_adjacency(edges), "adjacency")
+    write_adjacency(adjacency, out_dir or work_path(spark, "adjacency-lines"))
     return adjacency

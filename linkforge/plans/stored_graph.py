@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkforge.operators import approx as AP
 from linkforge.operators import graph as G
+from linkforge.operators.algorithms import index_graph
 from linkforge.operators.matrix import (
     assign_index,
     count_pages,
@@ -22,8 +23,9 @@ from linkforge.operators.matrix import (
 )
 from linkforge.operators.scan import gap_free_index
 from linkforge.plans.tables import table
-from linkforge.sinks.text import write_indexed, write_table
-from linkforge.sources.text_lines import parse_adjacency, parse_indexed
+from linkforge.session import materialize, work_path
+from linkforge.sinks.text import write_index_links, write_indexed, write_table
+from linkforge.sources.text_lines import parse_adjacency, parse_indexed, parse_keyed, read_lines
 
 
 def adjacency_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,10 +62,12 @@ def linking_page_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adjacency_matrix_index(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Stage B: count the lines and index them 0..N-1 in title order; optionally write the indexed lines."""
+    """Stage B: count the lines, index them 0..N-1 in title order and write the indexed lines.
+
+    Without ``out_dir`` they go to a fresh folder under the checkpoint folder.
+    """
     indexed = assign_index(adjacency_of(spark, folder).select("title", "links"))
-    if out_dir:
-        write_indexed(indexed, out_dir)
+    write_indexed(indexed, out_dir or work_path(spark, "indexed-lines"))
     return indexed
 
 
@@ -94,6 +98,17 @@ def vocabulary_link_join(spark: SparkSession, folder: str) -> DataFrame:
     return join_index_links(vocabulary_positions(keyed), keyed)
 
 
+def keyed_files_index_join(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """The vocabulary join over key/value text files; writes ``title<TAB>idx:links`` lines and returns the rows.
+
+    Without ``out_dir`` the lines go to a fresh folder under the checkpoint folder.
+    """
+    keyed = parse_keyed(read_lines(spark, path))
+    joined = materialize(join_index_links(vocabulary_positions(keyed), keyed), "index-links")
+    write_index_links(joined, out_dir or work_path(spark, "index-link-lines"))
+    return joined
+
+
 # Validation ---------------------------------------------------------------------------------
 
 
@@ -182,12 +197,12 @@ def triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
 def integer_edge_list(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Distinct edges as dense integer ids (nodes numbered in byte order) with multiplicities.
 
-    With ``out_dir`` the node table ``(node, id)`` is written as Parquet.
+    The node table ``(node, id)`` is written as Parquet to ``out_dir``, or else
+    to a fresh folder under the checkpoint folder.
     """
     adjacency = adjacency_of(spark, folder)
     nodes = gap_free_index(G.node_table(adjacency), ["node"], "id")
-    if out_dir:
-        write_table(nodes, out_dir)
+    write_table(nodes, out_dir or work_path(spark, "nodes"))
     mult = G.edge_multiplicity(adjacency)
     return (
         mult.join(nodes.select(F.col("node").alias("src"), F.col("id").alias("src_id")), "src")
@@ -218,5 +233,10 @@ def edge_sample(spark: SparkSession, folder: str) -> DataFrame:
     return AP.edge_sample(adjacency_of(spark, folder), 0.01)
 
 
+def approx_harmonic_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    """How close every node is to all nodes that can reach it, from sketches of those nodes."""
+    return AP.harmonic_centrality(index_graph(adjacency_of(spark, folder).select("title", "links")))
+
+
 def approx_similar_pages(spark: SparkSession, folder: str) -> DataFrame:
     return AP.approx_similar_pages(adjacency_of(spark, folder))

@@ -52,12 +52,11 @@ def write_matrix_rows(rows: DataFrame, path: str) -> None:
     write_lines(rows.orderBy("dst").select(F.concat_ws("\t", "dst", F.array_join(cells, ",")).alias("value")), path)
 
 
-def write_keyed(df: DataFrame, path: str, key_col: str = "key", value_col: str = "value") -> None:
-    """Generic ``key<TAB>value`` lines, in key order; array values are joined by commas."""
-    value = F.col(value_col)
-    if dict(df.dtypes)[value_col].startswith("array"):
-        value = F.array_join(value, ",")
-    write_lines(df.orderBy(key_col).select(F.concat_ws("\t", F.col(key_col).cast("string"), value.cast("string")).alias("value")), path)
+def write_index_links(joined: DataFrame, path: str) -> None:
+    """``title<TAB>idx:a,b,c`` lines in title byte order, ``null`` for a missing side."""
+    idx = F.coalesce(F.col("idx").cast("string"), F.lit("null"))
+    links = F.coalesce(F.array_join("links", ","), F.lit("null"))
+    write_lines(joined.orderBy("title").select(F.concat("title", F.lit("\t"), idx, F.lit(":"), links).alias("value")), path)
 
 
 def write_offsets(records: DataFrame, path: str) -> None:

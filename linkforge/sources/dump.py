@@ -34,11 +34,6 @@ START_TAG = "<page>"
 END_TAG = "</page>"
 
 
-def read_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """Load a chunk table ``(file, seq, body)`` from Parquet."""
-    return spark.read.parquet(path).select("file", "seq", "body")
-
-
 def _occurrences(text, tag: str):
     return F.floor((F.length(text) - F.length(F.replace(text, F.lit(tag), F.lit("")))) / F.lit(len(tag)))
 

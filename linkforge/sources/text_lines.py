@@ -69,9 +69,9 @@ def parse_indexed(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def parse_keyed(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``key`` and ``value`` of ``key<TAB>value`` lines."""
+    """``key`` and ``value`` of ``key<TAB>value`` lines; a line without a tab is all key, with an empty value."""
     line = F.col(line_col)
     return lines.select(
         F.substring_index(line, "\t", 1).alias("key"),
-        F.substr(line, F.instr(line, "\t") + 1).alias("value"),
+        F.when(F.instr(line, "\t") > 0, F.substr(line, F.instr(line, "\t") + 1)).otherwise("").alias("value"),
     )
