@@ -12,7 +12,7 @@ def _plan(df) -> str:
 
 
 def test_stage_a_runs_in_the_jvm_with_one_parse(spark, sf001):
-    plan = _plan(D.dump_link_graph(spark, sf001))
+    plan = _plan(D.link_graph_of(spark, sf001))  # what the job stores and writes
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert plan.count("from_xml") == 1
     # No window or aggregate over the whole table in one task.
