@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     counted = materialize(described.select("source", "lang", "__topic", "__tokens"), "attributes")
     tokens = F.col("__tokens")
     targets = mixing.tempered_targets(counted, ["source", "lang", "__topic"], tokens)
-    return mixing.mix_to_targets(described, targets, tokens, counted_on=counted).where("mix_kept").select(docs.columns)
+    return mixing.mix_to_targets(described, targets, tokens, counted_on=counted, nearest=True).where("mix_kept").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

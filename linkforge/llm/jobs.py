@@ -73,7 +73,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     # Stored, so the texts are read and counted once and not for every attribute.
     docs = materialize(texts.select("doc_id", "source", "lang", mixing.text_form(F.col("text")).alias("topic"), mixing.word_count(F.col("text")).alias("tokens")), "attributes")
     targets = mixing.tempered_targets(docs, ["source", "lang", "topic"], F.col("tokens"))
-    return mixing.mix_to_targets(docs, targets, F.col("tokens")).drop("tokens")
+    return mixing.mix_to_targets(docs, targets, F.col("tokens"), nearest=True).drop("tokens")
 
 
 def document_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -190,6 +190,17 @@ def test_mixing_reaches_its_targets(spark, empty):
     assert mixing.mix_to_targets(empty, {"lang": {"en": 1.0}}, F.lit(1)).count() == 0
 
 
+def test_one_rare_row_does_not_set_the_draw(spark):
+    rows = [(i, "big" if i % 4 else "small", "en" if i % 3 else "fr", 50) for i in range(4000)]
+    kept = []
+    for more in ([], [(4000, "new", "en", 5)]):
+        df = spark.createDataFrame(rows + more, "doc_id bigint, source string, lang string, n int")
+        targets = mixing.tempered_targets(df, ["source", "lang"], F.col("n"))
+        mixed = mixing.mix_to_targets(df, targets, F.col("n"), nearest=True)
+        kept.append(mixed.agg(F.avg("mix_probability")).first()[0])
+    assert kept[1] == pytest.approx(kept[0], abs=0.002)
+
+
 def test_near_copies_against_all_pairs(spark, empty):
     draw = random.Random(8)
     body = [draw.choices(WORDS, k=80) for _ in range(40)]
