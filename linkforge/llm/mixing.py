@@ -101,20 +101,18 @@ def reachable_goals(cells: DataFrame, axes: int, share: float) -> DataFrame:
     return cells.withColumns({f"goal{i}": g for i, g in enumerate(goals())})
 
 
-def tempered_targets(df: DataFrame, columns: list[str], tokens: Column, power: float = 0.9, least: float = 0.005) -> dict[str, dict[str, float]]:
+def tempered_targets(df: DataFrame, columns: list[str], tokens: Column, power: float = 0.9) -> dict[str, DataFrame]:
     """Targets that flatten the present token shares: each share to this power, scaled to sum to 1.
 
-    Values with a share below ``least`` get no target of their own and stay
-    together, so no column has more than ``1 / least`` targets.
+    Every value gets a target of its own, in a table ``value, share``; what is
+    left to 1 is the share of nulls.
     """
     out = {}
     for column in columns:
-        counted = df.select(F.col(f"`{column}`").alias("value"), F.coalesce(tokens, F.lit(0)).alias("n")).groupBy("value").agg(F.sum("n").alias("n"))
-        whole = counted.agg(F.sum("n")).first()[0] or 0
-        shares = {r["value"]: r["n"] / whole for r in counted.where(F.col("value").isNotNull() & (F.col("n") >= whole * least)).collect() if r["n"]}
-        flat = {v: s**power for v, s in shares.items()}
-        rest = max(0.0, 1 - sum(shares.values())) ** power if sum(shares.values()) < 1 - 1e-9 else 0.0
-        out[column] = {v: s / (sum(flat.values()) + rest) for v, s in flat.items()}
+        counted = df.select(F.col(f"`{column}`").alias("value"), F.coalesce(tokens, F.lit(0)).alias("n")).groupBy("value").agg(F.sum("n").cast("double").alias("n"))
+        flat = materialize(counted.where("n > 0").withColumn("n", F.pow("n", F.lit(power))), "targets")
+        whole = flat.agg(F.sum("n")).first()[0] or 1.0
+        out[column] = flat.where("value is not null").select("value", (F.col("n") / whole).alias("share"))
     return out
 
 

@@ -201,6 +201,18 @@ def test_one_rare_row_does_not_set_the_draw(spark):
     assert kept[1] == pytest.approx(kept[0], abs=0.002)
 
 
+@pytest.mark.parametrize("one_task", [0, 1_000_000])
+def test_each_of_many_sources_is_mixed(spark, monkeypatch, one_task):
+    monkeypatch.setattr(mixing, "ONE_TASK", one_task)
+    rows = [(i, f"s{i % 300}", "en" if i % 7 else None, 10 + i % 300 // 100 * 5) for i in range(6000)]
+    df = spark.createDataFrame(rows, "doc_id bigint, source string, lang string, n int")
+    targets = mixing.tempered_targets(df, ["source", "lang"], F.col("n"), power=0.5)
+    drawn = mixing.mix_to_targets(df, targets, F.col("n")).groupBy("source").agg(F.sum(F.col("n") * F.col("mix_weight")).alias("n")).collect()
+    flat = {f"s{i}": (10 + i // 100 * 5) ** 0.5 for i in range(300)}
+    whole = sum(r["n"] for r in drawn)
+    assert {r["source"]: r["n"] / whole for r in drawn} == pytest.approx({s: x / sum(flat.values()) for s, x in flat.items()}, rel=1e-4)
+
+
 def test_near_copies_against_all_pairs(spark, empty):
     draw = random.Random(8)
     body = [draw.choices(WORDS, k=80) for _ in range(40)]
