@@ -3,8 +3,9 @@
 Writers hide words by look-alike characters ("1d10t"), blanks ("i d i o t") and
 repeated letters ("idiiiot").  Each suspicious word is a noisy signal: its
 possible readings form a lattice, and a Viterbi search under a character
-language model of the corpus finds the likeliest one.  The restored words are
-then scored by a logistic model over word stems.
+language model of the corpus finds the likeliest one.  Spelled-out letters may
+hold several words; their lattice also has the word boundaries, and how often
+words occur decides between them.  The restored words are then scored by a logistic model over word stems.
 """
 
 from __future__ import annotations
@@ -14,23 +15,31 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkforge.session import materialize, release
+
 #: Letters that a character may stand for in disguised spelling.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l"}
-SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:[ ._*-]{1,2}(?:[^\W_]|[@$!|+])){2,}(?!\S)")
+EDGES = ".,;:?\"'()[]{}<>«»“”!…-_*~"
+#: Letters with gaps between them; punctuation may stand at both ends.
+SPACED = re.compile(r"(?<![^\s%s])(?:[^\W_]|[@$!|+])(?:[ ._*-]{1,2}(?:[^\W_]|[@$!|+])){2,}(?![^\s%s])" % ((re.escape(EDGES),) * 2))
 #: Cheap to find, and in every match of SPACED.
 SPACED_START = re.compile(r"[ ._*-][^\W_][ ._*-]|[ ._*-][@$!|+][ ._*-]")
-INNER = re.compile("[a-zà-ÿ].*[" + re.escape("".join(LOOKALIKES)) + "]|[" + re.escape("".join(LOOKALIKES)) + "].*[a-zà-ÿ]|(.)\\1\\1")
-EDGES = ".,;:?\"'()[]{}<>«»“”!…-_*~"
+#: Matches words with both letters and look-alikes, or with three equal characters in a row.
+INNER = re.compile("(?=[^a-zà-ÿ]*[a-zà-ÿ])[^{0}]*[{0}]|.*?(.)\\1\\1".format(re.escape("".join(LOOKALIKES))), re.DOTALL)
+RUN = re.compile(r"(.)\1*", re.DOTALL)
 STEMS = (4, 5, 6)
 CACHE_ENTRIES = 400_000
 #: Bits that reading a character as another, or a run of letters as shorter, costs.
 READING = 1.0
+#: Bits that an unknown word costs, and each of its letters.
+UNKNOWN_WORD, UNKNOWN_LETTER = 12.0, 5.0
 
 
 def byte_classes() -> np.ndarray:
@@ -71,7 +80,10 @@ class SpellingModel:
     """Restores disguised words; ``bits`` holds the code length of a class after two others."""
 
     bits: np.ndarray
-    known: dict[str, str] = field(default_factory=dict)
+    known: dict[str, list[str]] = field(default_factory=dict)
+    flat: list[float] = field(default_factory=list)
+    vocabulary: dict[str, float] = field(default_factory=dict)
+    prefixes: set[str] = field(default_factory=set)
 
     @classmethod
     def of(cls, counts: np.ndarray) -> SpellingModel:
@@ -84,38 +96,90 @@ class SpellingModel:
 
     def restore(self, word: str) -> str:
         """The likeliest reading of a lower-cased word."""
-        runs = [(m[1], len(m[0])) for m in re.finditer(r"(.)\1*", word, re.DOTALL)]
-        best = {(0, 0): (0.0, "")}
-        for char, n in runs:
+        if not self.flat:
+            self.flat = self.bits.ravel().tolist()
+        flat = self.flat
+        best, done, longest = {0: (0.0, "")}, [], 64
+        for run in RUN.finditer(word):
+            char, n = run[1], len(run[0])
             readings = [(char * n, 0.0)]
             if n > 2 or (n > 1 and char in LOOKALIKES):
                 readings += [(char, READING), (char * 2, READING)]
             readings += [(letter * k, READING * (1 + (k < n))) for letter in LOOKALIKES.get(char, "") for k in {1, min(n, 2)}]
-            now: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, path) in best.items():
-                for reading, extra in readings:
-                    x, y, total = a, b, cost + extra
-                    for c in CLASSES[list(reading.encode("utf-8", "surrogatepass"))].tolist():
-                        total += self.bits[x, y, c]
-                        x, y = y, c
-                    if (x, y) not in now or total < now[x, y][0]:
-                        now[x, y] = (total, path + reading)
+            coded = [(reading, extra, CLASSES[list(reading.encode("utf-8", "surrogatepass"))].tolist()) for reading, extra in readings]
+            now: dict[int, tuple[float, str]] = {}
+            for state, (cost, path) in best.items():
+                for reading, extra, classes in coded:
+                    last, total = state, cost + extra
+                    for c in classes:
+                        code = last * 64 + c
+                        total += flat[code]
+                        last = code & 4095
+                    if last not in now or total < now[last][0]:
+                        now[last] = (total, path + reading)
+            best = now
+            if len(next(iter(best.values()))[1]) > longest:  # what all paths share is settled
+                shared = len(commonprefix([path for _, path in best.values()]))
+                done.append(next(iter(best.values()))[1][:shared])
+                best = {state: (cost, path[shared:]) for state, (cost, path) in best.items()}
+                longest = 64 + 2 * max(len(path) for _, path in best.values())
+        return "".join(done) + min((cost + flat[state * 64], path) for state, (cost, path) in best.items())[1]
+
+    def learn_words(self, counts: dict[str, int]) -> None:
+        """Take over how often words occur, by which spelled-out letters are split."""
+        whole = sum(counts.values())
+        self.vocabulary = {word: math.log2(whole / n) for word, n in counts.items() if word}
+        self.prefixes = {word[:n] for word in self.vocabulary for n in range(1, len(word) + 1)}
+
+    def split(self, letters: str) -> list[str]:
+        """The likeliest words behind letters that are written without word boundaries.
+
+        A path is inside a known word (its state is the beginning read so far),
+        between words (empty) or inside an unknown word (a blank).
+        """
+        best, done, longest = {"": (0.0, "")}, [], 64
+        for at, char in enumerate(letters):
+            now: dict[str, tuple[float, str]] = {}
+
+            def reach(state: str, cost: float, path: str, now: dict[str, tuple[float, str]] = now) -> None:
+                if state not in now or cost < now[state][0]:
+                    now[state] = (cost, path)
+
+            readings = [(char, 0.0), *((letter, READING) for letter in LOOKALIKES.get(char, ""))]
+            for state, (cost, path) in best.items():
+                if at and char == letters[at - 1]:
+                    reach(state, cost + READING, path)
+                if state in ("", " "):
+                    reach(" ", cost + UNKNOWN_LETTER + (0 if state else UNKNOWN_WORD), path + (char if state else " " + char))
+                for letter, extra in readings:
+                    word = state.strip() + letter
+                    if word in self.prefixes:
+                        longer = path + (letter if state.strip() else " " + letter)
+                        reach(word, cost + extra, longer)
+                        if word in self.vocabulary:
+                            reach("", cost + extra + self.vocabulary[word], longer)
             best = now
-        return min((cost + self.bits[a, b, 0], path) for (a, b), (cost, path) in best.items())[1]
+            if len(next(iter(best.values()))[1]) > longest:
+                shared = len(commonprefix([path for _, path in best.values()]))
+                done.append(next(iter(best.values()))[1][:shared])
+                best = {state: (cost, path[shared:]) for state, (cost, path) in best.items()}
+                longest = 64 + 2 * max(len(path) for _, path in best.values())
+        return ("".join(done) + min(best[state] for state in ("", " ") if state in best)[1]).split()
 
     def tokens(self, text: str | None) -> set[str]:
-        """The different words of a text as written, lower-cased; spelled-out words are added in one piece."""
+        """The different words of a text as written, lower-cased; stretches of spelled-out letters are added with a blank between letters."""
         text = (text or "").lower()
         tokens = set(text.split())
         if SPACED_START.search(text):
-            joined = {re.sub(r"[ ._*-]", "", m[0]) for m in SPACED.finditer(text)}
-            tokens |= joined | {j[1:] for j in joined}  # the first letter may be a word of its own
+            tokens |= {" ".join(re.sub(r"[ ._*-]", "", m[0])) for m in SPACED.finditer(text)}
         return tokens
 
-    def read(self, token: str) -> str:
-        """A word with its disguise removed."""
+    def read(self, token: str) -> list[str]:
+        """The words of a token with their disguise removed."""
         bare = token.strip(EDGES)
-        return self.restore(bare).strip(EDGES) if len(bare) < 40 and INNER.search(token if len(token) < 40 else "") else bare
+        if " " in bare:
+            return [word if word in self.vocabulary else self.restore(word).strip(EDGES) for word in self.split(bare.replace(" ", ""))]
+        return [self.restore(bare).strip(EDGES) if len(bare) < 40 and INNER.match(bare) else bare]
 
     def words(self, text: str | None) -> set[str]:
         """The different words of a text, lower-cased and with disguises removed."""
@@ -124,7 +188,7 @@ class SpellingModel:
             self.known.clear()
         for token in tokens.difference(self.known):
             self.known[token] = self.read(token)
-        return set(map(self.known.__getitem__, tokens))
+        return set().union(*map(self.known.__getitem__, tokens))
 
 
 def stems(word: str) -> set[str]:
@@ -151,7 +215,7 @@ class ToxicityModel:
         new = tokens.difference(self.seen)
         self.seen |= new
         for token in new:
-            if found := stems(self.spelling.read(token)) & self.weights.keys():
+            if found := set().union(*map(stems, self.spelling.read(token))) & self.weights.keys():
                 self.telling[token] = frozenset(found)
         return set().union(*map(self.telling.__getitem__, tokens & self.telling.keys()))
 
@@ -207,10 +271,13 @@ def train(df: DataFrame, labelled: DataFrame, text: str = "text", label: str = "
 
     bad = sizes.get(1, 0) * share + 1
     good = sizes.get(0, 0) * share + 1
-    counts = picked.mapInArrow(count, "stem string, clean bigint, toxic bigint").groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts = materialize(picked.mapInArrow(count, "stem string, clean bigint, toxic bigint").groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "stems")
+    common = counts.where((F.col("clean") + F.col("toxic") >= 3) & F.col("stem").rlike(r"^[\p{L}']+$"))  # bounded by the sample
+    spelling.learn_words(dict(common.select("stem", F.col("clean") + F.col("toxic")).collect()))
     odds = F.log((F.col("toxic") + 0.5) / bad) - F.log((F.col("clean") + 0.5) / good)
     telling = counts.where("toxic >= 3").orderBy((odds * F.col("toxic")).desc(), "stem").limit(most)
     names = [r["stem"] for r in telling.where(odds > 1).collect()]
+    release(counts)
     model = ToxicityModel(spelling, dict.fromkeys(names, 0.0), 0.0)
     place = {s: i for i, s in enumerate(names)}
 

@@ -84,6 +84,9 @@ def test_toxicity_sees_through_spelling(spark, empty):
     odd = ["one bl0ckhead here", "a b l o c k h e a d", "blockheeeead", "the calm sea", "", None]
     got = [r["score"] for r in toxicity.score_texts(spark.createDataFrame(list(enumerate(odd)), "i int, text string").coalesce(1), model).orderBy("i").collect()]
     assert min(got[:3]) > 0.5 > max(got[3:]) and all(0 <= s <= 1 for s in got)
+    # Disguised spellings made up for the test.
+    spelled = ["y o u b l o c k h e a d", "a b l o c k h e a d.", '"b l o c k h e a d"', "(y 0 u b l 0 c k h e a d!)"]
+    assert min(map(model.score, spelled)) > 0.5
     none = toxicity.train(empty, empty.withColumn("toxic", F.lit(None).cast("int")))
     assert none.score("anything") == 0.5
 
