@@ -179,7 +179,7 @@ class SpellingModel:
         bare = token.strip(EDGES)
         if " " in bare:
             return [word if word in self.vocabulary else self.restore(word).strip(EDGES) for word in self.split(bare.replace(" ", ""))]
-        return [self.restore(bare).strip(EDGES) if len(bare) < 40 and INNER.match(bare) else bare]
+        return [self.restore(bare).strip(EDGES) if INNER.match(bare) else bare]
 
     def words(self, text: str | None) -> set[str]:
         """The different words of a text, lower-cased and with disguises removed."""

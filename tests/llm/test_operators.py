@@ -87,6 +87,8 @@ def test_toxicity_sees_through_spelling(spark, empty):
     # Disguised spellings made up for the test.
     spelled = ["y o u b l o c k h e a d", "a b l o c k h e a d.", '"b l o c k h e a d"', "(y 0 u b l 0 c k h e a d!)"]
     assert min(map(model.score, spelled)) > 0.5
+    long = ["bl" + "o" * 60 + "ckhead", "b l " + "o " * 60 + "c k h e a d"]
+    assert min(map(model.score, long)) > 0.5
     none = toxicity.train(empty, empty.withColumn("toxic", F.lit(None).cast("int")))
     assert none.score("anything") == 0.5
 
