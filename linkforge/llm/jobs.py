@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.llm import bpe, exact_dedup, language, line_dedup, mixing, near_dups, suffix_dedup, topk, toxicity, warc
+from linkforge.llm import bpe, exact_dedup, language, line_dedup, mixing, near_dups, simhash, suffix_dedup, topk, toxicity, warc
 from linkforge.session import materialize, work_path
 
 
@@ -90,3 +90,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         .where("last")
         .select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of documents it connects to: ``doc_id, fingerprint, component_id``."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"))
