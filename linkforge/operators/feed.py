@@ -79,7 +79,7 @@ def classify_events(events: DataFrame) -> DataFrame:
         *keep,
         reason.alias("reason"),
         xml_trim(raw_title(page)).alias("raw_title"),
-        page_text(page).alias("text"),
+        page_text(page, F.col("payload")).alias("text"),
     )
 
 
@@ -100,10 +100,10 @@ def latest_revisions(valid: DataFrame) -> DataFrame:
     return latest_of(with_targets(valid))
 
 
-def with_targets(valid: DataFrame) -> DataFrame:
+def with_targets(valid: DataFrame, *more: str | F.Column) -> DataFrame:
     """Valid events with ``links``, the sorted distinct targets of their text, instead of the text."""
     return valid.select(
-        "event_id", "wiki", "page_id", "rev_id", "event_time", "title",
+        "event_id", "wiki", "page_id", "rev_id", "event_time", "title", *more,
         F.array_sort(distinct_link_targets(F.col("text"))).alias("links"),
     )
 

@@ -19,10 +19,11 @@ def parse_records(records: DataFrame, record_col: str = "record") -> DataFrame:
     keep = [c for c in records.columns if c != record_col]
     parsed = records.select(
         *keep,
+        F.col(record_col).alias("_record"),
         F.inline(F.array(F.from_xml(F.col(record_col), PAGE_SCHEMA, PARSE_OPTIONS))),
     )
     rebuilt = F.struct("title", "text", "revision")
-    return parsed.select(*keep, xml_trim(raw_title(rebuilt)).alias("raw_title"), page_text(rebuilt).alias("text"))
+    return parsed.select(*keep, xml_trim(raw_title(rebuilt)).alias("raw_title"), page_text(rebuilt, F.col("_record")).alias("text"))
 
 
 def extract_pages(records: DataFrame, record_col: str = "record", keep_project_pages: bool = False) -> DataFrame:

@@ -31,6 +31,7 @@ from linkforge.plans.tables import table
 from linkforge.session import materialize, work_path
 from linkforge.sinks.text import write_adjacency, write_indexed, write_matrix_rows, write_offsets
 from linkforge.sources.dump import scan_file_stats, scan_records
+from linkforge.sources.raw_dump import read_raw_records
 
 
 def records_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +62,16 @@ def record_offsets(spark: SparkSession, folder: str, out_dir: str | None = None)
     return out
 
 
+def raw_dump_records(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Records of the raw dump files below ``path``, each with the byte offset just after its end tag.
+
+    Also written as ``offset<TAB>record`` lines.
+    """
+    out = materialize(read_raw_records(spark, path), "raw-records")
+    write_offsets(out, out_dir or work_path(spark, "offset-lines"))
+    return out
+
+
 def dump_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised titles and texts of the dump's pages, project pages dropped."""
     return pages_of(spark, folder).select("file", "record_no", "title", "text")

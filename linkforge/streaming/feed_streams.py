@@ -8,9 +8,11 @@ from its checkpoint: batches already committed are skipped, the rest are
 replayed, so the final tables neither lose nor double events, however the
 feed is batched.
 
-Late data is kept on purpose: the aggregations carry no watermark because the
-results must count every event however late it arrives.  Their state is
-partitioned by key across executors.
+Results must count every event however late it arrives.  Where that needs the
+events themselves, a batch stores its own partial result (the first delivery of
+each event it holds, and how many there were) and readers combine those of all
+batches, so no payload stays in the stream's state and the order of the batches
+does not matter.  The hourly estimate keeps one sketch per key as state.
 """
 
 from __future__ import annotations
@@ -18,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.operators.feed import EVENT_COLS, classify_events, distinct_events, latest_of, with_targets
 from linkforge.functions.text import normalize_title
-from linkforge.streaming.log_table import append_batch, read_all, read_latest
+from linkforge.operators.feed import EVENT_COLS, classify_events, distinct_events, first_delivery_struct, latest_of, with_targets
+from linkforge.streaming.log_table import append_batch, newest_batch, read_all, read_latest
 
 FEED_SCHEMA = (
     "event_id bigint, wiki string, page_id bigint, rev_id bigint, event_time timestamp, "
@@ -32,7 +34,12 @@ DEDUP_SCHEMA = (
     "first_arrival timestamp, deliveries bigint"
 )
 ROUTED_SCHEMA = (
-    "event_id bigint, wiki string, page_id bigint, rev_id bigint, event_time timestamp, payload string, reason string"
+    "event_id bigint, wiki string, page_id bigint, rev_id bigint, event_time timestamp, payload string, "
+    "arrival_time timestamp, reason string"
+)
+LINKS_SCHEMA = (
+    "event_id bigint, wiki string, page_id bigint, rev_id bigint, event_time timestamp, payload string, "
+    "arrival_time timestamp, title string, links array<string>"
 )
 CURRENT_SCHEMA = "wiki string, page_id bigint, rev_id bigint, event_time timestamp, title string, links array<string>"
 HOURLY_SCHEMA = "wiki string, window_start timestamp, pages double"
@@ -61,39 +68,48 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
+def _first_deliveries(rows: DataFrame, *carried: str) -> DataFrame:
+    """Of the batches' first deliveries of each event the very first, with the columns ``carried``."""
+    first = F.min(F.struct(first_delivery_struct().alias("d"), *carried)).alias("f")
+    fields = [F.col(f"f.d.{c}").alias(c) for c in EVENT_COLS if c != "event_id"]
+    return rows.groupBy("event_id").agg(first).select("event_id", *fields, *[F.col(f"f.{c}").alias(c) for c in carried])
+
+
 def run_dedup(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True, file_glob: str | None = None):
-    """Deduplicate deliveries: per event, its fields, first arrival and delivery count (upserted)."""
-    agg = distinct_events(feed_stream(spark, source, max_files_per_trigger, file_glob))
-    sink = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: append_batch(df, table, bid))
+    """Deduplicate deliveries: each batch stores, per event, its fields, first arrival and delivery count."""
+    feed = feed_stream(spark, source, max_files_per_trigger, file_glob)
+    sink = feed.writeStream.foreachBatch(lambda df, bid: append_batch(distinct_events(df), table, bid))
     return _run(sink, checkpoint, available_now)
 
 
 def read_dedup(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, DEDUP_SCHEMA, ["event_id"])
+    """One row per event over all batches."""
+    rows = read_all(spark, table, DEDUP_SCHEMA).withColumnRenamed("first_arrival", "arrival_time")
+    first = rows.groupBy("event_id").agg(F.min(first_delivery_struct()).alias("e"), F.sum("deliveries").alias("deliveries"))
+    return first.select("event_id", *[f"e.{c}" for c in EVENT_COLS if c != "event_id"], F.col("e.arrival_time").alias("first_arrival"), "deliveries")
 
 
 def run_quarantine(spark: SparkSession, source: str, clean_table: str, quarantine_table: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True, file_glob: str | None = None):
-    """Pass valid events (once per event) to a clean table and quarantine the rest with their reason.
+    """Pass valid events to a clean table and quarantine the rest with their reason.
 
-    Events are keyed by ``event_id`` in the stream's state; each batch routes
-    the events it touched, as first delivered, to one table or the other.  A
-    redelivery in a later batch re-writes the same row, which the readers fold
-    back to one row per event.
+    Each batch routes the events it holds, as first delivered in it, to one table
+    or the other.  If an event comes again in another batch, the readers keep its
+    first delivery.
     """
-    events = distinct_events(feed_stream(spark, source, max_files_per_trigger, file_glob))
 
     def route(df: DataFrame, batch_id: int) -> None:
-        c = classify_events(df.select(*EVENT_COLS)).select(*EVENT_COLS, "reason")
+        events = distinct_events(df).withColumnRenamed("first_arrival", "arrival_time")
+        c = classify_events(events.drop("deliveries")).select(*EVENT_COLS, "arrival_time", "reason")
         append_batch(c.where(F.col("reason").isNull()), clean_table, batch_id)
         append_batch(c.where(F.col("reason").isNotNull()), quarantine_table, batch_id)
 
-    return _run(events.writeStream.outputMode("update").foreachBatch(route), checkpoint, available_now)
+    feed = feed_stream(spark, source, max_files_per_trigger, file_glob)
+    return _run(feed.writeStream.foreachBatch(route), checkpoint, available_now)
 
 
 def _routed(spark: SparkSession, clean_table: str, quarantine_table: str) -> DataFrame:
     rows = read_all(spark, clean_table, ROUTED_SCHEMA).unionByName(read_all(spark, quarantine_table, ROUTED_SCHEMA))
-    latest = rows.groupBy("event_id").agg(F.max_by(F.struct(*[c for c in rows.columns if c not in ("event_id", "batch_id")]), "batch_id").alias("r"))
-    return latest.select("event_id", "r.*")
+    return _first_deliveries(rows, "reason")
 
 
 def read_quarantine(spark: SparkSession, clean_table: str, quarantine_table: str) -> DataFrame:
@@ -109,19 +125,39 @@ def read_clean(spark: SparkSession, clean_table: str, quarantine_table: str) ->
 
 
 def run_current_links(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True, file_glob: str | None = None):
-    """Upsert, per page, the links of its latest valid revision; late revisions win only if they are later.
+    """Keep, per page, the links of its latest valid revision; late revisions win only if they are later.
 
-    The state holds one ``(event_time, rev_id, title, links)`` per page.
+    Each batch stores the links of its events, null for invalid ones, and a digest
+    in place of the payload.  A run over the available data ends with an upsert of
+    the pages (:func:`upsert_current_links`); call it as often as needed while a
+    stream goes on.
     """
-    events = classify_events(feed_stream(spark, source, max_files_per_trigger, file_glob).select(*EVENT_COLS))
-    valid = events.where(F.col("reason").isNull()).withColumn("title", normalize_title(F.col("raw_title")))
-    latest = latest_of(with_targets(valid))
-    sink = latest.writeStream.outputMode("update").foreachBatch(lambda df, bid: append_batch(df, table, bid))
-    return _run(sink, checkpoint, available_now)
+
+    def store(df: DataFrame, batch_id: int) -> None:
+        events = distinct_events(df).withColumnRenamed("first_arrival", "arrival_time").drop("deliveries")
+        parsed = classify_events(events).withColumn("title", F.when(F.col("reason").isNull(), normalize_title(F.col("raw_title"))))
+        links = with_targets(parsed, "arrival_time", F.sha2("payload", 256).alias("payload"))
+        append_batch(links, f"{table}/events", batch_id)
+
+    feed = feed_stream(spark, source, max_files_per_trigger, file_glob)
+    query = _run(feed.writeStream.foreachBatch(store), checkpoint, available_now)
+    if available_now:
+        upsert_current_links(spark, table)
+    return query
+
+
+def upsert_current_links(spark: SparkSession, table: str) -> None:
+    """Bring the stored pages up to the newest batch of events."""
+    newest = newest_batch(spark, f"{table}/events")
+    if newest is not None:
+        events = _first_deliveries(read_all(spark, f"{table}/events", LINKS_SCHEMA), "title", "links")
+        append_batch(latest_of(events.where(F.col("title").isNotNull())), f"{table}/pages", newest)
 
 
 def read_current_links(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, CURRENT_SCHEMA, ["wiki", "page_id"])
+    """The stored pages: per ``(wiki, page_id)`` the links of its latest valid revision."""
+    pages = read_all(spark, f"{table}/pages", CURRENT_SCHEMA)
+    return pages.where(F.col("batch_id") == F.lit(newest_batch(spark, f"{table}/pages"))).drop("batch_id")
 
 
 def run_hourly_distinct_pages(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True, file_glob: str | None = None):

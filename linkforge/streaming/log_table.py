@@ -53,6 +53,11 @@ def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
+def newest_batch(spark: SparkSession, table: str) -> int | None:
+    """The number of the newest committed batch, or null if there is none."""
+    return max(_committed_attempts(spark, table), default=None)
+
+
 def read_all(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All committed rows with a ``batch_id`` column."""
     attempts = _committed_attempts(spark, table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
 import tempfile
 import time
@@ -120,6 +121,33 @@ def test_streams_survive_restarts_and_batching(spark, sf001):
     assert rows_of(FS.read_current_links(spark, cur_table)) == rows_of(FD.latest_revisions(FD.valid_events(FD.distinct_events(feed))))
 
 
+def test_the_first_delivery_counts_in_whatever_batch_it_comes(spark, sf001):
+    # Deliveries made up for the test: event 1 comes again for another page, event 2 first came broken.
+    at = lambda second: dt.datetime(2026, 9, 1, 0, 0, second)
+    page = "<page><title>{}</title><revision><text>[[{}]]</text></revision></page>"
+    rows = [
+        (1, "w", 11, 5, at(0), at(20), page.format("B", "late")),
+        (2, "w", 12, 6, at(1), at(30), page.format("C", "mended")),
+        (1, "w", 10, 5, at(0), at(10), page.format("A", "first")),
+        (2, "w", 12, 6, at(1), at(3), "<page>"),
+        (3, "w", 10, 4, at(0), at(40), page.format("A", "older")),
+    ]
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], FS.FEED_SCHEMA).coalesce(1).write.parquet(f"{base}/feed/part-{i}")
+    feed = spark.createDataFrame(rows, FS.FEED_SCHEMA)
+    valid = FD.valid_events(FD.distinct_events(feed))
+    FS.run_current_links(spark, f"{base}/feed/*", f"{base}/current", f"{base}/c1", max_files_per_trigger=1)
+    got = rows_of(FS.read_current_links(spark, f"{base}/current"))
+    assert got == rows_of(FD.latest_revisions(valid)) and [r[4:] for r in got] == [("A", ("first",))]
+    FS.run_dedup(spark, f"{base}/feed/*", f"{base}/dedup", f"{base}/c2", max_files_per_trigger=1)
+    assert rows_of(FS.read_dedup(spark, f"{base}/dedup")) == rows_of(FD.distinct_events(feed))
+    tables = f"{base}/clean", f"{base}/quarantine"
+    FS.run_quarantine(spark, f"{base}/feed/*", *tables, f"{base}/c3", max_files_per_trigger=1)
+    assert [(r["event_id"], r["reason"]) for r in FS.read_quarantine(spark, *tables).collect()] == [(2, "malformed")]
+    assert rows_of(FS.read_clean(spark, *tables)) == rows_of(valid.select(*FD.EVENT_COLS))
+
+
 def test_merged_graph_upserts_into_store(spark, sf001):
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/graph"
     # Version 0: the dump's own graph; version 1: merged with the feed's latest revisions.

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from linkforge.operators.pages import parse_records
 from linkforge.functions.feed import ends_with_root, root_name
 from linkforge.operators.approx import edge_sample
 from linkforge.plans import feed_jobs
@@ -68,3 +69,16 @@ def test_dump_file_arriving_in_parts_is_merged_whole(spark):
         spark.createDataFrame(part, CHUNKS).coalesce(1).write.parquet(f"{arrivals}/drop-{i}")
         run_incremental_link_graph(spark, f"{arrivals}/*", store, ckpt, max_files_per_trigger=1)
     assert {r["title"]: r["links"] for r in stored_link_graph(spark, store).collect()} == {"A": ["X"], "B": ["Y"], "C": ["Z"]}
+
+
+def test_page_texts_come_in_document_order(spark):
+    revision = "<revision><id>1</id><text>{}</text></revision>"
+    records = {  # made-up pages that have texts of their own between revisions
+        "r1\nown\nr2 <text>": f"<page><title>a</title>{revision.format('r1')}<text a='>'>own</text>{revision.format('r2 <![CDATA[<text>]]>')}</page>",
+        "\nr1\nlast": f"<page><text/>{revision.format('r1')}<TEXT>last<!-- <text> --></TEXT></page>".replace("TEXT", "text"),
+        "\no\nr3": f"<page><revision><text/></revision><x><text>no</text></x><revision/><text>o</text>{revision.format('r3')}</page>",
+        "r1\nr2": f"<page>{revision.format('r1')}{revision.format('r2')}</page>",
+        "": "<page/>",
+    }
+    df = spark.createDataFrame(list(records.items()), "expected string, record string")
+    assert all(r["text"] == r["expected"] for r in parse_records(df).collect())
