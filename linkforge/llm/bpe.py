@@ -17,6 +17,7 @@ import heapq
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -32,7 +33,12 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: A single blank between two other characters always starts a new word.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 SEGMENT_CHARS = 1 << 20
-CACHE_ENTRIES = 500_000
+#: Characters of short texts or of segments that are encoded together.
+GROUP_CHARS = 1 << 20
+#: Words kept from one group to the next, about 30 MB of them at most.
+CACHE_WORDS = 100_000
+#: Bytes up to which words are handled together; longer ones go one by one.
+SHORT = 100
 NEVER_RANK = 1 << 40
 NEVER = np.int64(NEVER_RANK)
 
@@ -91,12 +97,57 @@ class BytePairCodec:
         self.reach: dict[bytes, int] = {}
         for b in self.proposals:
             self.reach[b[:3]] = max(len(b), self.reach.get(b[:3], 0))
+        self._index_prefixes()
         self.numerals = list(map(str, range(size)))
         self.words: dict[str, tuple[int, ...]] = {}
-        self.pieces: dict[str, tuple[int, ...] | None] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the words kept for reuse."""
+        self.words = {token: (i,) for token, i in self.special.items()}
+
+    def _index_prefixes(self) -> None:
+        """Number all prefixes of tokens: ``steps`` leads from a prefix and a byte to the next prefix, ``ends`` holds its token or -1."""
+        number = {b"": 0}
+        for token in self.proposals:
+            for stop in range(1, len(token) + 1):
+                number.setdefault(token[:stop], len(number))
+        ends, keys = np.full(len(number), -1), np.zeros(len(number), np.int64)
+        for prefix, i in number.items():
+            ends[i] = self.proposals.get(prefix, -1)
+            keys[i] = number[prefix[:-1]] * 256 + prefix[-1] if prefix else np.iinfo(np.int64).max
+        order = np.argsort(keys)
+        self.steps, self.next_prefix, self.ends = keys[order], order, ends
 
     # -- words ---------------------------------------------------------------
 
+    def propose_all(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Cut many short words greedily into the longest tokens: all tokens, and how many each word has."""
+        data = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+        stop = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        at = np.append(0, stop[:-1])
+        open_words, owners, tokens = np.flatnonzero(at < stop), [], []
+        while len(open_words):  # one token of every word that has bytes left
+            place, end = at[open_words], stop[open_words]
+            token, after, prefix = np.full(len(place), -1), place + 1, np.zeros(len(place), np.int64)
+            live = np.arange(len(place))
+            while len(live):
+                key = prefix[live] * 256 + data[place[live]]
+                found = np.searchsorted(self.steps, key)
+                known = self.steps[found] == key
+                live, reached = live[known], self.next_prefix[found[known]]
+                prefix[live] = reached
+                place[live] += 1
+                whole = self.ends[reached] >= 0
+                token[live[whole]], after[live[whole]] = self.ends[reached[whole]], place[live[whole]]
+                live = live[place[live] < end[live]]
+            owners.append(open_words)
+            tokens.append(token)
+            at[open_words] = after
+            open_words = open_words[after < end]
+        owner = np.concatenate(owners or [stop[:0]])
+        return np.concatenate(tokens or [stop[:0]])[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
+
     def propose(self, word: bytes) -> list[int]:
         """Cut a word greedily into the longest tokens."""
         known, reach, out, at, end = self.proposals, self.reach, [], 0, len(word)
@@ -140,7 +191,7 @@ class BytePairCodec:
 
     def merge(self, word: bytes) -> list[int]:
         """Merge a word's bytes step by step, lowest rank first, leftmost first."""
-        if len(word) > 100:
+        if len(word) > SHORT:
             return self.merge_long(word)
         ids, merges, none = [self.byte_id[b] for b in word], self.merges, (NEVER_RANK, 0)
         ranks = [merges.get(pair, none) for pair in zip(ids, ids[1:])]
@@ -180,20 +231,31 @@ class BytePairCodec:
         ids = np.array(self.byte_id, np.int64)[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), list(map(len, words)))
         done = [(owner[:0], ids[:0])]
+
+        def look(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Rank and result of the merge of each token with the next one of its word."""
+            after = np.minimum(at + 1, len(ids) - 1)
+            key = ids[at] * self.size + ids[after]
+            found = np.searchsorted(self.pair_keys, key)
+            known = (self.pair_keys[found] == key) & (owner[after] == owner[at]) & (after > at)
+            return np.where(known, self.pair_ranks[found], NEVER), self.pair_made[found]
+
+        rank, made = look(np.arange(len(ids)))
         while len(ids):
-            key = np.append(ids[:-1] * self.size + ids[1:], -1)
-            at = np.searchsorted(self.pair_keys, key)
-            inside = np.append(owner[1:] == owner[:-1], False)
-            rank = np.where(inside & (self.pair_keys[at] == key), self.pair_ranks[at], NEVER)
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
             lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(ids))))
             live = lowest < NEVER
             done.append((owner[~live], ids[~live]))
             hit = np.flatnonzero(live & (rank == lowest))
             hit = hit[np.diff(owner[hit], prepend=-1) > 0]
-            ids[hit] = self.pair_made[at[hit]]
+            ids[hit] = made[hit]
             live[hit + 1] = False
-            ids, owner = ids[live], owner[live]
+            place = (np.cumsum(live) - 1)[hit]
+            ids, owner, rank, made = ids[live], owner[live], rank[live], made[live]
+            near = np.zeros(len(ids), bool)  # only pairs next to a merge have changed
+            near[place] = near[np.maximum(place - 1, 0)] = True
+            changed = np.flatnonzero(near)
+            rank[changed], made[changed] = look(changed)
         owner, ids = (np.concatenate(d) for d in zip(*done, strict=True))
         ids = ids[np.argsort(owner, kind="stable")].tolist()
         ends = np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
@@ -202,74 +264,59 @@ class BytePairCodec:
     def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
         """Encode words of the split pattern: propose, test all pairs at once, merge what fails."""
         raw = [w.encode("utf-8", "surrogatepass") for w in words]
-        cuts = [self.propose(w) for w in raw]
-        lengths = np.fromiter(map(len, cuts), np.int64, len(cuts))
-        flat = np.fromiter(chain.from_iterable(cuts), np.int64, int(lengths.sum()))
-        owner = np.repeat(np.arange(len(cuts)), lengths)
+        long = {i: self.propose(w) for i, w in enumerate(raw) if len(w) > SHORT}
+        flat, lengths = self.propose_all([b"" if i in long else w for i, w in enumerate(raw)] if long else raw)
+        if long:
+            lengths[list(long)] = list(map(len, long.values()))
+            every = np.zeros(int(lengths.sum()), np.int64)
+            is_long = np.zeros(len(raw), bool)
+            is_long[list(long)] = True
+            is_long = np.repeat(is_long, lengths)
+            every[is_long], every[~is_long] = list(chain.from_iterable(long.values())), flat
+            flat = every
+        owner = np.repeat(np.arange(len(raw)), lengths)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         bad = inner[~self.compatible(flat[inner], flat[inner + 1])]
+        ends, ids = np.cumsum(lengths).tolist(), flat.tolist()
+        cuts = [ids[a:b] for a, b in zip([0, *ends], ends)]
         failing = np.unique(owner[bad]).tolist()
-        together = [i for i in failing if len(raw[i]) <= 100] if len(failing) > 20 else []
-        for i, ids in zip(together, self.merge_all([raw[i] for i in together]), strict=True):
-            cuts[i] = ids
+        together = [i for i in failing if i not in long] if len(failing) > 20 else []
+        for i, merged in zip(together, self.merge_all([raw[i] for i in together]), strict=True):
+            cuts[i] = merged
         for i in set(failing).difference(together):
             cuts[i] = self.merge(raw[i])
-        return list(map(tuple, cuts))
+        return list(map(tuple, cuts))  # the garbage collector passes over tuples of numbers
 
     # -- texts ---------------------------------------------------------------
 
-    def encode_plain(self, text: str) -> list[int]:
-        """Encode a text without special tokens by the split pattern alone."""
-        words = WORD.findall(text)
-        if len(self.words) > CACHE_ENTRIES:
-            self.words.clear()
-        new = list({w for w in words if w not in self.words})
-        self.words.update(zip(new, self.encode_words(new), strict=True))
-        return list(chain.from_iterable(map(self.words.__getitem__, words)))
-
-    def learn_pieces(self, new: set[str]) -> None:
-        """Encode what stands between two blanks, for reuse.
-
-        A piece that is empty or has white space at an end depends on its neighbours and gets None.
-        """
-        whole = {
-            p: [" " + p] if p.isascii() and p.isalpha() else WORD.findall(" " + p)
-            for p in new
-            if p and not p[0].isspace() and not p[-1].isspace()
-        }
-        words = list(dict.fromkeys(chain.from_iterable(whole.values())))
-        made = dict(zip(words, self.encode_words(words), strict=True)) if words else {}
-        for p in new:
-            self.pieces[p] = tuple(chain.from_iterable(map(made.__getitem__, whole[p]))) if p in whole else None
-
-    def learn_texts(self, texts: pa.Array) -> None:
-        """Encode the new pieces of many texts together; long texts bring their own along later."""
-        if len(self.pieces) > CACHE_ENTRIES:
-            self.pieces.clear()
-        found: set[str] = set()
-        for value in texts:
-            text = value.as_py()
-            if text and len(text) < SEGMENT_CHARS // 16:
-                found.update(text.split(" "))
-        self.learn_pieces(found.difference(self.pieces))
-
-    def encode_segment(self, text: str) -> list[int]:
-        """Encode one segment; blanks between words cut it into pieces that are kept for reuse."""
+    def split(self, text: str) -> list[str]:
+        """The words of a text; special tokens are words of their own, which the pattern alone never gives."""
         if self.special_split and self.special_split.search(text):
             parts = self.special_split.split(text)
-            return [i for k, p in enumerate(parts) for i in ([self.special[p]] if k % 2 else self.encode_plain(p))]
-        first, *rest = text.split(" ")
-        pieces = self.pieces
-        new = set(rest).difference(pieces)
-        if new:
-            if len(pieces) > CACHE_ENTRIES:
-                pieces.clear()
-                new = set(rest)
-            self.learn_pieces(new)
-        found = list(map(pieces.__getitem__, rest))
-        if None in found or not first or first[-1].isspace():
-            return self.encode_plain(text)
-        return [*self.encode_plain(first), *chain.from_iterable(found)]
+            return [w for k, p in enumerate(parts) for w in ([p] if k % 2 else WORD.findall(p))]
+        return WORD.findall(text)
+
+    def encode_group(self, segments: list[str]) -> list[list[int]]:
+        """Encode segments together, so that their new words are handled at once."""
+        split = list(map(self.split, segments))
+        if len(self.words) > CACHE_WORDS:
+            self.forget()
+        new = list(set().union(*split).difference(self.words))
+        self.words.update(zip(new, self.encode_words(new), strict=True))
+        return [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
+
+    def encode_parts(self, texts: Iterable[str | None]) -> Iterator[tuple[int, list[int]]]:
+        """Number of the text and token ids of its next segment, for all segments of all texts in order."""
+        owners, group, held = [], [], 0
+        for i, text in enumerate(texts):
+            for segment in self.segments(text) if text else ():
+                owners.append(i)
+                group.append(segment)
+                held += len(segment)
+                if held >= GROUP_CHARS:
+                    yield from zip(owners, self.encode_group(group), strict=True)
+                    owners, group, held = [], [], 0
+        yield from zip(owners, self.encode_group(group), strict=True)
 
     def segments(self, text: str) -> Iterator[str]:
         """Cut a long text where a new word is sure to start, so memory stays bounded."""
@@ -285,7 +332,7 @@ class BytePairCodec:
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a whole text; null counts as empty."""
-        return list(chain.from_iterable(map(self.encode_segment, self.segments(text)))) if text else []
+        return list(chain.from_iterable(ids for _, ids in self.encode_parts([text])))
 
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids))
@@ -294,16 +341,16 @@ class BytePairCodec:
         """The text of token ids; bytes that are not UTF-8 become replacement characters."""
         return self.decode_bytes(ids or ()).decode("utf-8", "replace")
 
-    def digests(self, text: str | None) -> tuple[int, str, str]:
-        """Token count, SHA-256 of the comma-joined ids, SHA-256 of the decoded text."""
-        n, of_ids, of_text = 0, hashlib.sha256(), hashlib.sha256()
-        for segment in self.segments(text) if text else ():
-            ids = self.encode_segment(segment)
+    def digests(self, texts: list[str | None]) -> list[tuple[int, str, str]]:
+        """For each text its token count, SHA-256 of the comma-joined ids, and SHA-256 of the decoded text."""
+        state = [[0, hashlib.sha256(), hashlib.sha256()] for _ in texts]
+        for i, ids in self.encode_parts(texts):
+            n, of_ids, of_text = state[i]
             if ids:
                 of_ids.update(("," * bool(n) + ",".join(map(self.numerals.__getitem__, ids))).encode())
                 of_text.update(self.decode(ids).encode())
-                n += len(ids)
-        return n, of_ids.hexdigest(), of_text.hexdigest()
+                state[i][0] = n + len(ids)
+        return [(n, of_ids.hexdigest(), of_text.hexdigest()) for n, of_ids, of_text in state]
 
 
 @lru_cache(maxsize=2)
@@ -329,10 +376,11 @@ def _with_columns(df: DataFrame, text: str, vocabulary: str, made: dict[str, str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
                 columns = function(own, part.column(part.num_columns - 1))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names=[*keep, *made])
+        own.forget()  # the worker lives on and serves other stages
 
     return frame.mapInArrow(run, schema)
 
@@ -345,8 +393,11 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", ids: str =
     """
 
     def encode(c: BytePairCodec, col: pa.Array) -> list[pa.Array]:
-        c.learn_texts(col)
-        return [pa.array([c.encode(t.as_py()) for t in col], pa.list_(pa.int32()))]
+        ids = [array("i") for _ in range(len(col))]
+        for i, found in c.encode_parts(t.as_py() for t in col):
+            ids[i].extend(found)
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))]
 
     return _with_columns(df, text, vocabulary, {ids: "array<int>"}, encode)
 
@@ -365,8 +416,7 @@ def round_trip_digests(df: DataFrame, vocabulary: str, text: str = "text") -> Da
     """
 
     def digest(c: BytePairCodec, col: pa.Array) -> list[pa.Array]:
-        c.learn_texts(col)
-        rows = [c.digests(t.as_py()) for t in col]
+        rows = c.digests(col.to_pylist())
         return [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
 
     return _with_columns(df, text, vocabulary, {"n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string"}, digest)

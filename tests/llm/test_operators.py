@@ -65,13 +65,21 @@ def test_bpe_equals_the_tokenizers_library(docs, plain, empty):
     assert bpe.encode_texts(empty, vocabulary).count() == 0
 
 
-def test_bpe_random_words_and_segments():
+def test_bpe_random_words_and_segments(monkeypatch):
     theirs = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     own, draw = bpe.BytePairCodec(bpe.read_vocabulary()), random.Random(1)
     pieces = ["a", "b", " ", "  ", "\n", "ing", "the", "'s", "é", "日", "1", "!!", "<|endoftext|>", " ", "_"]
     for _ in range(3000):
         text = "".join(draw.choices(pieces, k=draw.randint(0, 30)))
         assert own.encode(text) == theirs.encode(text, add_special_tokens=False).ids, text
+    many = ["".join(draw.choices(pieces, k=draw.randint(0, 9))) for _ in range(3000)] + [None, "", "x" * 300 + " y"]
+    assert [ids for _, ids in own.encode_parts(filter(None, many))] == [theirs.encode(t, add_special_tokens=False).ids for t in many if t]
+    monkeypatch.setattr(bpe, "SEGMENT_CHARS", 50)
+    monkeypatch.setattr(bpe, "GROUP_CHARS", 200)
+    monkeypatch.setattr(bpe, "CACHE_WORDS", 100)
+    long = " ".join(filter(None, many))
+    assert own.encode(long) == theirs.encode(long, add_special_tokens=False).ids
+    own.forget()
     word = "".join(draw.choices("abcdefghij", k=5000))
     assert own.encode(word) == theirs.encode(word, add_special_tokens=False).ids
 
