@@ -26,6 +26,7 @@ from linkforge.operators.links import (
     rejection_summary,
 )
 from linkforge.operators.matrix import assign_index, transition_entries, transition_rows
+from linkforge.operators.mentions import phrase_mentions, unlinked_text
 from linkforge.operators.pages import extract_pages, parse_records
 from linkforge.plans.tables import table
 from linkforge.session import materialize, work_path
@@ -170,6 +171,32 @@ def anchor_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(totals, "anchor").select("anchor", "dst", "occurrences", "pages", (F.col("occurrences") / F.col("total")).alias("share"))
 
 
+def link_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Wordings on a page that lead to another page wherever they are linked, but are not linked on this one.
+
+    A wording leads to the page that most of its links lead to; titles that no
+    link shows count too.  ``link_rate`` is the share of a wording's occurrences,
+    over all pages, that are links.  Only pages of the dump are suggested, never
+    the page itself nor one that it already links to.
+    """
+    text = F.col("text")
+    pages = pages_of(spark, folder).select("file", "record_no", "title", "raw_title", "text", distinct_link_targets(text).alias("targets"), unlinked_text(text).alias("plain"))
+    pages = materialize(pages, "pages")
+    first = F.min(F.struct(-F.col("occurrences"), "dst")).alias("first")
+    leads = anchor_counts(pages).groupBy(F.col("anchor").alias("phrase")).agg(F.sum("occurrences").alias("links"), first)
+    leads = materialize(leads.select("phrase", "links", "first.dst"), "anchors")
+    titles = pages.select(F.col("raw_title").alias("phrase"), F.lit(0).cast("bigint").alias("links"), F.col("title").alias("dst")).distinct()
+    phrases = leads.union(titles.join(leads, "phrase", "left_anti"))
+    phrases = materialize(phrases.join(pages.select(F.col("title").alias("dst")).distinct(), "dst", "left_semi"), "phrases")
+
+    mentions = materialize(phrase_mentions(pages, phrases), "mentions")
+    rates = mentions.groupBy("phrase").agg(F.sum("mentions").alias("all")).join(phrases, "phrase")
+    rates = rates.select("phrase", "dst", (F.col("links") / (F.col("links") + F.col("all"))).alias("link_rate"))
+    found = mentions.join(rates, "phrase").join(pages.select("file", "record_no", "title", "targets"), ["file", "record_no"])
+    new = (F.col("dst") != F.col("title")) & ~F.array_contains("targets", F.col("dst"))
+    return found.where(new).select("file", "record_no", "title", "phrase", "dst", "mentions", "link_rate")
+
+
 def title_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised titles shared by several records, with the raw titles behind them."""
     pages = pages_of(spark, folder)
