@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Same projection as dump pages, plus a column that receives unparsable documents.
 CHECKED_PAGE_SCHEMA = "title string, text array<string>, revision array<struct<text:string>>, _malformed string"
 
+# Who saved the revision.
+AUTHOR_SCHEMA = "revision array<struct<contributor:struct<username:string,ip:string>>>"
+
 CHECKED_OPTIONS = {
     "excludeAttribute": "true",
     "ignoreSurroundingSpaces": "false",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkforge.functions.feed import (
+    AUTHOR_SCHEMA,
     CHECKED_OPTIONS,
     CHECKED_PAGE_SCHEMA,
     REASON_MALFORMED,
@@ -89,6 +90,13 @@ def valid_events(events: DataFrame) -> DataFrame:
     return c.where(F.col("reason").isNull()).drop("reason").withColumn("title", normalize_title(F.col("raw_title")))
 
 
+def with_authors(valid: DataFrame) -> DataFrame:
+    """Valid events with ``author``: the user name of the payload's revision, else its address, else null."""
+    revisions = F.from_xml(F.col("payload"), AUTHOR_SCHEMA, {**CHECKED_OPTIONS, "columnNameOfCorruptRecord": "_none"})["revision"]
+    by = F.get(revisions, F.lit(0))["contributor"]
+    return valid.withColumn("author", F.coalesce(F.nullif(by["username"], F.lit("")), F.nullif(by["ip"], F.lit(""))))
+
+
 def latest_revisions(valid: DataFrame) -> DataFrame:
     """Per ``(wiki, page_id)``: the valid event with the greatest ``(event_time, rev_id)`` and its sorted distinct targets.
 
@@ -162,8 +170,13 @@ def link_history(valid: DataFrame) -> DataFrame:
     additions and removals alternate, so a period runs from an addition to the
     next change.  That is found by number, as in :func:`link_changes`.
     """
+    return link_periods(with_targets(valid))
+
+
+def link_periods(revisions: DataFrame) -> DataFrame:
+    """:func:`link_history` for revisions whose targets are already in ``links``."""
     page = ["wiki", "page_id"]
-    last = with_targets(valid).groupBy(*page, "event_time").agg(F.max(F.struct("rev_id", "event_id", "links")).alias("m"))
+    last = revisions.groupBy(*page, "event_time").agg(F.max(F.struct("rev_id", "event_id", "links")).alias("m"))
     changes = materialize(changes_between(last.select(*page, "event_time", "m.*")), "changes")
     one = changes.select(*page, "event_time", F.explode("added").alias("dst"), F.lit(True).alias("starts")).union(
         changes.select(*page, "event_time", F.explode("removed"), F.lit(False))

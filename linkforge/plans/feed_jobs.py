@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkforge.operators import feed as FD
 from linkforge.operators.algorithms import index_graph, pagerank_by_node
 from linkforge.operators.graph import build_adjacency
+from linkforge.operators.history import daily_in_degree, line_authors, link_reverts
 from linkforge.plans.dump_jobs import edges_of
 from linkforge.plans.graph_jobs import dump_pagerank
 from linkforge.plans.tables import table
@@ -67,6 +68,17 @@ def feed_current_links(spark: SparkSession, folder: str) -> DataFrame:
     return FS.read_current_links(spark, out)
 
 
+def feed_link_reverts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream: edits that undo link changes by bringing back an earlier set of the page's links.
+
+    The stream stores the links of every event; reverts are read off all of them,
+    since a late event can make or unmake a revert.
+    """
+    out, ckpt = work_path(spark, "link-events"), work_path(spark, "link-events-ckpt")
+    FS.run_link_events(spark, f"{folder}/{FEED_FILES}", out, ckpt)
+    return link_reverts(FS.read_link_events(spark, out))
+
+
 def approx_hourly_distinct_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Stream: estimated distinct pages per wiki and event-time hour."""
     out, ckpt = work_path(spark, "hourly"), work_path(spark, "hourly-ckpt")
@@ -98,6 +110,17 @@ def feed_link_history(spark: SparkSession, folder: str) -> DataFrame:
     return FD.link_history(valid_of(spark, folder))
 
 
+def feed_daily_in_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pages linked to each target at the end of every day of the feed."""
+    revisions = materialize(FD.with_targets(valid_of(spark, folder)), "revisions")
+    return daily_in_degree(FD.link_periods(revisions), revisions.agg(F.max(FD.utc_day("event_time")).alias("last")))
+
+
+def feed_line_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Who wrote each line of every page's current text, and in which edit."""
+    return line_authors(FD.with_authors(valid_of(spark, folder)))
+
+
 def feed_daily_link_churn(spark: SparkSession, folder: str) -> DataFrame:
     return FD.daily_link_churn(FD.link_changes(valid_of(spark, folder)))
 

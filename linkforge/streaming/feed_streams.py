@@ -124,14 +124,8 @@ def read_clean(spark: SparkSession, clean_table: str, quarantine_table: str) ->
     return _routed(spark, clean_table, quarantine_table).where(F.col("reason").isNull()).select(*EVENT_COLS)
 
 
-def run_current_links(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True, file_glob: str | None = None):
-    """Keep, per page, the links of its latest valid revision; late revisions win only if they are later.
-
-    Each batch stores the links of its events, null for invalid ones, and a digest
-    in place of the payload.  A run over the available data ends with an upsert of
-    the pages (:func:`upsert_current_links`); call it as often as needed while a
-    stream goes on.
-    """
+def run_link_events(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True, file_glob: str | None = None):
+    """Store the links of every event, null for invalid ones, and a digest in place of the payload."""
 
     def store(df: DataFrame, batch_id: int) -> None:
         events = distinct_events(df).withColumnRenamed("first_arrival", "arrival_time").drop("deliveries")
@@ -140,7 +134,22 @@ def run_current_links(spark: SparkSession, source: str, table: str, checkpoint:
         append_batch(links, f"{table}/events", batch_id)
 
     feed = feed_stream(spark, source, max_files_per_trigger, file_glob)
-    query = _run(feed.writeStream.foreachBatch(store), checkpoint, available_now)
+    return _run(feed.writeStream.foreachBatch(store), checkpoint, available_now)
+
+
+def read_link_events(spark: SparkSession, table: str) -> DataFrame:
+    """The valid events stored so far with their ``title`` and ``links``, one row per event."""
+    events = _first_deliveries(read_all(spark, f"{table}/events", LINKS_SCHEMA), "title", "links")
+    return events.where(F.col("title").isNotNull())
+
+
+def run_current_links(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True, file_glob: str | None = None):
+    """Keep, per page, the links of its latest valid revision; late revisions win only if they are later.
+
+    A run over the available data ends with an upsert of the pages
+    (:func:`upsert_current_links`); call it as often as needed while a stream goes on.
+    """
+    query = run_link_events(spark, source, table, checkpoint, max_files_per_trigger, available_now, file_glob)
     if available_now:
         upsert_current_links(spark, table)
     return query
@@ -150,8 +159,7 @@ def upsert_current_links(spark: SparkSession, table: str) -> None:
     """Bring the stored pages up to the newest batch of events."""
     newest = newest_batch(spark, f"{table}/events")
     if newest is not None:
-        events = _first_deliveries(read_all(spark, f"{table}/events", LINKS_SCHEMA), "title", "links")
-        append_batch(latest_of(events.where(F.col("title").isNotNull())), f"{table}/pages", newest)
+        append_batch(latest_of(read_link_events(spark, table)), f"{table}/pages", newest)
 
 
 def read_current_links(spark: SparkSession, table: str) -> DataFrame:
