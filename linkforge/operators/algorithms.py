@@ -412,3 +412,70 @@ def label_propagation(graph: IndexedGraph, rounds: int = 10) -> DataFrame:
         labels = nxt
     names = graph.nodes.select(F.col("id").alias("label"), F.col("node").alias("community"))
     return _with_text(labels.join(names, "label"), graph).select("node", "community")
+
+
+# Critical links -------------------------------------------------------------------------------
+
+
+def _spanning_forest(und: DataFrame, roots: DataFrame) -> DataFrame:
+    """Breadth-first trees from the ``roots``: ``(id, parent)``, the parent of a root being null.
+
+    A neighbour of one level lies in the same level, the one before or the next,
+    so each round looks at two levels only.
+    """
+    levels = [materialize(roots.select("id", F.lit(None).cast("bigint").alias("parent")), "level")]
+    while True:
+        reached = und.join(levels[-1].select(F.col("id").alias("v")), "v").groupBy(F.col("u").alias("id")).agg(F.min("v").alias("parent"))
+        for known in levels[-2:]:
+            reached = reached.join(known.select("id"), "id", "left_anti")
+        levels.append(materialize(reached, "level"))
+        if levels[-1].isEmpty():
+            break
+    out = levels[0]
+    for level in levels[1:-1]:
+        out = out.union(level)
+    kept = materialize(out, "forest")
+    for level in levels:
+        release(level)
+    return kept
+
+
+def critical_links(graph: IndexedGraph) -> DataFrame:
+    """Links, without regard to direction, whose loss splits their component: ``(inner, outer, cut_off)``.
+
+    Every link outside a spanning forest gets a random-looking 128-bit number,
+    and the numbers of all links at the nodes of a subtree are combined by
+    exclusive or.  A link inside the subtree counts twice and vanishes, so the
+    result is zero exactly if no second link leaves the subtree; another zero has
+    a chance of 2 ** -128.  Subtrees are summed up over ancestors at doubling
+    distances, so deep trees need few rounds.  ``cut_off`` is the number of nodes
+    in the smaller part, which holds ``outer``; of equal parts, it is the one whose
+    end of the link comes later in byte order.
+    """
+    und = kept_by(_undirected(graph), "v")
+    members = connected_components(graph).join(graph.nodes, "node").select("id", (F.col("node") == F.col("component")).alias("root"), F.col("size").alias("whole"))
+    members = materialize(members, "members")
+    forest = _spanning_forest(und, members.where("root"))
+
+    ends = [F.least("id", "parent").alias("u"), F.greatest("id", "parent").alias("v")]
+    others = und.where("u < v").join(forest.where("parent is not null").select(*ends), ["u", "v"], "left_anti")
+    others = others.select("u", "v", F.xxhash64("u", "v").alias("x"), F.xxhash64(F.lit("second"), "v", "u").alias("y"))
+    marks = others.select(F.col("u").alias("id"), "x", "y").union(others.select("v", "x", "y")).groupBy("id").agg(F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y"))
+    none = F.lit(0).cast("bigint")
+    state = forest.join(marks, "id", "left").select("id", F.col("parent").alias("up"), F.coalesce("x", none).alias("x"), F.coalesce("y", none).alias("y"), F.lit(1).cast("bigint").alias("size"))
+    state = materialize(state, "subtrees")
+    while not state.where("up is not null").isEmpty():
+        below = state.where("up is not null").groupBy(F.col("up").alias("id")).agg(F.bit_xor("x").alias("bx"), F.bit_xor("y").alias("by"), F.sum("size").alias("more"))
+        above = state.where("up is not null").select(F.col("id").alias("up"), F.col("up").alias("next"))
+        joined = state.join(below, "id", "left").join(above, "up", "left")
+        sums = [F.col(c).bitwiseXOR(F.coalesce(b, none)).alias(c) for c, b in (("x", "bx"), ("y", "by"))]
+        new = materialize(joined.select("id", F.col("next").alias("up"), *sums, (F.col("size") + F.coalesce("more", none)).alias("size")), "subtrees")
+        release(state)
+        state = new
+
+    cut = state.where("x = 0 and y = 0").join(forest.where("parent is not null"), "id").join(members, "id")
+    rest = F.col("whole") - F.col("size")
+    below = (F.col("size") < rest) | ((F.col("size") == rest) & (F.col("id") > F.col("parent")))
+    cut = cut.select(F.when(below, F.col("parent")).otherwise(F.col("id")).alias("a"), F.when(below, F.col("id")).otherwise(F.col("parent")).alias("b"), F.least("size", rest).alias("cut_off"))
+    named = cut.join(graph.nodes.select(F.col("id").alias("a"), F.col("node").alias("inner")), "a").join(graph.nodes.select(F.col("id").alias("b"), F.col("node").alias("outer")), "b")
+    return named.select("inner", "outer", "cut_off")

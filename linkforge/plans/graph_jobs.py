@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkforge.operators import algorithms as A
-from linkforge.plans.dump_jobs import link_graph_of
+from linkforge.plans.dump_jobs import link_graph_of, resolved_link_graph
 from linkforge.plans.stored_graph import adjacency_of
 from linkforge.session import materialize
 
@@ -44,6 +44,11 @@ def dump_top_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "node", "score")
 
 
+def critical_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of the graph a reader can walk that alone hold parts of it together, and how many articles each would cut off."""
+    return A.critical_links(A.index_graph(resolved_link_graph(spark, folder).select("title", "links")))
+
+
 def personalized_pagerank(spark: SparkSession, folder: str, seed: str = SEED_PAGE) -> DataFrame:
     """PageRank restarting at one seed page."""
     return A.personalized_pagerank_by_node(_graph(spark, folder), seed)
