@@ -4,7 +4,8 @@ The arrival folder receives Parquet files of chunk rows ``(file, seq, body)``.
 The chunks of a dump file may come in any order and over several batches.  Each
 micro-batch:
 
-1. stores the arriving chunks in a replay-safe log table;
+1. stores the arriving chunks in a replay-safe log table, dealt into folders by
+   file, so that only the folders of the files it touched are read again;
 2. takes every dump file it touched whose stored chunks run from 0 without a
    gap, and cuts it into records, pages and per-record distinct targets,
    exactly as the batch job does;
@@ -27,6 +28,8 @@ from linkforge.sources.dump import scan_records
 from linkforge.streaming.log_table import append_batch, read_all
 
 CHUNK_SCHEMA = "file string, seq int, body string"
+#: Folders that the stored chunks of each batch are dealt into.
+BUCKETS = 1024
 EDGE_SCHEMA = "file string, record_no bigint, src string, dst string"
 FILE_SCHEMA = "file string"
 
@@ -52,8 +55,10 @@ def run_incremental_link_graph(
     chunks_table = f"{store.rstrip('/')}/chunks"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, chunks_table, batch_id)
-        stored = read_all(batch.sparkSession, chunks_table, CHUNK_SCHEMA).select("file", "seq", "body")
+        dealt = batch.withColumn("bucket", F.pmod(F.xxhash64("file"), F.lit(BUCKETS)).cast("int"))
+        append_batch(dealt.repartition("bucket"), chunks_table, batch_id, ["bucket"])
+        touched = [r["bucket"] for r in dealt.select("bucket").distinct().collect()]
+        stored = read_all(batch.sparkSession, chunks_table, f"{CHUNK_SCHEMA}, bucket int").where(F.col("bucket").isin(touched)).select("file", "seq", "body")
         seen = stored.join(batch.select("file").distinct(), "file", "left_semi")
         span = seen.groupBy("file").agg(F.max("seq").alias("last"), F.count_distinct("seq").alias("n"))
         whole = seen.join(span.where(F.col("n") == F.col("last") + 1), "file", "left_semi").dropDuplicates(["file", "seq"])

@@ -44,13 +44,13 @@ def _committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
     return out
 
 
-def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def append_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows, unless that batch already committed."""
     spark = df.sparkSession
     fs, attempts = _fs(spark, f"{table.rstrip('/')}/batch_id={batch_id}/*/_SUCCESS")
     if fs.globStatus(attempts):  # looks at this batch's folder only
         return
-    df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def newest_batch(spark: SparkSession, table: str) -> int | None:
@@ -64,9 +64,9 @@ def read_all(spark: SparkSession, table: str, schema: str) -> DataFrame:
     if not attempts:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("bigint")).limit(0)
     paths = [path for _, path in sorted(attempts.items())]
-    rows = spark.read.schema(schema).parquet(*paths)
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("bigint")
-    return rows.withColumn("batch_id", batch)
+    # Below the table's folder, Spark reads the batch and the attempt off the folder names.
+    rows = spark.read.option("basePath", table).schema(schema).parquet(*paths)
+    return rows.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
 def read_latest(spark: SparkSession, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
