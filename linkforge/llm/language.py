@@ -6,14 +6,14 @@ next shorter one (escape method C, with exclusion), so every byte has an exact
 code length in every language.  A text belongs to the language that codes it
 in the fewest bits.
 
-Training counts four-byte strings on the cluster.  The counts are then frozen:
-the code lengths of all known contexts are compiled into one table, and scoring
-a byte takes two look-ups.
+Training counts four-byte strings on the cluster.  The counts are then frozen
+into sorted tables that hold only the contexts and bytes that each language has
+shown, so no context has to go however many languages there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,41 +23,92 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 ORDER = 3
+#: Bytes of text scored at once.
 BLOCK = 1 << 20
-#: Contexts compiled at once.
-CONTEXTS = 1000
+
+
+@dataclass
+class Lengths:
+    """Bits for keys in ascending order; a key is a language number above the four bytes of a string."""
+
+    keys: np.ndarray
+    bits: np.ndarray
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is held, and its bits (0 if not)."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        held = self.keys[at] == keys
+        return held, np.where(held, self.bits[at], 0.0)
 
 
 @dataclass
 class ContextModel:
-    """Frozen code lengths.
+    """Frozen code lengths of every language, for contexts of 0 to ``ORDER`` bytes.
 
-    ``symbol`` maps a byte to its number in the training alphabet (0: new).
-    ``longest`` maps three such numbers to the row of the longest known
-    context, and ``bits[row * alphabet + symbol]`` holds one code length for
-    each language.
+    ``shown[k]`` codes a byte after a context of ``k`` bytes that it has
+    followed; ``escapes[k]`` codes the step from such a context to the next
+    shorter one.
     """
 
     languages: list[str]
-    symbol: np.ndarray
-    longest: np.ndarray
-    bits: np.ndarray
-
-    def code_lengths(self, text: bytes) -> np.ndarray:
-        """Bits that each language needs for the whole text."""
-        total, size = np.zeros(len(self.languages)), int(self.symbol.max()) + 1
-        for at in range(0, len(text), BLOCK):
-            before = text[max(0, at - ORDER) : at].rjust(ORDER, b"\0")
-            x = self.symbol[np.frombuffer(before + text[at : at + BLOCK], np.uint8)]
-            context = (x[:-3] * size + x[1:-2]) * size + x[2:-1]
-            total += self.bits[self.longest[context] * size + x[3:]].sum(axis=0, dtype=np.float64)
-        return total
-
-    def predict(self, text: str) -> tuple[str, float]:
-        """The language that codes the text shortest, and its share among all by probability."""
-        bits = self.code_lengths(text.encode("utf-8", "surrogatepass"))
-        best = int(bits.argmin())
-        return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
+    shown: list[Lengths]
+    escapes: list[Lengths]
+
+    def string_bits(self, grams: np.ndarray) -> np.ndarray:
+        """Bits that each language needs for the last byte of each four-byte string after the other three."""
+        out = np.zeros((len(grams), len(self.languages)))
+        for lang in range(len(self.languages)):
+            left = np.arange(len(grams))
+            for order in range(ORDER, -1, -1):
+                string = grams[left] & ((1 << 8 * (order + 1)) - 1) | lang << 32
+                held, bits = self.shown[order].find(string)
+                out[left[held], lang] += bits[held]
+                left, string = left[~held], string[~held]
+                out[left, lang] += self.escapes[order].find(string >> 8 & ((1 << 8 * order) - 1) | lang << 32)[1]
+            out[left, lang] += 8
+        return out
+
+    def code_lengths(self, texts: Iterable[bytes]) -> np.ndarray:
+        """Bits that each language needs for each whole text; about ``BLOCK`` bytes are held at once."""
+        total: list[np.ndarray] = []
+        block: list[tuple[int, np.ndarray]] = []
+
+        def score() -> None:
+            grams = np.concatenate([g for _, g in block])
+            different = np.unique(grams)
+            bits, place, at = self.string_bits(different.astype(np.int64)), np.searchsorted(different, grams), 0
+            for number, own in block:
+                total[number] += bits[place[at : at + len(own)]].sum(axis=0)
+                at += len(own)
+            block.clear()
+
+        size = 0
+        for number, text in enumerate(texts):
+            total.append(np.zeros(len(self.languages)))
+            for at in range(0, len(text), BLOCK):
+                block.append((number, four_bytes(text[max(0, at - ORDER) : at].rjust(ORDER, b"\0") + text[at : at + BLOCK])))
+                size += len(block[-1][1])
+                if size >= BLOCK:
+                    score()
+                    size = 0
+        if block:
+            score()
+        return np.array(total).reshape(-1, len(self.languages))
+
+    def predict(self, texts: Iterable[str]) -> list[tuple[str, float]]:
+        """For each text the language that codes it shortest, and its share among all by probability."""
+        bits = self.code_lengths(t.encode("utf-8", "surrogatepass") for t in texts)
+        best = bits.argmin(axis=1)
+        share = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+        return [(self.languages[b], float(s)) for b, s in zip(best, share, strict=True)]
+
+
+def four_bytes(text: bytes) -> np.ndarray:
+    """Every four neighbouring bytes as one number."""
+    x = np.frombuffer(text, np.uint8).astype(np.uint32)
+    return x[:-3] << 24 | x[1:-2] << 16 | x[2:-1] << 8 | x[3:]
 
 
 def count_strings(labelled: DataFrame, text: str, lang: str) -> DataFrame:
@@ -69,67 +120,37 @@ def count_strings(labelled: DataFrame, text: str, lang: str) -> DataFrame:
             for value, name in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
                 by_lang.setdefault(name, []).append(b"\0" * ORDER + value.as_py().encode("utf-8", "surrogatepass"))
             for name, texts in by_lang.items():
-                grams = []
-                for t in texts:
-                    x = np.frombuffer(t, np.uint8).astype(np.int64)
-                    grams.append(x[:-3] << 24 | x[1:-2] << 16 | x[2:-1] << 8 | x[3:])
-                gram, n = np.unique(np.concatenate(grams), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(gram), pa.string()), pa.array(gram), pa.array(n)], names=["lang", "gram", "n"])
+                gram, n = np.unique(np.concatenate([four_bytes(t) for t in texts]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(gram), pa.string()), pa.array(gram.astype(np.int64)), pa.array(n)], names=["lang", "gram", "n"])
 
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang"))
     counted = rows.mapInArrow(run, "lang string, gram bigint, n bigint")
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def compile_model(counts: pa.Table, max_cells: int = 1 << 24) -> ContextModel | None:
-    """Turn string counts ``(lang, gram, n)`` into the frozen table; the rarest contexts go if it would exceed ``max_cells``."""
+def compile_model(counts: pa.Table) -> ContextModel | None:
+    """Turn string counts ``(lang, gram, n)`` into frozen code lengths; every context and byte seen is kept."""
     if not counts.num_rows:
         return None
     names = counts["lang"].combine_chunks().dictionary_encode()
     found = names.dictionary.to_pylist()
     languages = sorted(found)
-    lang = np.array([languages.index(name) for name in found])[np.asarray(names.indices)]
+    lang = np.array([languages.index(name) for name in found], np.int64)[np.asarray(names.indices)] << 32
     gram, n = np.asarray(counts["gram"]), np.asarray(counts["n"])
-    parts = [(gram >> shift & 255).astype(np.int64) for shift in (24, 16, 8, 0)]
-    known = np.unique(np.concatenate([np.unique(p) for p in parts]))
-    symbol = np.zeros(256, np.int64)
-    symbol[known] = np.arange(1, len(known) + 1)
-    size, width = len(known) + 1, len(languages)
-    a, b, c, s = (symbol[p] for p in parts)
-    bytes_of = np.ones((size, 1))  # how many bytes a symbol stands for
-    bytes_of[0] = 256 - len(known)
-
-    row_of = np.zeros(1, np.int64)  # context code of the order below -> row
-    most = max(1, max_cells // (size * width))
-    chances = np.empty((most, size, width), np.float32)
-    first = 0
-    for order, code in enumerate((np.zeros_like(a), c, b * size + c, (a * size + b) * size + c)):
-        contexts, which = np.unique(code, return_inverse=True)
-        room = most - first
-        if len(contexts) > room:
-            kept = np.sort(np.argsort(-np.bincount(which, n), kind="stable")[:room])
-            place = np.full(len(contexts), -1)
-            place[kept] = np.arange(len(kept))
-            contexts, which = contexts[kept], place[which]
-        by_context = np.argsort(which, kind="stable")
-        for start in range(0, len(contexts), CONTEXTS):
-            part = contexts[start : start + CONTEXTS]
-            rows = by_context[slice(*np.searchsorted(which, [start, start + len(part)], sorter=by_context))]
-            seen = np.zeros((len(part), size, width))
-            np.add.at(seen, (which[rows] - start, s[rows], lang[rows]), n[rows])
-            below = chances[row_of[part % size ** (order - 1)]].astype(np.float64) if order else np.full((1, size, width), 1 / 256)
-            total, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-            left = np.maximum((below * (seen == 0) * bytes_of).sum(axis=1, keepdims=True), 1e-30)
-            escaped = below * kinds / np.maximum(total + kinds, 1) / left
-            now = np.where(total == 0, below, np.where(seen > 0, seen / np.maximum(total + kinds, 1), escaped))
-            chances[first + start : first + start + len(part)] = now
-        # Contexts that this order does not know keep the row of the order below.
-        longest = row_of[np.arange(size**order) % size ** max(order - 1, 0)]
-        longest[contexts] = first + np.arange(len(contexts))
-        row_of, first = longest, first + len(contexts)
-    bits = chances[:first]
-    np.negative(np.log2(bits, out=bits), out=bits)
-    return ContextModel(languages, symbol, row_of.astype(np.int32), bits.reshape(-1, width))
+    shown: list[Lengths] = []
+    escapes: list[Lengths] = []
+    for order in range(ORDER + 1):
+        strings, which = np.unique(gram & ((1 << 8 * (order + 1)) - 1) | lang, return_inverse=True)
+        seen = np.bincount(which, n)
+        contexts, which = np.unique(strings >> 32 << 32 | strings >> 8 & ((1 << 8 * order) - 1), return_inverse=True)
+        total, kinds = np.bincount(which, seen), np.bincount(which)
+        # Whatever a context has shown cannot follow an escape from it, so the rest shares the whole chance.
+        shorter = strings >> 32 << 32 | strings & ((1 << 8 * order) - 1)
+        below = np.exp2(-shown[-1].find(shorter)[1]) if order else np.full(len(strings), 1 / 256)
+        left = np.maximum(1 - np.bincount(which, below), 1e-12)
+        shown.append(Lengths(strings, -np.log2(seen / (total + kinds)[which])))
+        escapes.append(Lengths(contexts, -np.log2(kinds / (total + kinds) / left)))
+    return ContextModel(languages, shown, escapes)
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", rows_per_language: int = 5000) -> ContextModel | None:
@@ -169,7 +190,11 @@ def identify(df: DataFrame, model: ContextModel | None, text: str = "text", pred
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            found = [(UNDETERMINED, 0.0) if own is None or not t.is_valid else own.predict(t.as_py()) for t in batch.columns[-1]]
+            found = [(UNDETERMINED, 0.0)] * batch.num_rows
+            if own is not None:
+                known = np.flatnonzero(batch.columns[-1].is_valid())
+                for i, result in zip(known, own.predict(t.as_py() for t in batch.columns[-1] if t.is_valid), strict=True):
+                    found[i] = result
             made = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names=[*keep, prediction, score])
 

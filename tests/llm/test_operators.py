@@ -11,6 +11,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -108,9 +109,17 @@ def test_exact_copies(docs, plain, empty):
         groups[t].append(i)
     expected = {(i, min(groups[t]), len(groups[t]), i == min(groups[t]), sha(t)) for i, t in normal.items()}
     assert {tuple(r) for r in exact_dedup.copy_groups(docs).collect()} == expected
+    assert {tuple(r) for r in exact_dedup.copy_groups(docs, piece=100).collect()} == expected  # copies spread over many runs
     assert exact_dedup.copy_groups(empty).count() == 0
 
 
+def test_ordinary_copies_meet_in_the_sorted_run(docs, plain):
+    runs = exact_dedup.sorted_runs(docs).collect()
+    sizes = Counter(bytes(r["digest"]) for r in runs)
+    assert len(runs) == len(plain) and max(sizes.values()) > 1
+    assert all(r["n"] == sizes[bytes(r["digest"])] and not r["split"] for r in runs)
+
+
 def test_top_k_is_exact_with_ties_and_bad_vectors(spark):
     draw = np.random.default_rng(3)
     rows = [(i, [float(x) for x in draw.normal(size=8)]) for i in range(300)] + [(300 + i, [0.5] * 8) for i in range(30)]
@@ -126,6 +135,36 @@ def test_top_k_is_exact_with_ties_and_bad_vectors(spark):
     assert got == expected
 
 
+def plain_chances(texts: list[bytes], before: bytes, order: int) -> list[float]:
+    """Chance of each byte after ``before`` by escape method C with exclusion."""
+    if order < 0:
+        return [1 / 256] * 256
+    below = plain_chances(texts, before, order - 1)
+    padded = [b"\0\0\0" + t for t in texts]
+    seen = Counter(t[i] for t in padded for i in range(3, len(t)) if t[i - order : i] == before[3 - order :])
+    if not seen:
+        return below
+    total, left = seen.total() + len(seen), sum(p for s, p in enumerate(below) if s not in seen)
+    return [seen[s] / total if s in seen else below[s] * len(seen) / total / left for s in range(256)]
+
+
+def test_code_lengths_equal_a_plain_version_for_many_languages():
+    draw = random.Random(6)
+    texts = {f"l{i:02}": [bytes(draw.choices(range(40 + i, 190 + i), k=400)), b"abcabcabd"] for i in range(50)}
+    rows = [(name, int.from_bytes((b"\0\0\0" + t)[i : i + 4]), 1) for name, own in texts.items() for t in own for i in range(len(t))]
+    counts = Counter((name, gram) for name, gram, _ in rows)
+    table = pa.table({"lang": [k[0] for k in counts], "gram": [k[1] for k in counts], "n": list(counts.values())})
+    model = language.compile_model(table)
+    assert len(model.shown[3].keys) == len(counts)  # nothing seen is left out
+    text = texts["l07"][0][:20] + b"abcabz\xff"
+    got = model.code_lengths([text])[0]
+    for i in (0, 7, 49):
+        padded = b"\0\0\0" + text
+        chances = [plain_chances(texts[f"l{i:02}"], padded[k - 3 : k], 3)[padded[k]] for k in range(3, len(padded))]
+        assert got[i] == pytest.approx(-np.log2(chances).sum())
+    assert got.argmin() == 7
+
+
 def test_language_held_out(spark, empty):
     draw = random.Random(4)
     other = "el barco navega sobre un mar azul mientras siete gaviotas gritan".split()
@@ -135,6 +174,11 @@ def test_language_held_out(spark, empty):
     got = {r["doc_id"]: r for r in language.identify(test, model).collect()}
     assert all(got[i]["lang_pred"] == lang for i, _, lang in rows[200:])
     assert all(got[i]["lang_pred"] == "und" and got[i]["score"] == 0 for i in (900, 901, 902))
+    # Every text is coded with exact lengths, also when it is longer than a block.
+    sample = [t.encode() for _, t, _ in rows[200:220]] + ["é".encode() * 700_000, b"x"]
+    together = model.code_lengths(sample)
+    assert np.array_equal(together[:20], np.array([model.code_lengths([t])[0] for t in sample[:20]]))
+    assert together.shape == (22, 2) and np.isfinite(together).all()
     assert language.train(empty) is None and language.identify(test, None).where("lang_pred = 'und'").count() == test.count()
 
 
