@@ -14,6 +14,7 @@ from linkforge.operators import feed as FD
 from linkforge.operators.algorithms import index_graph, pagerank_by_node
 from linkforge.operators.graph import build_adjacency
 from linkforge.operators.history import daily_in_degree, line_authors, link_reverts
+from linkforge.operators.rank_updates import update_ranks
 from linkforge.plans.dump_jobs import edges_of
 from linkforge.plans.graph_jobs import dump_pagerank
 from linkforge.plans.tables import table
@@ -144,6 +145,13 @@ def feed_current_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return pagerank_by_node(index_graph(current))
 
 
+def _with_updates(edges: DataFrame, updates: DataFrame) -> DataFrame:
+    """The graph of ``edges`` with the links of every updated title replaced."""
+    base = edges.select("src", "dst").join(updates.select(F.col("title").alias("src")).distinct(), "src", "left_anti")
+    fresh = updates.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
+    return materialize(build_adjacency(base.unionByName(fresh)), "merged")
+
+
 def dump_feed_merged_graph(spark: SparkSession, folder: str, store: str | None = None, version: int = 0) -> DataFrame:
     """Dump link graph with every title updated by the feed replaced by its latest revision's links.
 
@@ -154,9 +162,7 @@ def dump_feed_merged_graph(spark: SparkSession, folder: str, store: str | None =
     """
     updates = materialize(current_links_of(spark, folder), "current")
     updated_titles = updates.select(F.col("title").alias("src")).distinct()
-    base = edges_of(spark, folder).select("src", "dst").join(updated_titles, "src", "left_anti")
-    fresh = updates.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
-    merged = materialize(build_adjacency(base.unionByName(fresh)), "merged")
+    merged = _with_updates(edges_of(spark, folder), updates)
     emptied = updated_titles.select(F.col("src").alias("title")).join(merged.select("title"), "title", "left_anti")
     tombstones = emptied.select("title", F.lit(0).cast("bigint").alias("out_degree"), F.array().cast("array<string>").alias("links"))
     append_batch(merged.unionByName(tombstones), store or work_path(spark, "graph-store"), version)
@@ -170,6 +176,19 @@ def feed_rank_shift(spark: SparkSession, folder: str) -> DataFrame:
     return before.join(after, "node", "full_outer").select("node", "rank_before", "rank_after", (F.col("rank_after") / F.col("rank_before")).alias("ratio"))
 
 
+def pagerank_after_edits(spark: SparkSession, folder: str, ranks: DataFrame | None = None) -> DataFrame:
+    """PageRank of the dump's link graph after the feed's edits, worked out from the ranks before them.
+
+    ``ranks`` are those of the dump's graph, ``(node, rank)``; without them a
+    full run comes first.  Returns ``(node, rank, links_read)``.
+    """
+    edges = materialize(edges_of(spark, folder).select("src", "dst"), "dump-links")
+    before = materialize(build_adjacency(edges), "adjacency")
+    updates = materialize(current_links_of(spark, folder).select("title", "links"), "current")
+    ranks = materialize(pagerank_by_node(index_graph(before.select("title", "links"))), "ranks") if ranks is None else ranks
+    return update_ranks(ranks, before, _with_updates(edges, updates), updates)
+
+
 def stored_graph(spark: SparkSession, store: str) -> DataFrame:
     """The stored graph table: per title, the row of its newest version; deleted titles left out."""
     latest = read_latest(spark, store, GRAPH_SCHEMA, ["title"])
