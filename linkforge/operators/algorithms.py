@@ -66,11 +66,11 @@ def kept_by(edges: DataFrame, key: str) -> DataFrame:
     return kept
 
 
-def _with_text(state: DataFrame, graph: IndexedGraph, id_col: str = "id") -> DataFrame:
+def with_text(state: DataFrame, graph: IndexedGraph, id_col: str = "id") -> DataFrame:
     return state.join(graph.nodes.withColumnRenamed("id", id_col), id_col)
 
 
-def _named_components(found: DataFrame, graph: IndexedGraph) -> DataFrame:
+def named_components(found: DataFrame, graph: IndexedGraph) -> DataFrame:
     """``(node, component, size)`` from ``(id, label)``.
 
     Sizes and names are stored first, one row per component, so the members of
@@ -78,10 +78,10 @@ def _named_components(found: DataFrame, graph: IndexedGraph) -> DataFrame:
     """
     sizes = found.groupBy("label").agg(F.count("*").cast("bigint").alias("size"))
     names = graph.nodes.select(F.col("id").alias("label"), F.col("node").alias("component"))
-    return _with_text(found.join(materialize(sizes.join(names, "label"), "components"), "label"), graph).select("node", "component", "size")
+    return with_text(found.join(materialize(sizes.join(names, "label"), "components"), "label"), graph).select("node", "component", "size")
 
 
-def _undirected(graph: IndexedGraph) -> DataFrame:
+def undirected(graph: IndexedGraph) -> DataFrame:
     """Both directions of every simple undirected edge: ``(u, v)`` with ``u != v``, distinct."""
     e = graph.edges.where(F.col("src") != F.col("dst"))
     return (
@@ -152,7 +152,7 @@ def pagerank(
 
 def pagerank_by_node(graph: IndexedGraph, damping: float = 0.85) -> DataFrame:
     """``(node, rank)`` for every node."""
-    return _with_text(pagerank(graph, damping), graph).select("node", "rank")
+    return with_text(pagerank(graph, damping), graph).select("node", "rank")
 
 
 def personalized_pagerank_by_node(graph: IndexedGraph, seed: str, damping: float = 0.85) -> DataFrame:
@@ -161,7 +161,7 @@ def personalized_pagerank_by_node(graph: IndexedGraph, seed: str, damping: float
     if row is None:
         return graph.nodes.select("node", F.lit(0.0).alias("rank")).limit(0)
     ranks = pagerank(graph, damping, seed_id=int(row["id"]))
-    return _with_text(ranks.where(F.col("rank") > 0), graph).select("node", "rank")
+    return with_text(ranks.where(F.col("rank") > 0), graph).select("node", "rank")
 
 
 # Components ----------------------------------------------------------------------------------
@@ -175,7 +175,7 @@ def connected_components(graph: IndexedGraph) -> DataFrame:
     label's node, which halves label chains and keeps the number of rounds
     close to the logarithm of the component diameter.
     """
-    und = kept_by(_undirected(graph), "v")
+    und = kept_by(undirected(graph), "v")
     labels = materialize(graph.nodes.select("id", F.col("id").alias("label")))
     stored = labels
     while True:
@@ -193,7 +193,7 @@ def connected_components(graph: IndexedGraph) -> DataFrame:
         labels = nxt.select("id", "label")
         if changed == 0:
             break
-    return _named_components(labels, graph)
+    return named_components(labels, graph)
 
 
 def strongly_connected_components(graph: IndexedGraph) -> DataFrame:
@@ -279,7 +279,7 @@ def strongly_connected_components(graph: IndexedGraph) -> DataFrame:
         edges = swap(edges, materialize(inside(edges, active)))
     if found is None:
         return graph.nodes.select("node", F.col("node").alias("component"), F.lit(0).cast("bigint").alias("size")).limit(0)
-    return _named_components(found.select("id", F.col("comp").alias("label")), graph)
+    return named_components(found.select("id", F.col("comp").alias("label")), graph)
 
 
 # Traversal and scores ---------------------------------------------------------------------------
@@ -307,7 +307,7 @@ def bfs_distances(graph: IndexedGraph, seed: str) -> DataFrame:
         if frontier.limit(1).count() == 0:
             break
         visited = materialize(visited.unionByName(frontier))
-    return _with_text(visited, graph).select("node", "distance")
+    return with_text(visited, graph).select("node", "distance")
 
 
 def hits(graph: IndexedGraph, rounds: int = 50) -> DataFrame:
@@ -346,7 +346,7 @@ def hits(graph: IndexedGraph, rounds: int = 50) -> DataFrame:
         for done in (state, auth, hub):
             release(done)
         state = nxt
-    return _with_text(state, graph).select("node", "hub", F.col("auth").alias("authority"))
+    return with_text(state, graph).select("node", "hub", F.col("auth").alias("authority"))
 
 
 def core_numbers(graph: IndexedGraph) -> DataFrame:
@@ -358,7 +358,7 @@ def core_numbers(graph: IndexedGraph) -> DataFrame:
     number.  Per node, neighbour estimates are counted per value, capped at the
     node's own estimate, so no neighbour list is ever gathered into one row.
     """
-    und = kept_by(_undirected(graph), "v")
+    und = kept_by(undirected(graph), "v")
     deg = und.groupBy(F.col("u").alias("id")).agg(F.count("*").alias("degree"))
     est = materialize(deg.select("id", "degree", F.col("degree").alias("k")))
     stored_est = est
@@ -384,7 +384,7 @@ def core_numbers(graph: IndexedGraph) -> DataFrame:
         est = nxt.select("id", "degree", "k")
         if changed == 0:
             break
-    return _with_text(est, graph).select("node", F.col("degree").cast("bigint"), F.col("k").cast("bigint").alias("core"))
+    return with_text(est, graph).select("node", F.col("degree").cast("bigint"), F.col("k").cast("bigint").alias("core"))
 
 
 def label_propagation(graph: IndexedGraph, rounds: int = 10) -> DataFrame:
@@ -394,7 +394,7 @@ def label_propagation(graph: IndexedGraph, rounds: int = 10) -> DataFrame:
     ties to the smallest label; labels are node ids, so the smallest id is the
     smallest text.
     """
-    und = kept_by(_undirected(graph), "v")
+    und = kept_by(undirected(graph), "v")
     labels = materialize(graph.nodes.select("id", F.col("id").alias("label")))
     for _ in range(rounds):
         counts = (
@@ -411,7 +411,7 @@ def label_propagation(graph: IndexedGraph, rounds: int = 10) -> DataFrame:
         release(labels)
         labels = nxt
     names = graph.nodes.select(F.col("id").alias("label"), F.col("node").alias("community"))
-    return _with_text(labels.join(names, "label"), graph).select("node", "community")
+    return with_text(labels.join(names, "label"), graph).select("node", "community")
 
 
 # Critical links -------------------------------------------------------------------------------
@@ -452,7 +452,7 @@ def critical_links(graph: IndexedGraph) -> DataFrame:
     in the smaller part, which holds ``outer``; of equal parts, it is the one whose
     end of the link comes later in byte order.
     """
-    und = kept_by(_undirected(graph), "v")
+    und = kept_by(undirected(graph), "v")
     members = connected_components(graph).join(graph.nodes, "node").select("id", (F.col("node") == F.col("component")).alias("root"), F.col("size").alias("whole"))
     members = materialize(members, "members")
     forest = _spanning_forest(und, members.where("root"))

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkforge.operators import algorithms as A
+from linkforge.operators import communities, paths
 from linkforge.plans.dump_jobs import link_graph_of, resolved_link_graph
-from linkforge.plans.stored_graph import adjacency_of
+from linkforge.plans.stored_graph import adjacency_of, similar_pages_jaccard
 from linkforge.session import materialize
 
 SEED_PAGE = "Main_Page"
@@ -76,3 +77,21 @@ def k_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
     return A.label_propagation(_graph(spark, folder), 10)
+
+
+def modularity_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Topics of the wiki: groups of pages that link among themselves far more than chance would have it."""
+    return communities.modularity_communities(_graph(spark, folder))
+
+
+def betweenness_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that readers pass through: estimated number of shortest click paths through each page, with its standard error."""
+    return paths.betweenness(_graph(spark, folder))
+
+
+def click_distance_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """How many clicks lie between pages with similar links, in both directions; far-apart ones may lack a link."""
+    similar = materialize(similar_pages_jaccard(spark, folder), "similar")
+    first, second = similar.columns[:2]
+    pairs = similar.selectExpr(f"{first} as source", f"{second} as target").union(similar.selectExpr(second, first))
+    return paths.click_distance_bounds(_graph(spark, folder), pairs)
