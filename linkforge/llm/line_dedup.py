@@ -16,15 +16,19 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkforge.llm.cuckoo import CuckooFilter, line_key
 from linkforge.session import materialize
 
 SHARDS = 64
-#: Filters up to this size in all are sent to the tasks; beyond it every line is joined with the exact counts.
+#: Repeated lines of one shard, at most on average; the number of shards grows with them.
+SHARD_LINES = 1 << 17
+#: Filters up to this size in all are sent to every task; larger ones go only where lines of their shard are.
 FILTER_BYTES = 64 << 20
+#: Tasks among which the lines of one shard are then dealt out, each with a copy of the filter.
+SPREAD = 16
 
 
 @dataclass(frozen=True)
@@ -32,20 +36,22 @@ class LineIndex:
     """State after some insertions and deletions; every version stays valid."""
 
     references: DataFrame  # line, doc, change
-    repeated: DataFrame  # shard, line, n_docs, last
+    repeated: DataFrame  # line, n_docs, last
     filters: DataFrame  # shard, slots
     min_docs: int
     min_chars: int
+    shards: int
 
 
 def new_index(spark: SparkSession, min_docs: int = 3, min_chars: int = 20) -> LineIndex:
     """An empty index of lines with ``min_chars`` characters or more that count as repeated from ``min_docs`` documents on."""
     return LineIndex(
         spark.createDataFrame([], "line binary, doc bigint, change int"),
-        spark.createDataFrame([], "shard int, line binary, n_docs bigint, last bigint"),
+        spark.createDataFrame([], "line binary, n_docs bigint, last bigint"),
         spark.createDataFrame([], "shard int, slots binary"),
         min_docs,
         min_chars,
+        SHARDS,
     )
 
 
@@ -53,13 +59,19 @@ def _live(references: DataFrame) -> DataFrame:
     return references.groupBy("line", "doc").agg(F.sum("change").alias("held")).where("held > 0")
 
 
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("line"), F.lit(shards)).cast("int").alias("shard")
+
+
 def _update(index: LineIndex, change: DataFrame) -> LineIndex:
     """Add reference changes, recount, and bring the filters up to date."""
     references = index.references.union(materialize(change, "references"))
     counts = _live(references).groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc").alias("last")).where(F.col("n_docs") >= index.min_docs)
-    shard = F.pmod(F.xxhash64("line"), F.lit(SHARDS)).cast("int").alias("shard")
-    repeated = materialize(counts.select(shard, "line", "n_docs", "last"), "repeated")
-    before, now = (r.select("shard", "line", F.lit(n).alias(name)) for r, n, name in ((index.repeated, 1, "was"), (repeated, 1, "is")))
+    repeated = materialize(counts.select("line", "n_docs", "last"), "repeated")
+    shards, known, stored_filters, needed = index.shards, index.repeated, index.filters, repeated.count() // SHARD_LINES + 1
+    if needed > shards:  # more and smaller shards, whose filters are all made anew
+        shards, known, stored_filters = 2 * needed, known.limit(0), stored_filters.limit(0)
+    before, now = (r.select(_shard(shards), "line", F.lit(1).alias(name)) for r, name in ((known, "was"), (repeated, "is")))
     flips = before.join(now, ["shard", "line"], "full").where("was is null or is is null").select("shard", "line", F.col("is").isNotNull().alias("added"))
 
     def apply(changes: pa.Table, stored: pa.Table) -> pa.Table:
@@ -79,11 +91,11 @@ def _update(index: LineIndex, change: DataFrame) -> LineIndex:
         return pa.table({"shard": lines["shard"][:1], "slots": pa.array([bytes(held)], pa.binary())})
 
     kind = "shard int, slots binary"
-    filters = materialize(flips.groupBy("shard").cogroup(index.filters.groupBy("shard")).applyInArrow(apply, kind), "filters")
+    filters = materialize(flips.groupBy("shard").cogroup(stored_filters.groupBy("shard")).applyInArrow(apply, kind), "filters")
     full = filters.where("slots is null").select("shard")
-    rebuilt = repeated.join(full, "shard", "left_semi").select("shard", "line").groupBy("shard").applyInArrow(rebuild, kind)
+    rebuilt = repeated.select(_shard(shards), "line").join(full, "shard", "left_semi").select("shard", "line").groupBy("shard").applyInArrow(rebuild, kind)
     filters = materialize(filters.where("slots is not null").union(rebuilt), "filters")
-    return replace(index, references=references, repeated=repeated, filters=filters)
+    return replace(index, references=references, repeated=repeated, filters=filters, shards=shards)
 
 
 def add_documents(index: LineIndex, df: DataFrame, key: str = "doc_id", text: str = "text") -> LineIndex:
@@ -109,6 +121,34 @@ def delete_documents(index: LineIndex, ids: DataFrame, key: str = "doc_id") -> L
     return _update(index, _live(index.references).join(gone, "doc", "left_semi").select("line", "doc", F.lit(-1).alias("change")))
 
 
+def _ask_dealt_filters(index: LineIndex, live: DataFrame) -> DataFrame:
+    """Leave out lines that are surely not repeated, by filters that travel to the lines of their shard.
+
+    Sorting puts a filter before its lines, so a task holds one filter at a time.
+    """
+    none = F.lit(None)
+    lines = live.select(_shard(index.shards), F.pmod(F.xxhash64("doc"), F.lit(SPREAD)).cast("int").alias("part"), "doc", "line", none.cast("binary").alias("slots"))
+    filters = index.filters.select("shard", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))), none.cast("bigint"), none.cast("binary"), "slots")
+    dealt = lines.union(filters).repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("slots").isNull())
+
+    def perhaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of, held = None, None
+        for batch in batches:
+            shards, hit = np.asarray(batch.column(0)), np.zeros(batch.num_rows, bool)
+            is_filter = np.asarray(batch.column(4).is_valid().to_numpy(zero_copy_only=False))
+            starts = np.union1d([0], np.flatnonzero(is_filter | (np.diff(shards, prepend=shards[:1]) != 0))) if len(shards) else []
+            for low, high in zip(starts, [*starts[1:], len(shards)], strict=True):
+                if is_filter[low]:
+                    of, held = shards[low], CuckooFilter(batch.column(4)[int(low)].as_py())
+                    low += 1
+                if low < high and of == shards[low]:
+                    keys = np.frombuffer(b"".join(batch.column(3)[int(low) : int(high)].to_pylist()), np.uint8).reshape(-1, 16)
+                    hit[low:high] = held.may_hold(keys)
+            yield batch.filter(pa.array(hit)).select([3, 2])
+
+    return dealt.mapInArrow(perhaps, "line binary, doc bigint")
+
+
 def lines_to_drop(index: LineIndex) -> DataFrame:
     """Per document, the keys of repeated lines that a later document keeps: ``(doc, lines)``."""
     live = _live(index.references).select("line", "doc")
@@ -127,7 +167,9 @@ def lines_to_drop(index: LineIndex) -> DataFrame:
                         hit[part] = own.may_hold(keys[part])
                 yield batch.filter(pa.array(hit)).select([0, 1])
 
-        live = live.withColumn("shard", F.pmod(F.xxhash64("line"), F.lit(SHARDS)).cast("int")).mapInArrow(perhaps, "line binary, doc bigint")
+        live = live.select("line", "doc", _shard(index.shards)).mapInArrow(perhaps, "line binary, doc bigint")
+    else:
+        live = _ask_dealt_filters(index, live)
     drops = materialize(live, "perhaps").join(index.repeated.select("line", "last"), "line").where(F.col("doc") != F.col("last"))
     return drops.groupBy("doc").agg(F.collect_list("line").alias("lines"))
 
