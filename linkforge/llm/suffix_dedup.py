@@ -36,6 +36,10 @@ HITS = 25
 #: Stands for the place of the head in a stretch that is one window of a frequent head.
 ALONE = 255
 SHARDS_SCHEMA = "shard int, kind int, data binary"
+#: Rows of a level: suffixes of a shard, and one row with the number of shards and the frequent heads it was made with.
+SUFFIXES, SETTINGS = 0, 2
+#: Where eight-byte words begin that together cover a window.
+WORDS = (*range(0, LENGTH - 8, 8), LENGTH - 8)
 
 
 def eights(x: np.ndarray) -> np.ndarray:
@@ -49,11 +53,24 @@ def eights(x: np.ndarray) -> np.ndarray:
 def window_hashes(eight: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Hashes of the windows that start at ``at``."""
     out = np.zeros(len(at), np.uint64)
-    for k in (0, 8, 16, 24, 32, 40, LENGTH - 8):
+    for k in WORDS:
         out = mix(out + eight[at + k])
     return out
 
 
+def differ(eight: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether the windows at ``one`` and at ``other`` differ in any byte."""
+    out = np.zeros(len(one), bool)
+    for k in WORDS:
+        out |= eight[one + k] != eight[other + k]
+    return out
+
+
+def dealt(doc: np.ndarray, parts: int) -> np.ndarray:
+    """The part that handles a document; ids at even distances spread too."""
+    return (mix(doc.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
 def head_hashes(eight: np.ndarray) -> np.ndarray:
     """Hashes of heads, which are eight bytes long."""
     return mix(eight * np.uint64(0x9E3779B97F4A7C15))
@@ -196,13 +213,17 @@ def suffix_arrays(df: DataFrame, shards: int, frequent: np.ndarray, key: str = "
                 # A stretch is shorter than two windows, so its first and last window and its size determine it.
                 same = mix(window_hashes(eight, first) + mix(window_hashes(eight, last) + size.astype(np.uint64)))
                 order = np.lexsort((doc, same))
-                start = np.flatnonzero(np.diff(same[order], prepend=~same[order[:1]]) != 0)
+                new = np.diff(same[order], prepend=~same[order[:1]]) != 0
+                again = np.flatnonzero(~new)  # equal by hash; only equal bytes count
+                here, back = order[again], order[again - 1]
+                new[again] = (size[here] != size[back]) | differ(eight, first[here], first[back]) | differ(eight, last[here], last[back])
+                start = np.flatnonzero(new)
                 smallest = np.empty(len(doc), np.int64)
                 smallest[order] = np.repeat(doc[order[start]], np.diff(np.append(start, len(order))))
                 send, known = np.flatnonzero(doc == smallest), np.flatnonzero(doc > smallest)
                 rows = [
                     *split((head[send] % np.uint64(shards)).astype(np.int64), 0, doc[send], begin[send], size[send].astype(np.uint8), place[send], text=(x, first[send], size[send])),
-                    *split(doc[known] % shards, 1, doc[known], begin[known], begin[known] + size[known]),
+                    *split(dealt(doc[known], shards), 1, doc[known], begin[known], begin[known] + size[known]),
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.binary()), strict=True)], names=["shard", "kind", "data"])
 
@@ -233,8 +254,13 @@ def repeated_windows(doc: np.ndarray, size: np.ndarray, place: np.ndarray, x: np
     start = np.append(0, np.cumsum(size[chosen])[:-1])[: len(chosen)]
     owner = np.repeat(np.arange(len(chosen)), count)
     place = np.arange(len(owner)) - np.repeat(np.append(0, np.cumsum(count)[:-1])[: len(count)], count)
-    window = window_hashes(eights(x), start[owner] + place)
+    eight, at = eights(x), start[owner] + place
+    window = window_hashes(eight, at)
     order = np.argsort(window)
+    again = np.flatnonzero(np.diff(window[order]) == 0)
+    if differ(eight, at[order[again]], at[order[again + 1]]).any():  # different strings share a hash, so sort by bytes
+        order = np.lexsort([eight[at + k] for k in WORDS])
+        window[order] = np.append(0, np.cumsum(differ(eight, at[order[1:]], at[order[:-1]])))
     begin = np.flatnonzero(np.diff(window[order], prepend=~window[order[:1]]) != 0) if len(order) else order
     docs = doc[chosen][owner]
     earlier = np.zeros(len(owner), bool)
@@ -263,21 +289,73 @@ def repeated_ranges(batch: DataFrame, levels: list[DataFrame], parts: int) -> Da
             which, first, last = which[new[which]], first[new[which]], last[new[which]]
             known.append([doc[which], begin[which] + first, begin[which] + last + LENGTH])
         doc, low, high = map(np.concatenate, zip(*known, strict=True))
-        rows = list(split(doc % parts, 0, doc, low, high))
+        rows = list(split(dealt(doc, parts), 0, doc, low, high))
         return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "data": pa.array([r[2] for r in rows], pa.binary())})
 
     new = batch.withColumn("new", F.lit(True))
-    old = [level.where("kind = 0").withColumn("new", F.lit(False)) for level in levels]
+    old = [level.where(F.col("kind") == SUFFIXES).withColumn("new", F.lit(False)) for level in levels]
     return reduce(DataFrame.union, old, new).groupBy("shard").applyInArrow(scan, "part int, data binary")
 
 
-def add_level(levels: list[DataFrame], batch: DataFrame) -> list[DataFrame]:
-    """Store a batch's suffix arrays as a new level and merge levels of about equal size."""
+def settings(level: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of shards and the frequent heads that a level was made with."""
+    row = level.where(F.col("kind") == SETTINGS).first()
+    return row["shard"], unpack(bytes(row["data"]), np.uint64)[0]
+
+
+def aligned(level: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Suffixes of a level as if it had been made with the ``frequent`` heads, which include its own.
+
+    Windows of heads that have become frequent since are dealt out one by one, so
+    they lie where equal windows of later batches are looked for.
+    """
+    shards, own = settings(level)
+    fresh = np.setdiff1d(frequent, own)
+    rows = level.where(F.col("kind") == SUFFIXES)
+    if not len(fresh):
+        return rows
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, data in zip(batch.column(0).to_pylist(), batch.column(2), strict=True):
+                doc, begin, size, place, x = unpack(data.as_py(), np.int64, np.int64, np.uint8, np.uint8, np.uint8)
+                length = size.astype(np.int64)
+                start = np.append(0, np.cumsum(length)[:-1])
+                hot = np.isin(heads_of(x, start, place), fresh) & (place != ALONE)
+                out = [(shard, SUFFIXES, data.as_py())]
+                if hot.any():
+                    count = length[hot] - LENGTH + 1
+                    each, owner = joined(start[hot], count), np.repeat(np.flatnonzero(hot), count)
+                    target = (window_hashes(eights(x), each) % np.uint64(shards)).astype(np.int64)
+                    one = np.full(len(each), LENGTH)
+                    cold = ~hot
+                    out = [
+                        *split(np.full(int(cold.sum()), shard), SUFFIXES, doc[cold], begin[cold], size[cold], place[cold], text=(x, start[cold], length[cold])),
+                        *split(target, SUFFIXES, doc[owner], begin[owner] + each - start[owner], one.astype(np.uint8), np.full(len(each), ALONE, np.uint8), text=(x, each, one)),
+                    ]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), (pa.int32(), pa.int32(), pa.binary()), strict=True)], names=["shard", "kind", "data"])
+
+    return rows.mapInArrow(run, SHARDS_SCHEMA)
+
+
+def add_level(levels: list[DataFrame], df: DataFrame, shards: int, key: str = "doc_id", text: str = "text", frequent: np.ndarray | None = None) -> list[DataFrame]:
+    """Store the suffix arrays of a batch of documents as a new level and merge levels of about equal size.
+
+    All levels need the same number of ``shards``.  Each keeps the frequent heads
+    it was made with (by default those of its batch), so batches with different
+    ones still meet.
+    """
     size = lambda level: level.agg(F.coalesce(F.sum(F.length("data")), F.lit(0))).first()[0]
-    now = materialize(batch.where("kind = 0"), "level")
-    levels = list(levels)
+
+    def stored(rows: DataFrame, heads: np.ndarray) -> DataFrame:
+        return materialize(rows.union(df.sparkSession.createDataFrame([(shards, SETTINGS, bytearray(pack(heads)))], SHARDS_SCHEMA)), "level")
+
+    heads = frequent_heads(df, key, text) if frequent is None else frequent
+    now, levels = stored(suffix_arrays(df, shards, heads, key, text).where(F.col("kind") == SUFFIXES), heads), list(levels)
     while levels and size(levels[-1]) < 2 * size(now):
-        now = materialize(levels.pop().union(now).repartition("shard").sortWithinPartitions("shard"), "level")
+        last = levels.pop()
+        heads = np.union1d(heads, settings(last)[1])
+        now = stored(aligned(last, heads).union(aligned(now, heads)).repartition("shard").sortWithinPartitions("shard"), heads)
     return [*levels, now]
 
 
@@ -285,27 +363,28 @@ def total_bytes(df: DataFrame, text: str = "text") -> int:
     return df.agg(F.coalesce(F.sum(F.octet_length(F.col(f"`{text}`"))), F.lit(0))).first()[0]
 
 
-def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", levels: list[DataFrame] = (), shards: int | None = None) -> DataFrame:
+def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", levels: list[DataFrame] = ()) -> DataFrame:
     """Remove every byte covered by a ``LENGTH``-byte string that also starts in a document with a smaller key.
 
     Earlier documents are those of ``df`` and of ``levels``, which
-    :func:`add_level` keeps; ``shards`` must be the number they were made with.
-    Strings are judged on the texts as given.  Returns ``key``, ``kept`` (the
+    :func:`add_level` keeps.  Strings are compared byte by byte, and judged on the texts as given.  Returns ``key``, ``kept`` (the
     remaining bytes, which need not be whole characters), ``n_bytes``,
     ``n_removed`` and ``n_spans``.  Null texts are empty; keys are unique
     non-negative integers, and rows with a null key are left out.
     """
     whole = total_bytes(df, text)
-    shards = shards or whole // SHARD + 1
     parts = whole // SHARD + 1
-    batch = suffix_arrays(df, shards, frequent_heads(df, key, text), key, text)
-    ranges = repeated_ranges(batch, list(levels), parts)
+    made = [settings(level) for level in levels]
+    heads = reduce(np.union1d, [own for _, own in made], frequent_heads(df, key, text))
+    batch = suffix_arrays(df, made[0][0] if made else parts, heads, key, text)
+    ranges = repeated_ranges(batch, [aligned(level, heads) for level in levels], parts)
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             packed = [tool.compress((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["doc", "text"])
+            part = pa.array(dealt(np.asarray(batch.column(0)), parts), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), part], names=["doc", "text", "part"])
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
         tool, out = zstandard.ZstdDecompressor(), []
@@ -325,6 +404,6 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", level
         kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
         return pa.table({n: pa.array([o[i] for o in out], k) for i, (n, k) in enumerate(zip(("doc", "kept", "n_bytes", "n_removed", "n_spans"), kinds, strict=True))})
 
-    texts = _texts(df, key, text).mapInArrow(shrink, "doc bigint, text binary").withColumn("part", (F.col("doc") % parts).cast("int"))
+    texts = _texts(df, key, text).mapInArrow(shrink, "doc bigint, text binary, part int")
     done = texts.groupBy("part").cogroup(ranges.groupBy("part")).applyInArrow(cut, "doc bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
     return done.withColumnRenamed("doc", key)

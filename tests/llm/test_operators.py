@@ -193,7 +193,12 @@ def without_repeated_lines(plain: dict[int, str]) -> dict[int, str]:
     return {i: "\n".join(line for line in t.split("\n") if not gone(i, line)) for i, t in plain.items()}
 
 
-def test_repeated_lines_go_and_come_back_after_deletion(spark, docs, plain, empty):
+@pytest.mark.parametrize("small", [False, True])
+def test_repeated_lines_go_and_come_back_after_deletion(spark, docs, plain, empty, monkeypatch, small):
+    if small:  # filters too large for every task, and more repeated lines than the shards take
+        monkeypatch.setattr(line_dedup, "FILTER_BYTES", 0)
+        monkeypatch.setattr(line_dedup, "SHARD_LINES", 1)
+        monkeypatch.setattr(line_dedup, "SHARDS", 1)
     index = line_dedup.add_documents(line_dedup.new_index(spark), docs)
     got = line_dedup.drop_repeated_lines(index, docs)
     assert {r["doc_id"]: r["text"] for r in got.collect()} == without_repeated_lines(plain)
@@ -213,8 +218,14 @@ def test_cuckoo_filter_forgets_only_what_it_should():
     assert held.may_hold(rows[500:2000]).all() and held.may_hold(rows[2000:]).mean() < 0.01
 
 
-@pytest.mark.parametrize("levels", [0, 2])
-def test_repeated_bytes(docs, plain, levels):
+def all_heads(plain: dict[int, str]) -> np.ndarray:
+    raw = [t.encode() for t in plain.values()]
+    at, _, _, eight = suffix_dedup.suffixes(np.frombuffer(b"".join(raw), np.uint8), np.cumsum(list(map(len, raw))))
+    return np.unique(suffix_dedup.head_hashes(eight[at]))
+
+
+@pytest.mark.parametrize(("levels", "frequent"), [(0, ()), (2, (0, 0)), (2, (1, 0)), (2, (0, 1))])
+def test_repeated_bytes(docs, plain, levels, frequent):
     seen, expected = set(), {}
     for i, t in sorted(plain.items()):
         raw, own = t.encode(), set()
@@ -228,12 +239,20 @@ def test_repeated_bytes(docs, plain, levels):
     stored, batch = [], docs
     for low in range(levels):  # earlier documents come in batches of their own
         part = docs.where((F.col("doc_id") >= low * 20) & (F.col("doc_id") < low * 20 + 20))
-        stored = suffix_dedup.add_level(stored, suffix_dedup.suffix_arrays(part, 3, suffix_dedup.frequent_heads(part)))
+        heads = all_heads(plain)[:: 3 - low] if frequent[low] else None  # levels made with different frequent heads
+        stored = suffix_dedup.add_level(stored, part, 3, frequent=heads)
         batch = docs.where(F.col("doc_id") >= low * 20 + 20)
-    got = {r["doc_id"]: (bytes(r["kept"]), r["n_removed"]) for r in suffix_dedup.remove_repeats(batch, levels=stored, shards=3).collect()}
+    got = {r["doc_id"]: (bytes(r["kept"]), r["n_removed"]) for r in suffix_dedup.remove_repeats(batch, levels=stored).collect()}
     assert got == {i: e for i, e in expected.items() if i >= levels * 20}
 
 
+def test_equal_hashes_of_different_strings_remove_nothing(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "window_hashes", lambda eight, at: np.full(len(at), 7, np.uint64))
+    strings = [b"8 bytes!" + bytes([c]) * 42 for c in b"abab"]
+    which, first, last = suffix_dedup.repeated_windows(np.arange(4), np.full(4, 50, np.uint8), np.zeros(4, np.uint8), np.frombuffer(b"".join(strings), np.uint8))
+    assert (which.tolist(), first.tolist(), last.tolist()) == ([2, 3], [0, 0], [0, 0])
+
+
 def test_mixing_reaches_its_targets(spark, empty):
     rows = [(i, "big" if i % 3 else f"s{i % 4}", None if i % 50 == 0 else ("en", "fr")[i % 7 == 0]) for i in range(6000)]
     df = spark.createDataFrame(rows, "doc_id bigint, source string, lang string")
