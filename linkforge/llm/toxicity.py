@@ -244,12 +244,13 @@ def fit_logistic(rows: list[tuple[list[int], int]], width: int, penalty: float =
     return weights, bias
 
 
-def train(df: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", rows: int = 20_000, most: int = 3000) -> ToxicityModel:
+def train(df: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", rows: int = 20_000) -> ToxicityModel:
     """Learn spelling from all texts of ``df`` and toxicity from ``labelled`` ones.
 
     The classifier is fitted on about ``rows`` labelled texts, picked by a hash
-    of ``key``, and keeps the ``most`` telling stems.  Rows without a label are
-    left out; without any labelled row every text scores one half.
+    of ``key``, and keeps every stem that occurs in three toxic ones and tells of
+    toxicity.  Rows without a label are left out; without any labelled row every
+    text scores one half.
     """
     spelling = SpellingModel.of(count_characters(df, text))
     labelled = labelled.where(F.col(f"`{label}`").isNotNull()).select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").cast("int").alias("label"))
@@ -275,8 +276,7 @@ def train(df: DataFrame, labelled: DataFrame, text: str = "text", label: str = "
     common = counts.where((F.col("clean") + F.col("toxic") >= 3) & F.col("stem").rlike(r"^[\p{L}']+$"))  # bounded by the sample
     spelling.learn_words(dict(common.select("stem", F.col("clean") + F.col("toxic")).collect()))
     odds = F.log((F.col("toxic") + 0.5) / bad) - F.log((F.col("clean") + 0.5) / good)
-    telling = counts.where("toxic >= 3").orderBy((odds * F.col("toxic")).desc(), "stem").limit(most)
-    names = [r["stem"] for r in telling.where(odds > 1).collect()]
+    names = sorted(r["stem"] for r in counts.where((F.col("toxic") >= 3) & (odds > 1)).collect())  # bounded by the sample
     release(counts)
     model = ToxicityModel(spelling, dict.fromkeys(names, 0.0), 0.0)
     place = {s: i for i, s in enumerate(names)}
