@@ -70,17 +70,19 @@ class ImpactIndex:
 
 
 def _packed(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Vectors in blocks of about ``size``: ``(block, ids, data)``."""
+    """Vectors in blocks of about ``size``: ``(block, ids, data, bytes)``, components taking as few ``bytes`` as the block allows."""
     blocks = vectors.count() // size + 1
 
     def pack(table: pa.Table) -> pa.Table:
         parts = table["vector"].to_pylist()
         wide = max(map(len, parts))
         data = np.array([v + [0] * (wide - len(v)) for v in parts], np.int64).reshape(len(parts), wide)
-        return pa.table({"block": table["block"][:1], "ids": [np.asarray(table["id"], np.int64).tobytes()], "data": [data.tobytes()]})
+        top = max(int(data.max(initial=0)), -int(data.min(initial=0)) - 1)
+        size = next((n for n in (1, 2, 4) if 0 <= top < 1 << 8 * n - 1), 8)
+        return pa.table({"block": table["block"][:1], "ids": [np.asarray(table["id"], np.int64).tobytes()], "data": [data.astype(f"i{size}").tobytes()], "bytes": pa.array([size], pa.int32())})
 
     rows = vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    return materialize(rows.groupBy("block").applyInArrow(pack, "block int, ids binary, data binary"), name)
+    return materialize(rows.groupBy("block").applyInArrow(pack, "block int, ids binary, data binary, bytes int"), name)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -93,18 +95,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """
     index = _packed(vectors.where("vector is not null"), BLOCK, "vectors")
     asked = _packed(queries.where("vector is not null"), QUERIES, "queries")
-    # Every block of queries meets every block of vectors once.
+    # Every block of queries meets every block of vectors once.  The copies of the queries outgrow by far the stored
+    # ones, by which Spark would judge them small enough for a broadcast, so they have to be shuffled.
     blocks = index.count()
-    asked = asked.select(F.col("ids").alias("query_ids"), F.col("data").alias("query_data"), F.explode(F.sequence(F.lit(0), F.lit(max(0, index.agg(F.max("block")).first()[0] or 0)))).alias("block"))
-    pairs = asked.repartition(max(1, blocks), "block").join(index, "block")
+    asked = asked.select(F.col("ids").alias("query_ids"), F.col("data").alias("query_data"), F.col("bytes").alias("query_bytes"), F.explode(F.sequence(F.lit(0), F.lit(max(0, index.agg(F.max("block")).first()[0] or 0)))).alias("block"))
+    pairs = asked.repartition(max(1, blocks), "block").hint("merge").join(index, "block")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, own = None, None
         for batch in batches:
             for row in range(batch.num_rows):
-                block, query_ids, query_data, ids, data = (batch.column(c)[row].as_py() for c in ("block", "query_ids", "query_data", "ids", "data"))
+                block, query_ids, query_data, query_bytes, ids, data, size = (column[row].as_py() for column in batch.columns)
                 query_ids, ids = np.frombuffer(query_ids, np.int64), np.frombuffer(ids, np.int64)
-                asked_for, stored = (np.frombuffer(d, np.int64).reshape(len(i), -1) for d, i in ((query_data, query_ids), (data, ids)))
+                asked_for, stored = (np.frombuffer(d, f"i{n}").reshape(len(i), -1).astype(np.int64) for d, n, i in ((query_data, query_bytes, query_ids), (data, size, ids)))
                 wide = max(asked_for.shape[1], stored.shape[1])
                 asked_for, stored = (np.pad(v, ((0, 0), (0, wide - v.shape[1]))) for v in (asked_for, stored))
                 if held != (block, wide):
@@ -115,6 +118,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                     names=["query_id", "vec_id", "score"],
                 )
 
-    found = pairs.select("block", "query_ids", "query_data", "ids", "data").mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
+    found = pairs.select("block", "query_ids", "query_data", "query_bytes", "ids", "data", "bytes").mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -135,6 +135,13 @@ def test_top_k_is_exact_with_ties_and_bad_vectors(spark):
     assert got == expected
 
 
+def test_top_k_never_sends_copied_queries_through_the_driver(spark):
+    vectors = spark.range(300).select("id", F.array(F.col("id") % 7, F.lit(300), -F.col("id")).alias("vector"))
+    found = topk.top_k(vectors, vectors.where("id % 50 = 0"), 2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["vec_id"] for r in found.where("query_id = 50 and rank = 1").collect()} == {299}
+
+
 def plain_chances(texts: list[bytes], before: bytes, order: int) -> list[float]:
     """Chance of each byte after ``before`` by escape method C with exclusion."""
     if order < 0:
