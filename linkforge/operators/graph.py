@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkforge.operators.cooccurrence import common_groups
+from linkforge.operators.scan import gap_free_index
+
 
 def build_adjacency(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(title, out_degree, links)``: each title's targets sorted by UTF-8 bytes, repeats kept."""
@@ -163,22 +166,18 @@ def cocited_pairs(adjacency: DataFrame, k: int = 5) -> DataFrame:
     """Target pairs ``a < b`` linked together from at least ``k`` distinct titles.
 
     A target with fewer than ``k`` linking titles cannot be in such a pair, so
-    those edges are dropped before the pair join; titles left with a single
-    target drop out too.  The pair join on the title is where hub titles cost
-    most; adaptive skew-join splitting spreads them over tasks.
+    those edges are dropped first.  The others are counted block by block: a title
+    with thousands of targets never becomes a row for each pair of them.
     """
     e = distinct_edges(adjacency)
     popular = e.groupBy("dst").agg(F.count("*").alias("deg")).where(F.col("deg") >= k).select("dst")
-    kept = e.join(popular, "dst", "left_semi")
-    multi = kept.groupBy("src").agg(F.count("*").alias("m")).where(F.col("m") >= 2).select("src")
-    kept = kept.join(multi, "src", "left_semi")
-    pairs = (
-        kept.alias("x")
-        .join(kept.alias("y"), (F.col("x.src") == F.col("y.src")) & (F.col("x.dst") < F.col("y.dst")))
-        .groupBy(F.col("x.dst").alias("a"), F.col("y.dst").alias("b"))
-        .agg(F.count("*").cast("bigint").alias("co_citations"))
+    names = gap_free_index(popular, ["dst"], "item")
+    pairs = common_groups(e.join(names, "dst").select(F.col("src").alias("group"), "item"), k)
+    return (
+        pairs.join(names.select(F.col("item").alias("a"), F.col("dst").alias("_a")), "a")
+        .join(names.select(F.col("item").alias("b"), F.col("dst").alias("_b")), "b")
+        .select(F.col("_a").alias("a"), F.col("_b").alias("b"), F.col("n").alias("co_citations"))
     )
-    return pairs.where(F.col("co_citations") >= k)
 
 
 def similar_pages_jaccard(adjacency: DataFrame, min_size: int = 3, threshold: float = 0.5) -> DataFrame:
