@@ -42,8 +42,8 @@ def index_graph(adjacency: DataFrame) -> IndexedGraph:
     nodes = nodes.select(F.col("id").cast("bigint").alias("id"), "node")
     occ = edge_occurrences(adjacency).groupBy("src", "dst").agg(F.count("*").alias("n"))
     edges = (
-        occ.join(nodes.select(F.col("node").alias("src"), F.col("id").alias("s")), "src")
-        .join(nodes.select(F.col("node").alias("dst"), F.col("id").alias("d")), "dst")
+        occ.join(by_node(nodes.select(F.col("node").alias("src"), F.col("id").alias("s"))), "src")
+        .join(by_node(nodes.select(F.col("node").alias("dst"), F.col("id").alias("d"))), "dst")
         .select(F.col("s").alias("src"), F.col("d").alias("dst"), F.col("n").cast("bigint").alias("n"))
     )
     return IndexedGraph(nodes, kept_by(edges, "src"), num_nodes)
@@ -66,8 +66,17 @@ def kept_by(edges: DataFrame, key: str) -> DataFrame:
     return kept
 
 
+def by_node(state: DataFrame) -> DataFrame:
+    """Mark a table of nodes to be shuffled to what it is joined with.
+
+    Spark would broadcast it through the driver, again in every round, as long as
+    it looks small.
+    """
+    return state.hint("shuffle_hash")
+
+
 def with_text(state: DataFrame, graph: IndexedGraph, id_col: str = "id") -> DataFrame:
-    return state.join(graph.nodes.withColumnRenamed("id", id_col), id_col)
+    return state.join(by_node(graph.nodes.withColumnRenamed("id", id_col)), id_col)
 
 
 def named_components(found: DataFrame, graph: IndexedGraph) -> DataFrame:
@@ -111,12 +120,12 @@ def pagerank(
     if m == 0:
         return graph.nodes.select("id", F.lit(0.0).alias("rank")).limit(0)
     out_w = graph.edges.groupBy("src").agg(F.sum("n").alias("L"))
-    w_edges = kept_by(graph.edges.join(out_w, "src").select("src", "dst", (F.col("n") / F.col("L")).alias("w")), "src")
+    w_edges = kept_by(graph.edges.join(by_node(out_w), "src").select("src", "dst", (F.col("n") / F.col("L")).alias("w")), "src")
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     init = F.lit(1.0 / m) if seed_id is None else F.when(F.col("id") == seed_id, 1.0).otherwise(0.0)
     state = materialize(
         graph.nodes.select("id")
-        .join(has_out, "id", "left")
+        .join(by_node(has_out), "id", "left")
         .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"), init.alias("rank"))
     )
     stored = state
@@ -124,7 +133,7 @@ def pagerank(
         # Rank held by dangling nodes, as a scalar subquery over the stored state.
         dangling = F.coalesce(state.where(~F.col("has_out")).agg(F.sum("rank")).scalar(), F.lit(0.0))
         contrib = (
-            w_edges.join(state.select(F.col("id").alias("src"), "rank"), "src")
+            w_edges.join(by_node(state.select(F.col("id").alias("src"), "rank")), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         )
@@ -135,7 +144,7 @@ def pagerank(
             restart = F.lit(1 - damping) + F.lit(damping) * dangling
             new_rank = F.when(F.col("id") == seed_id, restart).otherwise(F.lit(0.0)) + F.lit(damping) * c
         nxt = materialize(
-            state.join(contrib, "id", "left").select("id", "has_out", new_rank.alias("rank"), F.col("rank").alias("prev"))
+            state.join(by_node(contrib), "id", "left").select("id", "has_out", new_rank.alias("rank"), F.col("rank").alias("prev"))
         )
         release(stored)
         stored = nxt
@@ -330,19 +339,19 @@ def hits(graph: IndexedGraph, rounds: int = 50) -> DataFrame:
         # Scaling commutes with the linear updates, so vectors are scaled to
         # norm 1 every few rounds and at the end; the values are the same.
         scale_now = r % 5 == 4 or r == rounds - 1
-        a_raw = edges.join(state.select(F.col("id").alias("src"), "hub"), "src").groupBy(F.col("dst").alias("id")).agg(
+        a_raw = edges.join(by_node(state.select(F.col("id").alias("src"), "hub")), "src").groupBy(F.col("dst").alias("id")).agg(
             F.sum("hub").alias("auth")
         )
-        auth = materialize(ids.join(a_raw, "id", "left").select("id", F.coalesce("auth", F.lit(0.0)).alias("auth")), "hits-a")
+        auth = materialize(ids.join(by_node(a_raw), "id", "left").select("id", F.coalesce("auth", F.lit(0.0)).alias("auth")), "hits-a")
         if scale_now:
             auth = scaled(auth, "auth", "hits-a")
-        h_raw = backward.join(auth.select(F.col("id").alias("dst"), "auth"), "dst").groupBy(F.col("src").alias("id")).agg(
+        h_raw = backward.join(by_node(auth.select(F.col("id").alias("dst"), "auth")), "dst").groupBy(F.col("src").alias("id")).agg(
             F.sum("auth").alias("hub")
         )
-        hub = ids.join(h_raw, "id", "left").select("id", F.coalesce("hub", F.lit(0.0)).alias("hub"))
+        hub = ids.join(by_node(h_raw), "id", "left").select("id", F.coalesce("hub", F.lit(0.0)).alias("hub"))
         if scale_now:
             hub = scaled(materialize(hub, "hits-h"), "hub", "hits-h")
-        nxt = materialize(hub.join(auth, "id"), "hits")
+        nxt = materialize(hub.join(by_node(auth), "id"), "hits")
         for done in (state, auth, hub):
             release(done)
         state = nxt

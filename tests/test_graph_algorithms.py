@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from linkforge.operators import algorithms as A
 from linkforge.plans import graph_jobs as GJ
 from tests import graph_reference as R
 
@@ -79,3 +80,10 @@ def test_dump_top_pages_is_the_head_of_dump_pagerank(spark):
     top = GJ.dump_top_pages(spark, folder).orderBy("rank").collect()
     assert [r["rank"] for r in top] == list(range(1, 101))
     assert [r["node"] for r in top] == [n for _, n in ranks[:100]]
+
+
+def test_node_tables_are_not_broadcast_through_the_driver(spark):
+    graph = A.index_graph(spark.createDataFrame([("a", ["b", "c"]), ("b", ["a"])], "title string, links array<string>"))
+    ranks = A.pagerank_by_node(graph)
+    assert "Broadcast" not in ranks._jdf.queryExecution().executedPlan().toString()
+    assert abs(sum(r["rank"] for r in ranks.collect()) - 1) < 1e-6
