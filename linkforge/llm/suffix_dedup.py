@@ -30,6 +30,8 @@ HEAD = 8
 #: Source text of one step of a task, and about that of one shard.
 STEP = 4 << 20
 SHARD = 4 << 20
+#: Windows that are compared at once, unless one head has more.
+WINDOWS = 1 << 19
 #: Bytes that a suffix takes in a shard, on average; documents in the sample that hold a frequent head, at least.
 STRETCH = 75
 HITS = 25
@@ -232,16 +234,22 @@ def suffix_arrays(df: DataFrame, shards: int, frequent: np.ndarray, key: str = "
 
 def heads_of(x: np.ndarray, start: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Head hashes of packed stretches."""
-    alone = place == ALONE
-    at = start + np.where(alone, 0, place)
+    alone = np.flatnonzero(place == ALONE)
+    at = start + np.where(place == ALONE, 0, place)
     out = head_hashes(sum(x[at + k].astype(np.uint64) << np.uint64(8 * k) for k in range(HEAD)))
-    windows = eights(x[joined(start[alone], np.full(int(alone.sum()), LENGTH))])
-    out[alone] = window_hashes(windows, np.arange(int(alone.sum())) * LENGTH)
+    for low in range(0, len(alone), WINDOWS // LENGTH):
+        some = alone[low : low + WINDOWS // LENGTH]
+        windows = eights(x[joined(start[some], np.full(len(some), LENGTH))])
+        out[some] = window_hashes(windows, np.arange(len(some)) * LENGTH)
     return out
 
 
 def repeated_windows(doc: np.ndarray, size: np.ndarray, place: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that a smaller document also holds: suffix number, first and last window in its stretch."""
+    """Runs of windows that a smaller document also holds: suffix number, first and last window in its stretch.
+
+    Equal windows have equal heads, so heads are taken some at a time, which
+    bounds the memory for their windows.
+    """
     size = size.astype(np.int64)
     start = np.append(0, np.cumsum(size)[:-1])
     head = heads_of(x, start, place)
@@ -249,7 +257,21 @@ def repeated_windows(doc: np.ndarray, size: np.ndarray, place: np.ndarray, x: np
     group = np.cumsum(np.diff(head[order], prepend=~head[order[:1]]) != 0) - 1
     low = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(order))
     meets = doc[order[low[:-1]]] != doc[order[low[1:] - 1]]
-    chosen = np.sort(order[meets[group]])
+    order, group = order[meets[group]], group[meets[group]]
+    ends = np.append(np.flatnonzero(np.diff(group)) + 1, len(group))
+    windows = np.cumsum(size[order] - LENGTH + 1)
+    found, at = [[np.zeros(0, np.int64)] * 3], 0
+    while at < len(order):
+        most = (windows[at - 1] if at else 0) + WINDOWS
+        fits = np.searchsorted(windows[ends - 1], most, "right")
+        stop = int(ends[max(fits - 1, np.searchsorted(ends, at, "right"))])
+        found.append(_repeated_among(np.sort(order[at:stop]), doc, start, size, x))
+        at = stop
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _repeated_among(chosen: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`repeated_windows` of the ``chosen`` suffixes."""
     x, count = x[joined(start[chosen], size[chosen])], size[chosen] - LENGTH + 1
     start = np.append(0, np.cumsum(size[chosen])[:-1])[: len(chosen)]
     owner = np.repeat(np.arange(len(chosen)), count)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -260,6 +261,20 @@ def test_equal_hashes_of_different_strings_remove_nothing(monkeypatch):
     assert (which.tolist(), first.tolist(), last.tolist()) == ([2, 3], [0, 0], [0, 0])
 
 
+def test_windows_of_a_large_shard_are_compared_in_bounded_memory():
+    rng = np.random.default_rng(5)
+    once = rng.integers(97, 123, (60_000, 90), dtype=np.uint8)
+    x = np.concatenate([once, once]).ravel()
+    doc, size, place = np.repeat([1, 2], 60_000), np.full(120_000, 90, np.uint8), np.full(120_000, 41, np.uint8)
+    tracemalloc.start()
+    which, first, last = suffix_dedup.repeated_windows(doc, size, place, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(which) == list(range(60_000, 120_000))
+    assert set(first) == {0} and set(last) == {40}
+    assert peak < 15 * len(x)
+
+
 def test_mixing_reaches_its_targets(spark, empty):
     rows = [(i, "big" if i % 3 else f"s{i % 4}", None if i % 50 == 0 else ("en", "fr")[i % 7 == 0]) for i in range(6000)]
     df = spark.createDataFrame(rows, "doc_id bigint, source string, lang string")
