@@ -141,6 +141,34 @@ def test_link_prediction_recovers_hidden_links(spark):
     assert out.groupBy("src").count().where("count > 10").count() == 0
 
 
+def test_missing_links_are_scored_block_by_block(spark, monkeypatch):
+    from collections import defaultdict
+
+    from linkforge.operators import learning
+
+    monkeypatch.setattr(learning, "MOST_SOURCES", 7)
+    links = {f"t{i}": {"hub", f"x{i % 5}", f"x{i % 3}", f"t{i * i % 40}"} - {f"t{i}"} for i in range(40)}
+    titles_of = defaultdict(set)
+    for title, targets in links.items():
+        for x in targets:
+            titles_of[x].add(title)
+    expected = {}
+    for s, own in links.items():
+        score = defaultdict(float)
+        for t in links.keys() - {s}:
+            shared = sum(1 / math.log1p(len(titles_of[x])) for x in own & links[t])
+            for d in links[t] - own - {s} if shared else ():
+                score[d] += shared / len(links[t])
+        expected |= {(s, d): v for d, v in score.items()}
+    edges = spark.createDataFrame([(s, d) for s, own in links.items() for d in own] + [("t1", "t1")], "src string, dst string")
+    got = {(r["src"], r["dst"]): r["score"] for r in learning.cofollow_links(edges, 100).collect()}
+    assert got == pytest.approx(expected)
+    best = learning.cofollow_links(edges, 3).collect()
+    assert len(best) == sum(min(3, sum(a == s for a, _ in expected)) for s in links)
+    for r in best:
+        assert sum(v > r["score"] + 1e-9 for (a, _), v in expected.items() if a == r["src"]) < r["rank"]
+
+
 def test_incremental_graph_equals_batch_after_restart(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     chunks = spark.read.parquet(os.path.join(base, "dump_chunks.parquet"))
