@@ -19,6 +19,8 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -225,71 +227,71 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, x))))
 
 
-def fit_logistic(rows: list[tuple[list[int], int]], width: int, penalty: float = 0.1, steps: int = 1000) -> tuple[np.ndarray, float]:
-    """Logistic regression on sets of present features, by accelerated gradient steps."""
-    owner = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
-    column = np.array([i for r in rows for i in r[0]], np.int64)
-    label = np.array([r[1] for r in rows], float)
-    share = np.clip(label.mean(), 1e-6, 1 - 1e-6)
-    weights, bias = np.zeros(width), float(np.log(share / (1 - share)))
-    pace = 1 / (0.25 * (np.bincount(column, minlength=width) * max(1, np.bincount(owner, minlength=1).max()) ** 0.5) + penalty)
-    ahead, ahead_bias = weights, bias
-    for step in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(ahead_bias + np.bincount(owner, ahead[column], len(rows)), -500, 500)))
-        new = ahead - pace * (np.bincount(column, (p - label)[owner], width) + penalty * ahead)
-        new_bias = ahead_bias - 2 * float((p - label).mean())
-        push = step / (step + 3) * 0.5
-        ahead, ahead_bias = new + push * (new - weights), new_bias + push * (new_bias - bias)
-        weights, bias = new, new_bias
-    return weights, bias
-
-
-def train(df: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", rows: int = 20_000) -> ToxicityModel:
-    """Learn spelling from all texts of ``df`` and toxicity from ``labelled`` ones.
-
-    The classifier is fitted on about ``rows`` labelled texts, picked by a hash
-    of ``key``, and keeps every stem that occurs in three toxic ones and tells of
-    toxicity.  Rows without a label are left out; without any labelled row every
-    text scores one half.
+def fit_logistic(examples: DataFrame, names: list[str], penalty: float = 0.1) -> tuple[dict[str, float], float]:
+    """Weights and bias of a logistic regression on rows ``(found, label, n)``: the telling stems of a text, whether it is toxic, and how many texts are so."""
+    total = examples.agg(F.sum("n")).first()[0]
+    vectors = CountVectorizerModel.from_vocabulary(names, "found", "features").transform(examples)
+    fitted = LogisticRegression(labelCol="label", weightCol="n", regParam=penalty / total, standardization=False, maxIter=200, family="binomial").fit(vectors)
+    return dict(zip(names, fitted.coefficients.toArray().tolist(), strict=True)), float(fitted.intercept)
+
+
+def train(df: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
+    """Learn spelling from all texts of ``df`` and toxicity from all ``labelled`` ones.
+
+    The classifier keeps every stem that occurs in three toxic texts and tells
+    of toxicity.  Rows without a label are left out; without any labelled row
+    every text scores one half.
     """
     spelling = SpellingModel.of(count_characters(df, text))
-    labelled = labelled.where(F.col(f"`{label}`").isNotNull()).select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").cast("int").alias("label"))
+    labelled = labelled.where(F.col(f"`{label}`").isNotNull()).select(F.col(f"`{text}`").alias("text"), (F.col(f"`{label}`").cast("int") > 0).cast("int").alias("label"))
+    labelled = materialize(labelled, "labelled")
     sizes = dict(labelled.groupBy("label").count().collect())
     if not sizes:
         return ToxicityModel(spelling, {}, 0.0)
-    share = min(1.0, rows / sum(sizes.values()))
-    picked = labelled.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, frozenset[str]] = {}
+        seen = Counter(), Counter()
+
+        def counted() -> pa.RecordBatch:
+            names = list(seen[0] | seen[1])
+            return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[s] for s in names], pa.int64()) for c in seen)], names=["stem", "clean", "toxic"])
+
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                seen = [Counter(), Counter()]
-                for value, toxic in zip(part.column(1), part.column(2).to_pylist(), strict=True):
-                    seen[toxic > 0].update(set().union(*map(stems, spelling.words(value.as_py()))))
-                names = list(seen[0] | seen[1])
-                yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[s] for s in names], pa.int64()) for c in seen)], names=["stem", "clean", "toxic"])
-
-    bad = sizes.get(1, 0) * share + 1
-    good = sizes.get(0, 0) * share + 1
-    counts = materialize(picked.mapInArrow(count, "stem string, clean bigint, toxic bigint").groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "stems")
-    common = counts.where((F.col("clean") + F.col("toxic") >= 3) & F.col("stem").rlike(r"^[\p{L}']+$"))  # bounded by the sample
-    spelling.learn_words(dict(common.select("stem", F.col("clean") + F.col("toxic")).collect()))
-    odds = F.log((F.col("toxic") + 0.5) / bad) - F.log((F.col("clean") + 0.5) / good)
-    names = sorted(r["stem"] for r in counts.where((F.col("toxic") >= 3) & (odds > 1)).collect())  # bounded by the sample
+            for value, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                tokens = spelling.tokens(value.as_py())
+                if len(known) > CACHE_ENTRIES // 4:
+                    known.clear()
+                for token in tokens.difference(known):
+                    known[token] = frozenset().union(*map(stems, spelling.read(token)))
+                seen[toxic].update(set().union(*map(known.__getitem__, tokens)))
+                if len(seen[0]) + len(seen[1]) > CACHE_ENTRIES:
+                    yield counted()
+                    seen = Counter(), Counter()
+        yield counted()
+
+    counts = materialize(labelled.mapInArrow(count, "stem string, clean bigint, toxic bigint").groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "stems")
+    whole = F.col("clean") + F.col("toxic")
+    common = counts.where((whole >= 3) & F.col("stem").rlike(r"^[\p{L}']+$"))
+    spelling.learn_words(dict(common.select("stem", whole).collect()))
+    odds = F.log((F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (sizes.get(0, 0) + 1))
+    names = sorted(r["stem"] for r in counts.where((F.col("toxic") >= 3) & (odds > 1)).collect())
     release(counts)
     model = ToxicityModel(spelling, dict.fromkeys(names, 0.0), 0.0)
-    place = {s: i for i, s in enumerate(names)}
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(place[f] for f in model.features(t.as_py())) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column(2)], names=["found", "label"])
-
-    examples = [(r["found"], int(r["label"] > 0)) for r in picked.mapInArrow(find, "found array<int>, label int").collect()]
-    if examples:
-        weights, model.bias = fit_logistic(examples, len(names))
-        model.weights = dict(zip(names, weights.tolist(), strict=True))
+            found = [sorted(model.features(t.as_py())) for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), batch.column(1)], names=["found", "label"])
+
+    examples = materialize(labelled.mapInArrow(find, "found array<string>, label int").groupBy("found", "label").agg(F.count("*").cast("double").alias("n")), "examples")
+    if names and len(sizes) > 1:
+        model.weights, model.bias = fit_logistic(examples, names)
+    else:
+        share = min(max(sizes.get(1, 0) / sum(sizes.values()), 1e-6), 1 - 1e-6)
+        model.bias = math.log(share / (1 - share))
+    for done in (examples, labelled):
+        release(done)
     return model
 
 

@@ -103,6 +103,16 @@ def test_toxicity_sees_through_spelling(spark, empty):
     assert none.score("anything") == 0.5
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up insults, each in only three of many labelled texts.
+    insults = [f"zog{a}{b}" for a in "aeiou" for b in "kmp"]
+    rare = F.when(F.col("id") < 3 * len(insults), F.element_at(F.array(*map(F.lit, insults)), (F.col("id") % len(insults) + 1).cast("int"))).otherwise("calm")
+    labelled = spark.range(45_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("the sea "), rare).alias("text"), (F.col("id") < 3 * len(insults)).cast("int").alias("toxic"))
+    model = toxicity.train(labelled, labelled)
+    assert model.weights.keys() >= set(insults)
+    assert min(model.score(f"the {word}") for word in insults) > model.score("the calm sea")
+
+
 def test_exact_copies(docs, plain, empty):
     normal = {i: __import__("re").sub(r"[ \t-\r]+", " ", t) for i, t in plain.items()}
     groups = defaultdict(list)
