@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkforge.operators.cooccurrence import common_groups
 from linkforge.operators.scan import gap_free_index
+from linkforge.session import materialize
 
 
 def build_adjacency(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -187,41 +188,40 @@ def similar_pages_jaccard(adjacency: DataFrame, min_size: int = 3, threshold: fl
     from rarest to most common, and each set contributes only its first
     ``|S| - ceil(threshold * |S|) + 1`` targets as join keys.  Two sets reaching
     the threshold must share one of those, so pairs that meet only on hub
-    targets are never generated.  A size filter prunes further and every
-    candidate is verified by counting its shared targets.
+    targets are never generated.  A size filter prunes further, and every
+    candidate is verified on the two sets.  Titles and targets are numbered, so
+    a candidate carries numbers instead of texts.
     """
     e = distinct_edges(adjacency)
     sizes = e.groupBy("src").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    e = e.join(sizes, "src")
-    freq = e.groupBy("dst").agg(F.count("*").alias("df"))
-    ranked = e.join(freq, "dst").withColumn(
-        "r", F.row_number().over(Window.partitionBy("src").orderBy("df", "dst"))
-    )
+    titles = gap_free_index(sizes, ["src"], "title")
+    e = e.join(titles.hint("merge"), "src")
+    targets = gap_free_index(e.groupBy("dst").agg(F.count("*").alias("df")), ["df", "dst"], "item")
+    sets = e.join(targets.hint("merge"), "dst").groupBy("title", "size").agg(F.sort_array(F.collect_list(F.col("item").cast("int"))).alias("items"))
+    sets = materialize(sets, "target-sets")
     prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
-    prefix = ranked.where(F.col("r") <= prefix_len).select("src", "dst", "size")
+    prefix = sets.select("title", "size", F.explode(F.slice("items", F.lit(1), prefix_len.cast("int"))).alias("item"))
     cand = (
         prefix.alias("x")
         .join(
-            prefix.alias("y"),
-            (F.col("x.dst") == F.col("y.dst"))
-            & (F.col("x.src") < F.col("y.src"))
+            prefix.alias("y").hint("merge"),
+            (F.col("x.item") == F.col("y.item"))
+            & (F.col("x.title") < F.col("y.title"))
             & (F.col("y.size") >= F.col("x.size") * F.lit(threshold))
             & (F.col("x.size") >= F.col("y.size") * F.lit(threshold)),
         )
-        .select(F.col("x.src").alias("a"), F.col("y.src").alias("b"), F.col("x.size").alias("sa"), F.col("y.size").alias("sb"))
+        .select(F.col("x.title").alias("a"), F.col("y.title").alias("b"))
         .distinct()
     )
-    ea = e.select(F.col("src").alias("a"), F.col("dst"))
-    eb = e.select(F.col("src").alias("b"), F.col("dst"))
-    common = (
-        cand.join(ea, "a")
-        .join(eb, ["b", "dst"])
-        .groupBy("a", "b", "sa", "sb")
-        .agg(F.count("*").alias("common"))
+    both = cand.join(sets.select(F.col("title").alias("a"), F.col("items").alias("left")).hint("merge"), "a").join(
+        sets.select(F.col("title").alias("b"), F.col("items").alias("right")).hint("merge"), "b"
     )
-    jac = F.col("common") / (F.col("sa") + F.col("sb") - F.col("common"))
-    return common.select("a", "b", F.col("common").cast("bigint"), jac.cast("double").alias("jaccard")).where(
-        F.col("jaccard") >= threshold
+    common = both.select("a", "b", F.size(F.array_intersect("left", "right")).alias("common"), (F.size("left") + F.size("right")).alias("both"))
+    found = common.withColumn("jaccard", F.col("common") / (F.col("both") - F.col("common"))).where(F.col("jaccard") >= threshold)
+    return (
+        found.join(titles.select(F.col("title").alias("a"), F.col("src").alias("_a")).hint("merge"), "a")
+        .join(titles.select(F.col("title").alias("b"), F.col("src").alias("_b")).hint("merge"), "b")
+        .select(F.col("_a").alias("a"), F.col("_b").alias("b"), F.col("common").cast("bigint"), F.col("jaccard").cast("double"))
     )
 
 

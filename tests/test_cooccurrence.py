@@ -6,6 +6,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from linkforge.operators.cooccurrence import BLOCK, common_groups
 
 
@@ -24,3 +26,20 @@ def test_common_groups_of_very_large_groups(spark):
     members = spark.range(12_000).selectExpr("explode(array(0, 1, 2)) as group", "id * 3 + if(id < 50, 0, group) as item")
     got = common_groups(members, 3)
     assert got.count() == 50 * 49 // 2
+
+
+def test_similar_pages_are_verified_on_numbered_targets(spark):
+    from linkforge.operators.graph import similar_pages_jaccard
+
+    size = F.col("id") % 5 + 1
+    links = F.transform(F.sequence(F.lit(1), size.cast("int")), lambda i: F.concat(F.lit("é"), ((F.col("id") % 7) * i % 11).cast("string")))
+    adjacency = spark.range(60).select(F.concat(F.lit("t"), "id").alias("title"), F.concat(links, F.array(F.lit("hub"))).alias("links"))
+    found = similar_pages_jaccard(adjacency)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    sets = {r["title"]: set(r["links"]) for r in adjacency.collect()}
+    expected = {
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a in sets for b in sets
+        if a < b and min(len(sets[a]), len(sets[b])) >= 3 and 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])
+    }
+    assert expected and {tuple(r) for r in found.collect()} == expected
