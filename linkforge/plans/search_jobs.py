@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkforge.functions.links import distinct_link_targets
 from linkforge.functions.xml import PARSE_OPTIONS
-from linkforge.operators.algorithms import index_graph, pagerank_by_node
+from linkforge.operators.algorithms import by_node, index_graph, pagerank_by_node
 from linkforge.operators.graph import build_adjacency
 from linkforge.operators.mentions import words
 from linkforge.operators.pages import extract_pages
@@ -35,7 +35,7 @@ def search_index(spark: SparkSession, folder: str, out_dir: str | None = None) -
     titles = pages.select("title").distinct()
     in_titles = titles.select(F.explode(_lower_words(F.col("title"))).alias("word"), "title", F.lit(True), F.lit(0))
     index = in_texts.union(in_titles).groupBy("word", "title").agg(F.max("in_title").alias("in_title"), F.sum("n").alias("occurrences"))
-    index = materialize(index.join(ranks, "title", "left").select("word", "title", "in_title", "occurrences", "rank"), "index")
+    index = materialize(index.join(by_node(ranks), "title", "left").select("word", "title", "in_title", "occurrences", "rank"), "index")
     path = out_dir or work_path(spark, "search-index")
     index.repartitionByRange("word", "title").sortWithinPartitions("word", "title").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

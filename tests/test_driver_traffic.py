@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from linkforge.plans import search_jobs as SJ
 from linkforge.sources.dump import scan_records
 
 
@@ -24,3 +25,9 @@ def chunks(spark):
 
 def test_dump_scan(spark, no_broadcast):
     assert scan_records(chunks(spark)).count() == 5
+
+
+def test_search_index(spark, no_broadcast, tmp_path):
+    chunks(spark).write.parquet(f"{tmp_path}/dump_chunks.parquet")
+    index = SJ.search_index(spark, str(tmp_path))
+    assert {r["title"] for r in index.where("word = 'p1'").collect()} == {f"P{i}" for i in range(5)}
