@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkforge.operators import feed as FD
-from linkforge.operators.algorithms import index_graph, pagerank_by_node
+from linkforge.operators.algorithms import by_node, index_graph, pagerank_by_node
 from linkforge.operators.graph import build_adjacency
 from linkforge.operators.history import daily_in_degree, line_authors, link_reverts
 from linkforge.operators.rank_updates import update_ranks
@@ -147,7 +147,7 @@ def feed_current_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_updates(edges: DataFrame, updates: DataFrame) -> DataFrame:
     """The graph of ``edges`` with the links of every updated title replaced."""
-    base = edges.select("src", "dst").join(updates.select(F.col("title").alias("src")).distinct(), "src", "left_anti")
+    base = edges.select("src", "dst").join(by_node(updates.select(F.col("title").alias("src")).distinct()), "src", "left_anti")
     fresh = updates.select(F.col("title").alias("src"), F.explode("links").alias("dst"))
     return materialize(build_adjacency(base.unionByName(fresh)), "merged")
 
@@ -163,7 +163,7 @@ def dump_feed_merged_graph(spark: SparkSession, folder: str, store: str | None =
     updates = materialize(current_links_of(spark, folder), "current")
     updated_titles = updates.select(F.col("title").alias("src")).distinct()
     merged = _with_updates(edges_of(spark, folder), updates)
-    emptied = updated_titles.select(F.col("src").alias("title")).join(merged.select("title"), "title", "left_anti")
+    emptied = updated_titles.select(F.col("src").alias("title")).join(by_node(merged.select("title")), "title", "left_anti")
     tombstones = emptied.select("title", F.lit(0).cast("bigint").alias("out_degree"), F.array().cast("array<string>").alias("links"))
     append_batch(merged.unionByName(tombstones), store or work_path(spark, "graph-store"), version)
     return merged

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from linkforge.plans import feed_jobs as FJ
 from linkforge.plans import search_jobs as SJ
 from linkforge.sources.dump import scan_records
 
+GRAPH = "title string, links array<string>"
 
 
 @pytest.fixture
@@ -27,6 +29,12 @@ def test_dump_scan(spark, no_broadcast):
     assert scan_records(chunks(spark)).count() == 5
 
 
+def test_merged_graph(spark, no_broadcast):
+    edges = spark.createDataFrame([("a", "b"), ("c", "a")], "src string, dst string")
+    merged = FJ._with_updates(edges, spark.createDataFrame([("a", ["c"])], GRAPH))
+    assert sorted((r["title"], r["links"]) for r in merged.collect()) == [("a", ["c"]), ("c", ["a"])]
+
+
 def test_search_index(spark, no_broadcast, tmp_path):
     chunks(spark).write.parquet(f"{tmp_path}/dump_chunks.parquet")
     index = SJ.search_index(spark, str(tmp_path))
