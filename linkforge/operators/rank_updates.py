@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkforge.operators.algorithms import kept_by
+from linkforge.operators.algorithms import by_node, kept_by
 from linkforge.session import materialize, release
 
 
@@ -26,13 +26,13 @@ def update_ranks(ranks: DataFrame, before: DataFrame, after: DataFrame, changed:
     """
     own = 1 - damping
     changed = materialize(changed.select("title").distinct(), "changed")
-    old, new = (materialize(g.select("title", "links").join(changed, "title", "left_semi"), "changed-links") for g in (before, after))
+    old, new = (materialize(g.select("title", "links").join(by_node(changed), "title", "left_semi"), "changed-links") for g in (before, after))
     after = kept_by(after.select("title", "links"), "title")
 
     # A full run spreads what dangling pages hold over all pages, which scales every rank alike.
     linking = before.select(F.col("title").alias("node"), F.lit(True).alias("links_on"))
     dangling = F.sum(F.when(F.col("links_on").isNull(), F.col("rank")))
-    pages, held = ranks.join(linking, "node", "left").agg(F.count("*"), F.coalesce(dangling, F.lit(0.0))).first()
+    pages, held = ranks.join(by_node(linking), "node", "left").agg(F.count("*"), F.coalesce(dangling, F.lit(0.0))).first()
     values = ranks.select("node", (F.col("rank") * (own * pages / (own + damping * held))).alias("value"))
 
     state = materialize(_disturbances(values, old, new, damping), "residuals")
@@ -44,8 +44,8 @@ def update_ranks(ranks: DataFrame, before: DataFrame, after: DataFrame, changed:
         state = following
 
     value = F.coalesce("value", F.lit(0.0)) + F.coalesce(F.col("gained") + F.col("residual"), F.lit(0.0))
-    updated = values.join(state, "node", "full").select("node", value.alias("value"), F.coalesce("links_read", F.lit(0)).alias("links_read"))
-    updated = materialize(updated.join(_gone(changed, old, after), "node", "left_anti"), "updated-ranks")
+    updated = values.join(by_node(state), "node", "full").select("node", value.alias("value"), F.coalesce("links_read", F.lit(0)).alias("links_read"))
+    updated = materialize(updated.join(by_node(_gone(changed, old, after)), "node", "left_anti"), "updated-ranks")
     return updated.select("node", (F.col("value") / updated.agg(F.sum("value")).scalar()).alias("rank"), "links_read")
 
 
@@ -57,12 +57,12 @@ def _disturbances(values: DataFrame, old: DataFrame, new: DataFrame, damping: fl
     """What the changed pages take from their old targets and give to their new ones, and the share that new pages start with."""
     parts = []
     for links, sign in ((old, -damping), (new, damping)):
-        known = links.join(values.withColumnRenamed("node", "title"), "title", "left")
+        known = links.join(by_node(values.withColumnRenamed("node", "title")), "title", "left")
         each = F.coalesce("value", F.lit(0.0)) * sign / F.size("links")
         parts.append(known.select(F.explode("links").alias("node"), each.alias("residual"), F.lit(0).alias("links_read")))
         parts.append(links.select(F.col("title").alias("node"), F.lit(0.0).alias("residual"), F.size("links").alias("links_read")))
     found = new.select(F.explode(F.concat(F.array("title"), "links")).alias("node")).distinct()
-    parts.append(found.join(values, "node", "left_anti").select("node", F.lit(1 - damping).alias("residual"), F.lit(0).alias("links_read")))
+    parts.append(found.join(by_node(values), "node", "left_anti").select("node", F.lit(1 - damping).alias("residual"), F.lit(0).alias("links_read")))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
@@ -76,14 +76,15 @@ def _push(hot: DataFrame, graph: DataFrame, damping: float) -> DataFrame:
     own = F.struct("node", F.lit(0.0), F.col("gained") + F.col("residual"), F.col("links_read") + F.size(links)).cast(row)
     part = F.col("residual") * damping / F.size("links")
     passed = F.transform(links, lambda to: F.struct(to, part, F.lit(0.0), F.lit(0)).cast(row))
-    met = hot.join(graph.withColumnRenamed("title", "node"), "node", "left")
+    # The few waiting pages are shuffled to where the graph lies; without the hint, the graph would be broadcast in every round.
+    met = by_node(hot).join(graph.withColumnRenamed("title", "node"), "node", "left")
     return met.select(F.explode(F.concat(F.array(own), passed)).alias("row")).select("row.*")
 
 
 def _gone(changed: DataFrame, old: DataFrame, graph: DataFrame) -> DataFrame:
     """Pages that a change left without any link from or to them."""
     perhaps = changed.select(F.col("title").alias("node")).union(old.select(F.explode("links"))).distinct()
-    perhaps = materialize(perhaps.join(graph.select(F.col("title").alias("node")), "node", "left_anti"), "perhaps-gone")
+    perhaps = materialize(perhaps.join(by_node(graph.select(F.col("title").alias("node"))), "node", "left_anti"), "perhaps-gone")
     # Only links to these few pages are kept before any shuffle, where they are few enough to be sent to the tasks.
     linked = graph.select(F.explode("links").alias("node")).join(perhaps, "node", "left_semi").distinct()
-    return perhaps.join(linked, "node", "left_anti")
+    return perhaps.join(by_node(linked), "node", "left_anti")

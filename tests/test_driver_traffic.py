@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from linkforge.operators.rank_updates import update_ranks
 from linkforge.plans import feed_jobs as FJ
 from linkforge.plans import search_jobs as SJ
 from linkforge.sources.dump import scan_records
@@ -39,3 +40,10 @@ def test_search_index(spark, no_broadcast, tmp_path):
     chunks(spark).write.parquet(f"{tmp_path}/dump_chunks.parquet")
     index = SJ.search_index(spark, str(tmp_path))
     assert {r["title"] for r in index.where("word = 'p1'").collect()} == {f"P{i}" for i in range(5)}
+
+
+def test_updated_ranks(spark, no_broadcast):
+    before, after = (spark.createDataFrame([("a", [to]), ("b", ["a"]), ("c", ["a"])], GRAPH) for to in "bc")
+    ranks = spark.createDataFrame([("a", 0.4), ("b", 0.4), ("c", 0.2)], "node string, rank double")
+    rows = update_ranks(ranks, before, after, spark.createDataFrame([("a",)], "title string")).collect()
+    assert {r["node"] for r in rows} == {"a", "b", "c"}
