@@ -21,6 +21,20 @@ def _fold(key: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(folds))
 
 
+def rows_with_keys(df: DataFrame, keys: DataFrame, key: str, marks: int = 1 << 25) -> DataFrame:
+    """Join ``df`` with the smaller table ``keys``, shuffling few rows of ``df`` that have no match.
+
+    Every key sets one of ``marks`` bits.  Rows whose bit is unset are dropped
+    before the shuffle; the join then drops those that share a bit by chance.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(marks))
+    bucket, at = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = keys.select(bucket.alias("__bucket"), at.alias("__at")).groupBy("__bucket").agg(F.bitmap_construct_agg("__at").alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = df.join(F.broadcast(bits), bucket == F.col("__bucket")).where(F.getbit(byte, (at % 8).cast("int")) == 1)
+    return marked.select(df.columns).join(keys.hint("shuffle_hash"), key)
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of ids and decoded text for every document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
@@ -31,7 +45,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels: ``doc_id, held_out, score, predicted``."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").where(_fold("doc_id", 5) != 0).select("doc_id", "toxic")
-    model = toxicity.train(docs, docs.join(labels, "doc_id"))
+    model = toxicity.train(docs, rows_with_keys(docs, labels, "doc_id"))
     scored = toxicity.score_texts(docs, model)
     return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

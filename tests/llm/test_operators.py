@@ -354,3 +354,15 @@ def test_archives_round_trip(spark, monkeypatch):
         raw, own = (html or "").encode(), sorted((r for r in table if r["record_id"] == i), key=lambda r: r["chunk"])
         assert own[-1]["last"] and (own[-1]["payload_bytes"], own[-1]["payload_digest"]) == (len(raw), hashlib.sha1(raw).hexdigest())
         assert i == 1 or b"".join(bytes(r["data"]) for r in own) == raw
+
+def test_rows_without_a_key_are_dropped_before_the_shuffle(spark):
+    """Few marks make keys share bits; repeated and null keys behave as in a plain join."""
+    from linkforge.llm.jobs import rows_with_keys
+
+    docs = spark.range(-2000, 2000).select(F.when(F.col("id") != 7, F.col("id")).alias("doc_id"), F.col("id").cast("string").alias("text"))
+    labels = spark.range(0, 900, 3).union(spark.range(3, 5)).select(F.when(F.col("id") != 9, F.col("id")).alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    for marks in (64, 1 << 17):
+        found = rows_with_keys(docs, labels, "doc_id", marks)
+        assert sorted(found.collect()) == sorted(docs.join(labels, "doc_id").collect())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "bitmap_construct_agg" in plan
