@@ -56,17 +56,33 @@ def byte_classes() -> np.ndarray:
 CLASSES = byte_classes()
 
 
+def count_triples(pieces: list[bytes]) -> np.ndarray:
+    """How often each triple of byte classes occurs inside the pieces; none spans two of them."""
+    x = CLASSES[np.frombuffer(b"".join(pieces), np.uint8)]
+    triples = (x[:-2] * 64 + x[1:-1]) * 64 + x[2:]
+    inside = np.ones(len(x), bool)
+    ends = np.cumsum([len(piece) for piece in pieces])
+    inside[ends - 1] = inside[np.maximum(ends - 2, 0)] = False
+    return np.bincount(triples[inside[: len(triples)]], minlength=64**3)
+
+
 def count_characters(df: DataFrame, text: str = "text") -> np.ndarray:
     """How often each byte class follows two others in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(64**3, np.int64)
+        pieces, size = [], 0
         for batch in batches:
             for value in batch.column(0):
                 raw = b" " + (value.as_py() or "").lower().encode("utf-8", "surrogatepass") + b" "
                 for at in range(0, len(raw), 1 << 20):
-                    x = CLASSES[np.frombuffer(raw[at : at + (1 << 20) + 2], np.uint8)]
-                    counts += np.bincount((x[:-2] * 64 + x[1:-1]) * 64 + x[2:], minlength=len(counts))
+                    pieces.append(raw[at : at + (1 << 20) + 2])
+                    size += len(pieces[-1])
+                    if size >= 1 << 20:  # a table of all triples costs more than the triples of a short text
+                        counts += count_triples(pieces)
+                        pieces, size = [], 0
+        if pieces:
+            counts += count_triples(pieces)
         code = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(counts[code])], names=["code", "n"])
 

@@ -366,3 +366,13 @@ def test_rows_without_a_key_are_dropped_before_the_shuffle(spark):
         assert sorted(found.collect()) == sorted(docs.join(labels, "doc_id").collect())
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "bitmap_construct_agg" in plan
+
+
+def test_triples_never_span_two_texts():
+    pieces = [b" ab ", b"  ", b" ", b" 1d10t ", b"   "]
+    expected = np.zeros(64**3, int)
+    for piece in pieces:
+        for a, b, c in zip(*(toxicity.CLASSES[list(piece[i:])] for i in range(3)), strict=False):
+            expected[(a * 64 + b) * 64 + c] += 1
+    assert (toxicity.count_triples(pieces) == expected).all()
+    assert not toxicity.count_triples([b"  "]).any()
