@@ -181,6 +181,27 @@ def cocited_pairs(adjacency: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def likely_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(a, b)``, ``a < b``, of the sets ``(title, size, items)`` that may reach the similarity, see :func:`similar_pages_jaccard`."""
+    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
+    prefix = sets.select("title", "size", F.posexplode(F.slice("items", F.lit(1), prefix_len.cast("int"))).alias("at", "item"))
+    # Counts from the first common target on; a pair that fails there fails at its later ones too.
+    most_common = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    return (
+        prefix.alias("x")
+        .join(
+            prefix.alias("y").hint("merge"),
+            (F.col("x.item") == F.col("y.item"))
+            & (F.col("x.title") < F.col("y.title"))
+            & (F.col("y.size") >= F.col("x.size") * F.lit(threshold))
+            & (F.col("x.size") >= F.col("y.size") * F.lit(threshold))
+            & (most_common * (1 + threshold) >= (F.col("x.size") + F.col("y.size")) * F.lit(threshold) - 1e-6),
+        )
+        .select(F.col("x.title").alias("a"), F.col("y.title").alias("b"))
+        .distinct()
+    )
+
+
 def similar_pages_jaccard(adjacency: DataFrame, min_size: int = 3, threshold: float = 0.5) -> DataFrame:
     """Title pairs whose distinct target sets have Jaccard similarity at least ``threshold``.
 
@@ -199,20 +220,7 @@ def similar_pages_jaccard(adjacency: DataFrame, min_size: int = 3, threshold: fl
     targets = gap_free_index(e.groupBy("dst").agg(F.count("*").alias("df")), ["df", "dst"], "item")
     sets = e.join(targets.hint("merge"), "dst").groupBy("title", "size").agg(F.sort_array(F.collect_list(F.col("item").cast("int"))).alias("items"))
     sets = materialize(sets, "target-sets")
-    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
-    prefix = sets.select("title", "size", F.explode(F.slice("items", F.lit(1), prefix_len.cast("int"))).alias("item"))
-    cand = (
-        prefix.alias("x")
-        .join(
-            prefix.alias("y").hint("merge"),
-            (F.col("x.item") == F.col("y.item"))
-            & (F.col("x.title") < F.col("y.title"))
-            & (F.col("y.size") >= F.col("x.size") * F.lit(threshold))
-            & (F.col("x.size") >= F.col("y.size") * F.lit(threshold)),
-        )
-        .select(F.col("x.title").alias("a"), F.col("y.title").alias("b"))
-        .distinct()
-    )
+    cand = likely_pairs(sets, threshold)
     both = cand.join(sets.select(F.col("title").alias("a"), F.col("items").alias("left")).hint("merge"), "a").join(
         sets.select(F.col("title").alias("b"), F.col("items").alias("right")).hint("merge"), "b"
     )

@@ -9,6 +9,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from linkforge.operators.cooccurrence import BLOCK, common_groups
+from linkforge.operators.graph import likely_pairs
 
 
 def test_common_groups_counts_pairs_within_and_across_blocks(spark):
@@ -43,3 +44,9 @@ def test_similar_pages_are_verified_on_numbered_targets(spark):
         if a < b and min(len(sets[a]), len(sets[b])) >= 3 and 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])
     }
     assert expected and {tuple(r) for r in found.collect()} == expected
+
+
+def test_pairs_that_meet_too_late_are_not_compared(spark):
+    """Sets 0 and 1 share only the last two of four targets, so they cannot be half alike."""
+    sets = spark.createDataFrame([(0, 4, [1, 2, 9, 10]), (1, 4, [3, 4, 9, 10]), (2, 4, [1, 2, 9, 11])], "title bigint, size bigint, items array<int>")
+    assert [tuple(r) for r in likely_pairs(sets, 0.5).collect()] == [(0, 2)]
