@@ -133,28 +133,33 @@ def duplicate_title_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def two_hop_reach(adjacency: DataFrame) -> DataFrame:
+def two_hop_reach(adjacency: DataFrame, paths_per_task: int = 4_000_000) -> DataFrame:
     """Per title: distinct direct targets and distinct nodes within two hops, itself excluded.
 
     The two-hop paths come from one equi-join of ``E`` with itself on the middle
-    node; paths are deduplicated per ``(title, node)`` before counting.
+    node; paths are deduplicated per ``(title, node)`` before counting.  Nodes are
+    numbered, so paths carry no texts.  The join gets a task for every
+    ``paths_per_task`` paths, and the paths through a hub are dealt out to several.
     """
-    e = distinct_edges(adjacency)
-    titles = adjacency.select(F.col("title").alias("src")).distinct()
-    direct = e.where(F.col("src") != F.col("dst")).groupBy("src").agg(F.count("*").alias("direct"))
-    second = e.alias("x").join(e.alias("y"), F.col("x.dst") == F.col("y.src")).select(
-        F.col("x.src").alias("src"), F.col("y.dst").alias("dst")
-    )
-    reach = (
-        e.unionByName(second)
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .groupBy("src")
-        .agg(F.count("*").alias("reach"))
-    )
+    names = materialize(gap_free_index(node_table(adjacency), ["node"], "id"), "nodes")
+    sources, targets = (names.select(F.col("node").alias(end), F.col("id").cast("bigint").alias(code)).hint("shuffle_hash") for end, code in (("src", "s"), ("dst", "d")))
+    e = distinct_edges(adjacency).join(sources, "src").join(targets, "dst")
+    e = materialize(e.where("s != d").select("s", "d"), "links")
+    into, out = (e.groupBy(F.col(end).alias("id")).agg(F.count("*").alias(n)) for end, n in (("d", "into"), ("s", "out")))
+    paths = materialize(into.join(out.hint("shuffle_hash"), "id").select(F.col("id").alias("d"), (F.col("into") * F.col("out")).alias("n")), "paths")
+    parts = max(int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + (paths.agg(F.sum("n")).first()[0] or 0) // paths_per_task)
+    hubs = paths.where(F.col("n") > paths_per_task).select("d", F.ceil(F.col("n") / paths_per_task).alias("split"))
+    titles = adjacency.select(F.col("title").alias("src")).distinct().join(sources, "src", "left")
+    direct = e.groupBy("s").agg(F.count("*").alias("direct"))
+    split = F.coalesce("split", F.lit(1).cast("bigint"))
+    first = e.join(hubs, "d", "left").select("s", "d", F.pmod(F.xxhash64("s"), split).alias("part"))
+    then = e.select(F.col("s").alias("d"), F.col("d").alias("v")).join(hubs, "d", "left").select("d", "v", F.explode(F.sequence(F.lit(0).cast("bigint"), split - 1)).alias("part"))
+    second = first.repartition(parts, "d", "part").join(then.repartition(parts, "d", "part").hint("merge"), ["d", "part"])
+    second = second.where("s != v").select("s", F.col("v").alias("d"))
+    reach = e.unionByName(second).distinct().groupBy("s").agg(F.count("*").alias("reach"))
     return (
-        titles.join(direct, "src", "left")
-        .join(reach, "src", "left")
+        titles.join(direct.hint("shuffle_hash"), "s", "left")
+        .join(reach.hint("shuffle_hash"), "s", "left")
         .select(
             F.col("src").alias("title"),
             F.coalesce("direct", F.lit(0)).cast("bigint").alias("direct"),

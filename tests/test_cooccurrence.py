@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from linkforge.operators.cooccurrence import BLOCK, common_groups
-from linkforge.operators.graph import likely_pairs
+from linkforge.operators.graph import likely_pairs, two_hop_reach
 
 
 def test_common_groups_counts_pairs_within_and_across_blocks(spark):
@@ -50,3 +50,10 @@ def test_pairs_that_meet_too_late_are_not_compared(spark):
     """Sets 0 and 1 share only the last two of four targets, so they cannot be half alike."""
     sets = spark.createDataFrame([(0, 4, [1, 2, 9, 10]), (1, 4, [3, 4, 9, 10]), (2, 4, [1, 2, 9, 11])], "title bigint, size bigint, items array<int>")
     assert [tuple(r) for r in likely_pairs(sets, 0.5).collect()] == [(0, 2)]
+
+
+def test_two_hop_paths_through_a_hub_are_dealt_out(spark):
+    links = {f"t{i}": ["hub", f"t{i * 3 % 40}"] for i in range(40)} | {"hub": ["hub", *(f"x{i}" for i in range(30))]}
+    got = two_hop_reach(spark.createDataFrame([*links.items()], "title string, links array<string>"), paths_per_task=100)
+    near = {t: {*to} | {v for u in to for v in links.get(u, ())} for t, to in links.items()}
+    assert {tuple(r) for r in got.collect()} == {(t, len({*to} - {t}), len(near[t] - {t})) for t, to in links.items()}
