@@ -322,40 +322,34 @@ def bfs_distances(graph: IndexedGraph, seed: str) -> DataFrame:
 def hits(graph: IndexedGraph, rounds: int = 50) -> DataFrame:
     """Hub and authority scores after ``rounds`` rounds on the distinct edges: ``(node, hub, authority)``.
 
-    Each round computes authorities from hubs and hubs from authorities, each
-    scaled to Euclidean norm 1; the norms are scalars read from the stored
-    unscaled vectors.  Authorities are scaled with the hubs of the same round,
-    exactly as in the round-by-round definition.
+    Each round computes authorities from hubs and hubs from authorities.  Scaling
+    commutes with these sums, so only every fifth round scales the hubs to
+    Euclidean norm 1, and the last one both; the values are the same.  Nodes
+    without links into them have no authority and no row until the end, and so
+    have nodes without links of their own as hubs.
     """
     edges = graph.edges.select("src", "dst")
     backward = kept_by(edges, "dst")
-    ids = graph.nodes.select("id")
-    state = materialize(ids.select("id", F.lit(1.0).alias("hub"), F.lit(0.0).alias("auth")))
-    def scaled(df: DataFrame, col: str, name: str) -> DataFrame:
+
+    def scaled(df: DataFrame, col: str) -> DataFrame:
         norm = df.agg(F.sqrt(F.sum(F.col(col) * F.col(col)))).first()[0] or 0.0
         return df.select("id", (F.col(col) / F.lit(norm) if norm > 0 else F.lit(0.0)).alias(col))
 
+    auth = graph.nodes.select("id", F.lit(0.0).alias("auth"))
+    stored = materialize(graph.nodes.select("id", F.lit(1.0).alias("hub")), "hits-h")
+    hub = stored
     for r in range(rounds):
-        # Scaling commutes with the linear updates, so vectors are scaled to
-        # norm 1 every few rounds and at the end; the values are the same.
-        scale_now = r % 5 == 4 or r == rounds - 1
-        a_raw = edges.join(by_node(state.select(F.col("id").alias("src"), "hub")), "src").groupBy(F.col("dst").alias("id")).agg(
-            F.sum("hub").alias("auth")
-        )
-        auth = materialize(ids.join(by_node(a_raw), "id", "left").select("id", F.coalesce("auth", F.lit(0.0)).alias("auth")), "hits-a")
-        if scale_now:
-            auth = scaled(auth, "auth", "hits-a")
-        h_raw = backward.join(by_node(auth.select(F.col("id").alias("dst"), "auth")), "dst").groupBy(F.col("src").alias("id")).agg(
-            F.sum("auth").alias("hub")
-        )
-        hub = ids.join(by_node(h_raw), "id", "left").select("id", F.coalesce("hub", F.lit(0.0)).alias("hub"))
-        if scale_now:
-            hub = scaled(materialize(hub, "hits-h"), "hub", "hits-h")
-        nxt = materialize(hub.join(by_node(auth), "id"), "hits")
-        for done in (state, auth, hub):
-            release(done)
-        state = nxt
-    return with_text(state, graph).select("node", "hub", F.col("auth").alias("authority"))
+        last = r == rounds - 1
+        auth = edges.join(by_node(hub.select(F.col("id").alias("src"), "hub")), "src").groupBy(F.col("dst").alias("id")).agg(F.sum("hub").alias("auth"))
+        if last:
+            auth = scaled(materialize(auth, "hits-a"), "auth")
+        new = backward.join(by_node(auth.select(F.col("id").alias("dst"), "auth")), "dst").groupBy(F.col("src").alias("id")).agg(F.sum("auth").alias("hub"))
+        new = materialize(new, "hits-h")
+        release(stored)
+        stored = new
+        hub = scaled(new, "hub") if last or r % 5 == 4 else new
+    both = graph.nodes.select("id").join(by_node(hub), "id", "left").join(by_node(auth), "id", "left")
+    return with_text(both, graph).select("node", *(F.coalesce(col, F.lit(0.0)).alias(name) for col, name in (("hub", "hub"), ("auth", "authority"))))
 
 
 def core_numbers(graph: IndexedGraph) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Searches from many pages at once keep a bit for each start page, not a row."""
+"""Rounds over the link graph send and store little: a bit for each start page of a search, one table for hub scores."""
 
 from __future__ import annotations
 
-from linkforge.operators import approx
+from linkforge.operators import algorithms, approx
 from linkforge.operators.algorithms import index_graph
 
 KIND = "title string, links array<string>"
@@ -49,3 +49,19 @@ def test_only_pages_that_few_reach_get_sketches(spark, monkeypatch):
     assert got.keys() == exact.keys()
     assert (got["a"], got["b"], got["c"]) == (0, 1, 0)
     assert all(abs(got[p] - exact[p]) <= 0.2 * exact[p] for p in exact)
+
+
+def test_hub_scores_store_one_table_a_round(spark, monkeypatch):
+    links = ring(30) | {"a": ["p0"], "b": []}
+    graph = algorithms.index_graph(spark.createDataFrame([*links.items()], KIND))
+    stored, materialize = [], algorithms.materialize
+    monkeypatch.setattr(algorithms, "materialize", lambda df, *name: stored.append(name) or materialize(df, *name))
+    got = {r["node"]: (r["hub"], r["authority"]) for r in algorithms.hits(graph, 6).collect()}
+    assert len(stored) <= 6 + 3  # the first hubs, the last authorities and the links by target
+    hub = dict.fromkeys([p for p in links if p != "b"], 1.0)
+    for _ in range(6):
+        authority = {p: sum(hub[s] for s in hub if p in links[s]) for p in hub}
+        hub = {p: sum(authority[t] for t in {*links[p]}) for p in hub}
+    for k, plain in enumerate((hub, authority)):
+        norm = sum(v * v for v in plain.values()) ** 0.5
+        assert all(abs(got[p][k] - plain[p] / norm) < 1e-9 for p in plain)
