triangle_counts: edges are paired at the node with the fewest neighbours

Symptom: Time and shuffle grew faster than the link graph; ten times the links shuffled 13 times the data.
Evidence: Over 16,288 stored lines the join at the middle node of a triangle made 3,982,665 rows of three texts, most of them around hubs, which many pages link to. 166 MB were shuffled, 13 MB over 1,642 lines.
Fix: Nodes are numbered by their number of neighbours, and edges are paired at a triangle's lowest node, where hubs start few edges. Pairs carry numbers instead of texts.
Effect: at 1 GB of input CPU 398 -> 394 s, shuffle 2.66 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 306 -> 214 MB; at 6 GB of input CPU 1586 -> 898 s, shuffle 16.73 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 1.44 GB, longest task 31 -> 9 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 457 -> 360 s, shuffle 2.66 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 306 -> 214 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkforge.operators.cooccurrence import common_groups
 from linkforge.operators.scan import gap_free_index
-from linkforge.session import materialize
+from linkforge.session import materialize, release
 
 
 def build_adjacency(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -241,30 +241,21 @@ def similar_pages_jaccard(adjacency: DataFrame, min_size: int = 3, threshold: fl
 def triangle_counts(adjacency: DataFrame) -> DataFrame:
     """Triangles per node of the undirected simple graph.
 
-    Edges are oriented from the lower-degree end to the higher-degree end (ties
-    by text), which bounds every node's out-degree by about ``sqrt(2m)``.  Each
-    triangle ``u -> v -> w`` with ``u -> w`` is then found exactly once by
-    joining oriented edges on the middle node and checking the closing edge.
+    Nodes are numbered from the fewest neighbours to the most, and every edge
+    leads from its lower number ``x`` to its higher one ``y``, so at most about
+    ``sqrt(2m)`` edges leave a node.  Each triangle is found once, at its lowest
+    node: the edges that leave it are paired, and an edge between their ends
+    closes them.  A hub ends many edges but starts few, so it makes few pairs.
     """
-    u = undirected_edges(distinct_edges(adjacency))
-    deg = (
-        u.select(F.col("a").alias("n"))
-        .unionAll(u.select(F.col("b").alias("n")))
-        .groupBy("n")
-        .agg(F.count("*").alias("d"))
-    )
-    ud = (
-        u.join(deg.select(F.col("n").alias("a"), F.col("d").alias("da")), "a")
-        .join(deg.select(F.col("n").alias("b"), F.col("d").alias("db")), "b")
-    )
-    a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
-    o = ud.select(
-        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("x"),
-        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("y"),
-    )
-    paths = o.alias("p").join(o.alias("q"), F.col("p.y") == F.col("q.x")).select(
-        F.col("p.x").alias("x"), F.col("p.y").alias("y"), F.col("q.y").alias("z")
-    )
-    tri = paths.join(o.select(F.col("x"), F.col("y").alias("z")), ["x", "z"], "left_semi")
-    nodes = tri.select(F.explode(F.array("x", "y", "z")).alias("node"))
-    return nodes.groupBy("node").agg(F.count("*").cast("bigint").alias("triangles"))
+    u = materialize(undirected_edges(distinct_edges(adjacency)), "links")
+    degrees = u.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("d"))
+    names = gap_free_index(degrees, ["d", "node"], "id").select("node", "id")
+    first, second = (names.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")).hint("merge") for end in ("a", "b"))
+    numbered = u.join(first, "a").join(second, "b")
+    o = materialize(numbered.select(F.least("a_id", "b_id").alias("x"), F.greatest("a_id", "b_id").alias("y")), "numbered-links")
+    release(u)
+    pairs = o.join(o.select("x", F.col("y").alias("z")).hint("merge"), "x").where("y < z")
+    closing = o.select(F.col("x").alias("y"), F.col("y").alias("z"))
+    triangles = pairs.join(closing.hint("merge"), ["y", "z"], "left_semi")
+    counts = triangles.select(F.explode(F.array("x", "y", "z")).alias("id")).groupBy("id").agg(F.count("*").cast("bigint").alias("triangles"))
+    return counts.join(names.hint("merge"), "id").select("node", "triangles")
