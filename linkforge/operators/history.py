feed_line_authors: texts are stored once and no longer sorted

Symptom: The query read and stored page texts several times over to find out who wrote each line.
Evidence: For 150,002 feed rows it read 2,657,431 rows and shuffled 507 MB. Whole texts were sorted to number the revisions and shuffled again to pick each page's last one, and the table of counted lines was stored, read twice and joined with itself.
Fix: Only the columns that order revisions are sorted; the texts are shuffled once, to their numbers, for both uses. Lines are counted for their own and the next revision in one grouping, without a join.
Effect: at 1 GB of input CPU 793 -> 728 s, shuffle 5.16 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 1.86 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 252 -> 319 MB; at 6 GB of input CPU 2759 -> 2397 s, shuffle 31.30 -> 23.68 GB, spill 0.00 -> 0.00 GB, read 28.47 -> 11.19 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 690 -> 694 s, shuffle 5.12 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 1.85 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 252 -> 319 MB.

@@ -56,17 +56,21 @@ def line_authors(revisions: DataFrame) -> DataFrame:
     and one that was removed and restored belongs to whoever restored it.  Columns:
     ``wiki, page_id, line_no, line, event_id, rev_id, event_time, author``.
     """
-    numbered = materialize(gap_free_index(materialize(revisions.select(*ORDER, "author", "text"), "texts"), ORDER, "n"), "numbered")
+    texts = materialize(revisions.select(F.monotonically_increasing_id().alias("row"), *ORDER, "author", "text"), "texts")
+    # Only the columns that order revisions are sorted; texts are shuffled once, to their numbers.
+    numbered = materialize(gap_free_index(texts.drop("text"), ORDER, "n"), "numbered")
     key = F.unhex(F.sha2("line", 256)).alias("key")
-    lines = numbered.select(*PAGE, "n", F.explode(F.split("text", "\n", -1)).alias("line")).select(*PAGE, "n", key)
-    copies = materialize(lines.groupBy(*PAGE, "n", "key").agg(F.count("*").alias("copies")), "copies")
-    before = copies.select(*PAGE, (F.col("n") + 1).alias("n"), "key", F.col("copies").alias("before"))
-    more = copies.join(before, [*PAGE, "n", "key"], "left").withColumn("before", F.coalesce("before", F.lit(0))).where("copies > before")
-    written = more.select(*PAGE, "key", "n", F.explode(F.sequence(F.col("before") + 1, F.col("copies"))).alias("copy"))
+    lines = texts.select("row", "text").join(numbered.select("row", *PAGE, "n").hint("shuffle_hash"), "row")
+    lines = lines.select(*PAGE, "n", F.explode(F.split("text", "\n", -1)).alias("line")).select(*PAGE, "n", key)
+    # A line counts for its own revision, and for the next one as a line that was there before.
+    counted = lines.select(*PAGE, "key", "n", F.explode(F.array(F.lit(0), F.lit(1))).alias("later"))
+    copies = counted.groupBy(*PAGE, "key", (F.col("n") + F.col("later")).alias("n")).agg(F.sum(1 - F.col("later")).alias("copies"), F.sum("later").alias("before"))
+    written = copies.where("copies > before").select(*PAGE, "key", "n", F.explode(F.sequence(F.col("before") + 1, F.col("copies"))).alias("copy"))
     written = written.groupBy(*PAGE, "key", "copy").agg(F.max("n").alias("n"))
 
-    last = numbered.join(numbered.groupBy(*PAGE).agg(F.max("n").alias("n")).select("n"), "n", "left_semi")
-    now = last.select(*PAGE, F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).select("*", key)
-    now = now.withColumn("copy", F.row_number().over(Window.partitionBy(*PAGE, "key").orderBy("line_no")).cast("bigint"))
+    last = numbered.groupBy(*PAGE).agg(F.max_by("row", "n").alias("row"))
+    now = texts.select("row", "text").join(last.hint("shuffle_hash"), "row")
+    now = now.select("row", *PAGE, F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).select("*", key)
+    now = now.withColumn("copy", F.row_number().over(Window.partitionBy("row", "key").orderBy("line_no")).cast("bigint"))
     found = now.join(written, [*PAGE, "key", "copy"]).join(numbered.select("n", "event_id", "rev_id", "event_time", "author"), "n")
     return found.select(*PAGE, F.col("line_no").cast("bigint").alias("line_no"), "line", "event_id", "rev_id", "event_time", "author")

@@ -10,6 +10,7 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
+from linkforge.operators import history
 from linkforge.operators.history import line_authors, link_reverts
 from linkforge.plans import feed_jobs as FJ
 from linkforge.streaming import feed_streams as FS
@@ -102,11 +103,31 @@ def test_line_authors(spark, folder, histories):
     assert any(row[7] for row in expected)
 
 
+REVISIONS = "event_id bigint, wiki string, page_id bigint, rev_id bigint, event_time timestamp, author string, text string"
+
+
+def test_authors_with_missing_texts_and_pages_and_a_repeated_event(spark):
+    at = dt.datetime(2026, 9, 1)
+    edits = [(1, "w", 1, "a"), (2, "w", 1, None), (3, "w", 1, "a\nb"), (4, "w", 2, "a"), (5, "w", 2, None), (6, None, 3, "a"), (7, "w", None, "a"), (8, "w", 4, "x"), (8, "w", 4, "x")]
+    df = spark.createDataFrame([(i, wiki, page, i, at, f"u{i}", text) for i, wiki, page, text in edits], REVISIONS)
+    assert rows_of(line_authors(df)) == [("w", 1, 0, "a", 3, 3, at, "u3"), ("w", 1, 1, "b", 3, 3, at, "u3"), ("w", 4, 0, "x", 8, 8, at, "u8")]
+
+
+def test_texts_are_stored_once_and_stay_out_of_the_sorting(spark, monkeypatch):
+    seen = {"materialize": [], "gap_free_index": []}
+    for name, tables in seen.items():
+        monkeypatch.setattr(history, name, lambda df, *args, step=getattr(history, name), tables=tables: tables.append(df.columns) or step(df, *args))
+    df = spark.createDataFrame([(1, "w", 1, 1, dt.datetime(2026, 9, 1), "u", "a")], REVISIONS)
+    assert line_authors(df).count() == 1
+    assert sum("text" in columns for columns in seen["materialize"]) == 1
+    assert not any("text" in columns for columns in seen["gap_free_index"])
+
+
 def test_moved_copied_and_restored_lines_keep_or_change_authors(spark):
     # Texts made up for the test.
     texts = ["a\nb\n", "b\na\n", "b\na\na\n\n", "a\nb", "a\na\nb\nc", ""]
     rows = [(i, "w", p, i, dt.datetime(2026, 9, 1), None if i % 3 else f"u{i}", t) for p, n in ((1, 5), (2, 6), (3, 1)) for i, t in enumerate(texts[:n], 10 * p)]
-    df = spark.createDataFrame(rows, "event_id bigint, wiki string, page_id bigint, rev_id bigint, event_time timestamp, author string, text string")
+    df = spark.createDataFrame(rows, REVISIONS)
     pages = collections.defaultdict(list)
     for r in df.orderBy("event_id").collect():
         pages[r["page_id"]].append(r)
