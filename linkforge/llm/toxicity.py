@@ -38,6 +38,8 @@ INNER = re.compile("(?=[^a-zà-ÿ]*[a-zà-ÿ])[^{0}]*[{0}]|.*?(.)\\1\\1".format(
 RUN = re.compile(r"(.)\1*", re.DOTALL)
 STEMS = (4, 5, 6)
 CACHE_ENTRIES = 400_000
+#: The classifier has a task for so many examples; in each of its steps every task sends a number for every stem.
+EXAMPLES_PER_TASK = 100_000
 #: Bits that reading a character as another, or a run of letters as shorter, costs.
 READING = 1.0
 #: Bits that an unknown word costs, and each of its letters.
@@ -245,7 +247,8 @@ class ToxicityModel:
 
 def fit_logistic(examples: DataFrame, names: list[str], penalty: float = 0.1) -> tuple[dict[str, float], float]:
     """Weights and bias of a logistic regression on rows ``(found, label, n)``: the telling stems of a text, whether it is toxic, and how many texts are so."""
-    total = examples.agg(F.sum("n")).first()[0]
+    total, rows = examples.agg(F.sum("n"), F.count("*")).first()
+    examples = examples.coalesce(1 + rows // EXAMPLES_PER_TASK)
     vectors = CountVectorizerModel.from_vocabulary(names, "found", "features").transform(examples)
     fitted = LogisticRegression(labelCol="label", weightCol="n", regParam=penalty / total, standardization=False, maxIter=200, family="binomial").fit(vectors)
     return dict(zip(names, fitted.coefficients.toArray().tolist(), strict=True)), float(fitted.intercept)

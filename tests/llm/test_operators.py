@@ -103,6 +103,20 @@ def test_toxicity_sees_through_spelling(spark, empty):
     assert none.score("anything") == 0.5
 
 
+def test_toxicity_classifier_has_tasks_by_number_of_examples(spark, monkeypatch):
+    """Each task sends a number for every stem in every step, so there are only as many as the examples fill."""
+    tasks = []
+    fit = toxicity.LogisticRegression.fit
+    monkeypatch.setattr(toxicity.LogisticRegression, "fit", lambda self, df: tasks.append(df.rdd.getNumPartitions()) or fit(self, df))
+    rows = [(["idiot"], 1, 3.0), ([], 0, 9.0), (["sea"], 0, 4.0), (["idiot", "sea"], 1, 1.0), (["sea"], 1, 1.0), ([], 1, 1.0)]
+    examples = spark.createDataFrame(rows, "found array<string>, label int, n double").repartition(6)
+    one, bias = toxicity.fit_logistic(examples, ["idiot", "sea"])
+    monkeypatch.setattr(toxicity, "EXAMPLES_PER_TASK", 2)
+    more, same_bias = toxicity.fit_logistic(examples, ["idiot", "sea"])
+    assert tasks == [1, 4]
+    assert one == pytest.approx(more, rel=1e-4) and bias == pytest.approx(same_bias, rel=1e-4) and one["idiot"] > 1
+
+
 def test_toxicity_learns_from_every_labelled_text(spark):
     # Made-up insults, each in only three of many labelled texts.
     insults = [f"zog{a}{b}" for a in "aeiou" for b in "kmp"]
